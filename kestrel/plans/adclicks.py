@@ -227,3 +227,28 @@ def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200) ->
      .option("path", f"{out}/table").saveAsTable(name))
     stored = spark.table(name)
     return stored.select("*", F.pmod(F.hash("user_id"), F.lit(n)).alias("bucket"))
+
+
+def click_order_window_join(spark: SparkSession, folder: str, width: str = "1 hour") -> DataFrame:
+    """Per (user, hourly event-time window): clicks and new orders, where both occur.
+
+    Each side is aggregated to one row per (user, window) before the join, so a
+    heavy clicker adds one row per window rather than one per click.
+    """
+    from kestrel.streaming.orders import creation_records
+
+    clicks = load_clicks(spark, folder).groupBy(
+        "user_id", F.window("click_ts", width).start.alias("window_start")).agg(F.count(F.lit(1)).alias("clicks"))
+    created = creation_records(valid_orders(read_table(spark, folder, "order_log")))
+    orders_per = created.groupBy(F.col("o_user").alias("user_id"),
+                                 F.window("create_ts", width).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    return clicks.join(orders_per, ["user_id", "window_start"]).select("user_id", "window_start", "clicks", "orders")
+
+
+def click_order_attribution_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of the click-to-order attribution join (the streaming job's answer)."""
+    from kestrel.streaming.orders import attribute_clicks, creation_records
+
+    created = creation_records(valid_orders(read_table(spark, folder, "order_log")))
+    return attribute_clicks(load_clicks(spark, folder), created)

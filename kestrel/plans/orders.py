@@ -75,20 +75,29 @@ def user_attributes(users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 def sale_details(orders: DataFrame, details: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Details joined to their order and the ordering user (the 12-column sale record).
 
-    ``orders`` must carry ``id, order_status, create_time, user_id``.  Users are
-    joined on the integer form of ``user_id``; missing users give null text and age 0.
+    ``orders`` must carry ``id, order_status, create_time, user_id``.
     """
     o = orders.select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id")
-    d = details.select(F.col("detail_id").alias("order_detail_id"), "order_id", "sku_id", "sku_name",
-                       F.coalesce(F.col("order_price").try_cast("double"), F.lit(0.0)).alias("sku_price"))
-    joined = d.join(o, "order_id", "inner")
+    d = details.select(F.col("detail_id").alias("order_detail_id"), "order_id", "sku_id", "sku_name", "order_price")
+    return enrich_sales(d.join(o, "order_id", "inner"), users, as_of)
+
+
+def enrich_sales(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF, extra: list[str] = ()) -> DataFrame:
+    """Complete matched (order, detail) rows into sale records.
+
+    Users are joined on the integer form of ``user_id``; a missing user gives
+    null text and age 0.  The price is ``order_price`` as a number, 0 when
+    missing or not numeric, and ``dt`` the UTC creation date.
+    """
     u = user_attributes(users, as_of)
-    enriched = joined.join(u, F.col("user_id").try_cast("bigint") == F.col("u_id"), "left")
+    enriched = pairs.join(u, F.col("user_id").try_cast("bigint") == F.col("u_id"), "left")
+    price = F.col("order_price").try_cast("double")
     dt = utc_text(parse_utc(F.col("create_time")), "yyyy-MM-dd")
     return enriched.select(
-        "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
+        "order_detail_id", *extra, "order_id", "order_status", "create_time", "user_id", "sku_id",
         "user_gender", F.coalesce(F.col("user_age"), F.lit(0)).alias("user_age"), "user_level",
-        "sku_price", "sku_name", dt.alias("dt"),
+        F.when(price.isNull() | F.isnan(price), F.lit(0.0)).otherwise(price).alias("sku_price"),
+        "sku_name", dt.alias("dt"),
     )
 
 
