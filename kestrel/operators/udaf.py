@@ -53,7 +53,9 @@ def average_by(spark: SparkSession, df: DataFrame, keys: list[str], value: str,
     on = " AND ".join(f"a.`{k}` <=> r.`{k}`" for k in keys)
     # A pandas aggregate cannot share its GROUP BY with built-in aggregates, so
     # the row counts come from a second grouping of the same (small) buffers.
+    # Arrow turns a returned NaN into null, so the empty mean is restored here.
     return spark.sql(
         f"SELECT {', '.join(f'a.`{k}`' for k in keys)}, r.rows, a.`{out}` "
-        f"FROM (SELECT {cols}, {name}(buf_sum, buf_count) AS `{out}` FROM {view} GROUP BY {cols}) a "
+        f"FROM (SELECT {cols}, coalesce({name}(buf_sum, buf_count), double('NaN')) AS `{out}` "
+        f"FROM {view} GROUP BY {cols}) a "
         f"JOIN (SELECT {cols}, CAST(sum(buf_rows) AS BIGINT) AS rows FROM {view} GROUP BY {cols}) r ON {on}")
