@@ -55,23 +55,25 @@ def parse_clicks(log: DataFrame) -> DataFrame:
     A payload is valid when it splits on single spaces (trailing empty fields
     dropped) into exactly five fields whose first, fourth and fifth are 64-bit
     integers.  Epoch seconds are kept as they are and read as milliseconds.
+    The split is a column of its own, so the optimizer computes it once per
+    row instead of inlining it into every derived field.
     """
-    parts = split_fields(F.col("value"), " ")
-    ms, user, ad = F.get(parts, 0), F.get(parts, 3), F.get(parts, 4)
-    valid = F.coalesce(
-        (F.size(parts) == 5) & is_integer_text(ms) & is_integer_text(user) & is_integer_text(ad), F.lit(False)
-    )
-    ms_value = F.when(valid, ms.cast("bigint"))
-    return log.select(
-        "*",
-        ts_from_ms(ms_value).alias("click_ts"),
-        utc_day_of_ms(ms_value).alias("day"),
-        F.when(valid, F.get(parts, 1)).alias("area"),
-        F.when(valid, F.get(parts, 2)).alias("city"),
+    split = log.withColumn("_parts", split_fields(F.col("value"), " "))
+    ms, user, ad = F.get("_parts", 0), F.get("_parts", 3), F.get("_parts", 4)
+    checked = split.withColumn("_valid", F.coalesce(
+        (F.size("_parts") == 5) & is_integer_text(ms) & is_integer_text(user) & is_integer_text(ad), F.lit(False)))
+    valid = F.col("_valid")
+    typed = checked.withColumn("ms", F.when(valid, ms.cast("bigint")))
+    return typed.select(
+        *log.columns,
+        ts_from_ms(F.col("ms")).alias("click_ts"),
+        utc_day_of_ms(F.col("ms")).alias("day"),
+        F.when(valid, F.get("_parts", 1)).alias("area"),
+        F.when(valid, F.get("_parts", 2)).alias("city"),
         F.when(valid, user.cast("bigint")).alias("user_id"),
         F.when(valid, ad.cast("bigint")).alias("ad_id"),
-        ms_value.alias("ms"),
-        valid.alias("_valid"),
+        "ms",
+        "_valid",
     )
 
 
@@ -81,16 +83,18 @@ def parse_device_lines(lines: DataFrame) -> DataFrame:
     Valid lines split on single spaces into exactly four fields, the signal a
     finite decimal number and the time a base-10 integer.
     """
-    parts = split_fields(F.col("line"), " ")
-    signal, seconds = F.get(parts, 2), F.get(parts, 3)
-    valid = F.coalesce((F.size(parts) == 4) & is_decimal_text(signal) & is_integer_text(seconds), F.lit(False))
-    return lines.select(
-        "*",
-        F.when(valid, F.get(parts, 0)).alias("device"),
-        F.when(valid, F.get(parts, 1)).alias("device_type"),
+    split = lines.withColumn("_parts", split_fields(F.col("line"), " "))
+    signal, seconds = F.get("_parts", 2), F.get("_parts", 3)
+    checked = split.withColumn("_valid", F.coalesce(
+        (F.size("_parts") == 4) & is_decimal_text(signal) & is_integer_text(seconds), F.lit(False)))
+    valid = F.col("_valid")
+    return checked.select(
+        *lines.columns,
+        F.when(valid, F.get("_parts", 0)).alias("device"),
+        F.when(valid, F.get("_parts", 1)).alias("device_type"),
         F.when(valid, signal.cast("double")).alias("signal"),
         ts_from_seconds(F.when(valid, seconds.cast("bigint"))).alias("event_ts"),
-        valid.alias("_valid"),
+        "_valid",
     )
 
 
@@ -131,3 +135,16 @@ def parse_details(log: DataFrame) -> DataFrame:
         *[F.col(f"_rec.{name}").alias(name) for name in DETAIL_FIELDS if name != "id"],
         valid.alias("_valid"),
     )
+
+
+def rows_where(parsed: DataFrame, columns: list[str], flag: str = "_valid", keep: bool = True) -> DataFrame:
+    """Rows of a parsed frame whose ``flag`` equals ``keep``, projected to ``columns``.
+
+    Written as a generator (0 or 1 output row per input row) rather than a
+    filter: the optimizer pushes a filter below the parsing projection and
+    inlines the whole parse into the predicate, so every row would be split
+    or JSON-decoded several times.  A generator keeps the parse computed once.
+    """
+    test = F.col(flag) if keep else ~F.col(flag)
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.inline(F.filter(one, lambda _: test)))

@@ -16,7 +16,7 @@ def split_fields(text: Column, sep: str = " ") -> Column:
     separators gives none, and null stays null.
     """
     quoted = re.escape(sep)
-    trimmed = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    trimmed = F.rtrim(text, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(text, f"(?:{quoted})+$", "")
     empty = F.array().cast("array<string>")
     return (
         F.when(text.isNull(), F.lit(None).cast("array<string>"))

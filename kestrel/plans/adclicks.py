@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.records import CLICK_COLUMNS, parse_clicks
+from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, rows_where
 from kestrel.plans.orders import valid_orders
 from kestrel.session import new_job_dir
 from kestrel.sources.messages import distinct_records
@@ -21,18 +21,27 @@ DEFAULT_THRESHOLD = 30
 
 def parsed_clicks(click_log: DataFrame) -> DataFrame:
     """Distinct click records with parsed columns and a ``_valid`` flag."""
-    return parse_clicks(distinct_records(click_log))
+    return parse_clicks(distinct_records(click_log, ["value"]))
 
 
 def valid_clicks(click_log: DataFrame) -> DataFrame:
-    """One row per valid click record, typed."""
-    return parsed_clicks(click_log).where("_valid").select(*CLICK_COLUMNS, "ms")
+    """One row per valid click record, typed.
+
+    Payloads are parsed before replays are collapsed: the split is computed
+    once per row, bad rows never reach the shuffle, and the typed fields are
+    narrower to shuffle than the raw text.  Replays are identical rows, so
+    they stay identical after parsing.
+    """
+    raw = click_log.select("topic", "kafka_partition", "kafka_offset", "value")
+    typed = rows_where(parse_clicks(raw), ["topic", *CLICK_COLUMNS, "ms"])
+    return typed.distinct().drop("topic")
 
 
 def rejected_clicks(click_log: DataFrame) -> DataFrame:
     """Click records whose payload does not parse, with coordinates and raw text."""
-    return parsed_clicks(click_log).where(~F.col("_valid")).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
+    bad = rows_where(parse_clicks(click_log), ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"],
+                     keep=False)
+    return bad.distinct()
 
 
 def load_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +148,7 @@ def ordering_users(orders: DataFrame) -> DataFrame:
 def click_log_ingest_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest: valid clicks written partitioned by day, bad records to a quarantine."""
     out_dir = out_dir or new_job_dir(spark, "click_ingest")
-    parsed = parsed_clicks(read_table(spark, folder, "click_log")).cache()
+    parsed = parse_clicks(distinct_records(read_table(spark, folder, "click_log"))).cache()
     try:
         write_parquet(parsed.where(~F.col("_valid")).select("topic", "kafka_partition", "kafka_offset", "value"),
                       f"{out_dir}/quarantine")

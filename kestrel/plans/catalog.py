@@ -55,7 +55,7 @@ def setup_cell_table(spark: SparkSession, cells: DataFrame, namespace: str = "ce
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
     full = f"{_quote(namespace)}.{_quote(table)}"
-    if not spark.catalog.tableExists(table, namespace):
+    if not spark.catalog.tableExists(f"{namespace}.{table}"):
         families = sorted(r["family"] for r in cells.select("family").distinct().where("family IS NOT NULL").collect())
         if not families:
             raise ValueError("a cell table needs at least one column family")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import age_in_years, parse_utc, utc_text
-from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_details, parse_orders
+from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_details, parse_orders, rows_where
 from kestrel.functions.text import mask_phone
 from kestrel.operators.ordering import number_rows
 from kestrel.session import new_job_dir
@@ -24,16 +24,21 @@ LATEST_COLUMNS = ["id", "user_id", "province_id", "order_status", "operate_time"
 
 
 def valid_orders(order_log: DataFrame) -> DataFrame:
-    return parse_orders(distinct_records(order_log)).where("_valid").select(*ORDER_COLUMNS)
+    """One row per valid order record (replays collapsed after parsing, see ``valid_clicks``)."""
+    parsed = rows_where(parse_orders(order_log), ["topic", *ORDER_COLUMNS])
+    return parsed.distinct().drop("topic")
 
 
 def rejected_orders(order_log: DataFrame) -> DataFrame:
-    return parse_orders(distinct_records(order_log)).where(~F.col("_valid")).select(
-        "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
+    bad = rows_where(parse_orders(order_log), ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "value"],
+                     keep=False)
+    return bad.distinct()
 
 
 def valid_details(detail_log: DataFrame) -> DataFrame:
-    return parse_details(distinct_records(detail_log)).where("_valid").select(*DETAIL_COLUMNS)
+    """One row per valid detail record (replays collapsed after parsing)."""
+    parsed = rows_where(parse_details(detail_log), ["topic", *DETAIL_COLUMNS])
+    return parsed.distinct().drop("topic")
 
 
 def clean(orders: DataFrame) -> DataFrame:

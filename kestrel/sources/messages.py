@@ -11,13 +11,19 @@ from kestrel.sources.tables import MESSAGE_LOGS, read_table
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
+def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Collapse replayed copies: rows sharing (topic, partition, offset) are one record.
 
-    The shuffle is on the record key, which is unique apart from replays, so it
-    spreads evenly however skewed the payloads are.
+    Replays are identical rows, so a whole-row ``distinct`` removes them.  It
+    runs as a hash aggregate with map-side combining (``dropDuplicates`` on a
+    key subset would need a sort-based ``first`` of the other columns), and
+    the shuffle is keyed by the record, which is unique apart from replays, so
+    it spreads evenly however skewed the payloads are.  Columns not selected
+    before this call (or outside ``columns``) are pruned from the scan.
     """
-    return log.dropDuplicates(RECORD_KEY)
+    if columns:
+        log = log.select(*dict.fromkeys(RECORD_KEY + list(columns)))
+    return log.distinct()
 
 
 def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -99,13 +99,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its declared schema.
+
+    When the files give fewer scan tasks than the cluster has cores (a table
+    stored as one large file, say), the rows are spread round-robin over all
+    cores so the row-level work after the scan runs in parallel.  Column
+    pruning still reaches the scan through the repartition.  With many files,
+    the usual case at scale, nothing is added.
+    """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
