@@ -32,6 +32,13 @@ def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
 
 
+def utc_datetime_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, with the year written plainly even past 9999."""
+    u = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(u), F.month(u), F.dayofmonth(u),
+                           F.hour(u), F.minute(u), F.second(u))
+
+
 def parse_utc(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Parse wall-clock text in UTC to a timestamp; null when malformed."""
     local = F.try_to_timestamp(text, F.lit(pattern))

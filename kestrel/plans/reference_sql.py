@@ -207,3 +207,276 @@ m AS (
                       AND (g.qualifier IS NULL OR s.qualifier = g.qualifier))
 SELECT op_id, row_key, family, qualifier, version, value, CAST(rank AS INTEGER) AS rank FROM m WHERE rank <= lim
 """
+
+# Valid order records: one complete JSON object whose id is a string of digits.
+VALID_ORDERS_CTE = """
+orec AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM order_log),
+oj AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS js FROM orec),
+orders AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts,
+         json_extract_string(js, '$.id') AS id,
+         json_extract_string(js, '$.user_id') AS user_id,
+         json_extract_string(js, '$.province_id') AS province_id,
+         json_extract_string(js, '$.order_status') AS order_status,
+         json_extract_string(js, '$.payment_way') AS payment_way,
+         json_extract_string(js, '$.consignee_tel') AS consignee_tel,
+         json_extract_string(js, '$.create_time') AS create_time,
+         json_extract_string(js, '$.operate_time') AS operate_time,
+         json_extract_string(js, '$.tracking_no') AS tracking_no,
+         CASE WHEN json_type(js, '$.total_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(js, '$.total_amount') AS DOUBLE) END AS total_amount
+  FROM oj
+  WHERE js IS NOT NULL AND regexp_full_match(json_extract_string(js, '$.id'), '[0-9]+'))
+"""
+
+# Valid detail records: a complete JSON object with non-null id and order_id.
+VALID_DETAILS_CTE = """
+drec AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM order_detail_log),
+dj AS (SELECT *, CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS js FROM drec),
+details AS (
+  SELECT kafka_partition, kafka_offset, kafka_ts,
+         json_extract_string(js, '$.id') AS detail_id,
+         json_extract_string(js, '$.order_id') AS order_id,
+         json_extract_string(js, '$.sku_id') AS sku_id,
+         json_extract_string(js, '$.sku_name') AS sku_name,
+         json_extract_string(js, '$.order_price') AS order_price,
+         json_extract_string(js, '$.sku_num') AS sku_num
+  FROM dj
+  WHERE js IS NOT NULL AND json_extract_string(js, '$.id') IS NOT NULL
+    AND json_extract_string(js, '$.order_id') IS NOT NULL)
+"""
+
+LATEST_ORDERS_CTE = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY kafka_ts DESC, kafka_partition DESC,
+                                 kafka_offset DESC) AS rn FROM orders)
+  WHERE rn = 1)
+"""
+
+ORDER_JSON_PARSE_SQL = "WITH " + VALID_ORDERS_CTE + "SELECT * FROM orders"
+
+ORDERS_PER_STATUS_SQL = "WITH " + VALID_ORDERS_CTE + """
+SELECT order_status, CAST(count(*) AS BIGINT) AS records FROM orders GROUP BY order_status
+"""
+
+CLEAN_ORDERS_SQL = "WITH " + VALID_ORDERS_CTE + """,
+c AS (SELECT *, CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS create_ts FROM orders)
+SELECT kafka_partition, kafka_offset, id, user_id, order_status, total_amount,
+       CASE WHEN consignee_tel IS NOT NULL THEN substr(consignee_tel, 1, 4) || '*******' END AS masked_tel,
+       create_ts, strftime(create_ts, '%Y-%m-%d') AS create_date, strftime(create_ts, '%H') AS create_hour
+FROM c
+"""
+
+ORDER_UPSERT_LATEST_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + """
+SELECT id, user_id, province_id, order_status, operate_time, tracking_no, total_amount, kafka_ts AS updated_at
+FROM latest
+"""
+
+ORDER_AMOUNT_AVERAGE_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + """
+SELECT province_id, CAST(count(*) AS BIGINT) AS orders, coalesce(avg(total_amount), 'NaN'::DOUBLE) AS avg_amount
+FROM latest GROUP BY province_id
+"""
+
+SKU_PRICE_MEAN_SQL = "WITH " + VALID_DETAILS_CTE + """,
+p AS (SELECT sku_id, TRY_CAST(order_price AS DOUBLE) AS price FROM details)
+SELECT sku_id, sum(price) AS price_sum, CAST(count(price) AS BIGINT) AS price_count,
+       CASE WHEN count(price) > 0 THEN sum(price) / count(price) END AS mean_price
+FROM p GROUP BY sku_id
+"""
+
+SKU_QUANTITY_INT_MEAN_SQL = "WITH " + VALID_DETAILS_CTE + """,
+q AS (SELECT sku_id, CAST(sku_num AS BIGINT) AS qty FROM details
+      WHERE regexp_full_match(sku_num, '-?[0-9]+') AND TRY_CAST(sku_num AS BIGINT) IS NOT NULL)
+SELECT sku_id, CAST(trunc(sum(qty) / count(*)) AS BIGINT) AS mean_qty FROM q GROUP BY sku_id
+"""
+
+ORDER_DETAIL_FULL_JOIN_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + "," + VALID_DETAILS_CTE + """
+SELECT coalesce(l.id, d.order_id) AS order_id, l.order_status, d.detail_id, d.sku_id
+FROM latest l FULL OUTER JOIN details d ON l.id = d.order_id
+"""
+
+ORDER_DETAIL_COGROUP_SQL = "WITH " + VALID_ORDERS_CTE + "," + VALID_DETAILS_CTE + """,
+ids AS (SELECT id AS order_id FROM orders UNION SELECT order_id FROM details),
+s AS (SELECT id AS order_id, list_sort(list(DISTINCT order_status) FILTER (WHERE order_status IS NOT NULL)) AS statuses
+      FROM orders GROUP BY id),
+d AS (SELECT order_id, list_sort(list(detail_id)) AS detail_ids FROM details GROUP BY order_id)
+SELECT ids.order_id, coalesce(s.statuses, []::VARCHAR[]) AS statuses, coalesce(d.detail_ids, []::VARCHAR[]) AS detail_ids
+FROM ids LEFT JOIN s USING (order_id) LEFT JOIN d USING (order_id)
+"""
+
+SALE_DETAIL_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + "," + VALID_DETAILS_CTE + """
+SELECT d.detail_id AS order_detail_id, d.order_id, l.order_status, l.create_time, l.user_id, d.sku_id,
+       u.gender AS user_gender,
+       coalesce(CASE WHEN regexp_full_match(u.birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                          AND try_strptime(u.birthday, '%Y-%m-%d') IS NOT NULL
+                     THEN CAST(trunc((DATE '2026-03-16' - CAST(try_strptime(u.birthday, '%Y-%m-%d') AS DATE)) / 365)
+                               AS INTEGER) END, 0) AS user_age,
+       u.user_level,
+       coalesce(CASE WHEN isnan(TRY_CAST(d.order_price AS DOUBLE)) THEN NULL ELSE TRY_CAST(d.order_price AS DOUBLE) END,
+                0.0) AS sku_price,
+       d.sku_name,
+       strftime(CAST(try_strptime(l.create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP), '%Y-%m-%d') AS dt
+FROM details d JOIN latest l ON l.id = d.order_id
+LEFT JOIN user_info u ON u.id = TRY_CAST(l.user_id AS BIGINT)
+"""
+
+USERS_CLICK_AND_ORDER_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + """
+SELECT DISTINCT c.user_id FROM clicks c
+WHERE c.user_id IN (SELECT TRY_CAST(user_id AS BIGINT) FROM orders WHERE regexp_full_match(user_id, '[0-9]+'))
+"""
+
+USERS_CLICK_WITHOUT_ORDER_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + """
+SELECT c.user_id FROM clicks c
+WHERE c.user_id NOT IN (SELECT TRY_CAST(user_id AS BIGINT) FROM orders
+                        WHERE regexp_full_match(user_id, '[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL)
+"""
+
+CREATIONS_CTE = """
+created AS (
+  SELECT id AS order_id, CAST(user_id AS BIGINT) AS o_user,
+         CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS create_ts
+  FROM orders
+  WHERE order_status = '1001' AND regexp_full_match(user_id, '[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL
+    AND try_strptime(create_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+"""
+
+CLICK_ORDER_ATTRIBUTION_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + "," + CREATIONS_CTE + """
+SELECT o.order_id, c.user_id, c.kafka_partition AS click_partition, c.kafka_offset AS click_offset,
+       make_timestamp(c.ms * 1000) AS click_ts, o.create_ts
+FROM clicks c JOIN created o ON c.user_id = o.o_user
+ AND make_timestamp(c.ms * 1000) <= o.create_ts AND o.create_ts <= make_timestamp(c.ms * 1000) + INTERVAL 1 HOUR
+"""
+
+CLICK_ORDER_WINDOW_JOIN_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + "," + CREATIONS_CTE + """,
+cw AS (SELECT user_id, make_timestamp((ms - ((ms % 3600000) + 3600000) % 3600000) * 1000) AS window_start,
+              CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY ALL),
+ow AS (SELECT o_user AS user_id, time_bucket(INTERVAL 1 HOUR, create_ts) AS window_start,
+              CAST(count(*) AS BIGINT) AS orders FROM created GROUP BY ALL)
+SELECT cw.user_id, cw.window_start, cw.clicks, ow.orders FROM cw JOIN ow USING (user_id, window_start)
+"""
+
+DEVICE_LINE_PARSE_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT arrived_at, device, device_type, signal, event_ts FROM readings
+"""
+
+DEVICE_TUMBLING_COUNTS_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT make_timestamp((secs - ((secs % 5) + 5) % 5) * 1000000) AS window_start,
+       make_timestamp((secs - ((secs % 5) + 5) % 5 + 5) * 1000000) AS window_end,
+       strftime(make_timestamp((secs - ((secs % 5) + 5) % 5) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_text,
+       device_type, CAST(count(*) AS BIGINT) AS readings
+FROM readings GROUP BY ALL
+"""
+
+
+DEVICE_STATIC_JOIN_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT r.arrived_at, r.device, r.device_type, r.signal, r.event_ts, c.type_name, c.category, c.rated_signal
+FROM readings r LEFT JOIN device_catalog c ON r.device_type = c.device_type
+"""
+
+DEVICE_READING_DEDUP_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT device, event_ts, device_type, signal, arrived_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY device, event_ts ORDER BY arrived_at, signal) AS rn FROM readings)
+WHERE rn = 1
+"""
+
+DEVICE_SLIDING_LINE_COUNTS_SQL = """
+WITH t AS (SELECT line, epoch_us(arrived_at) AS us FROM device_lines),
+w AS (SELECT line, us - ((us % 3000000) + 3000000) % 3000000 - k * 3000000 AS start_us
+      FROM t, (SELECT unnest([0, 1, 2]) AS k))
+SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 9000000) AS window_end,
+       line, CAST(count(*) AS BIGINT) AS lines
+FROM w GROUP BY ALL
+"""
+
+BUCKET_MAX_SUM_BY_KEY_SQL = "WITH " + VALID_READINGS_CTE + """,
+b AS (SELECT device_type, (secs - ((secs % 86400) + 86400) % 86400) AS day_s, greatest(0.0, max(signal)) AS m
+      FROM readings GROUP BY ALL)
+SELECT device_type, sum(m) AS total FROM b GROUP BY device_type
+"""
+
+STREAM_BATCH_WORD_COUNT_SQL = """
+WITH rec AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM word_log),
+w AS (
+  SELECT make_timestamp(epoch_us(kafka_ts) - ((epoch_us(kafka_ts) % 2000000) + 2000000) % 2000000) AS batch_start,
+         unnest(CASE WHEN value IS NULL THEN []::VARCHAR[]
+                     WHEN value = '' THEN ['']
+                     WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM rec)
+SELECT batch_start, word, CAST(count(*) AS BIGINT) AS occurrences FROM w GROUP BY ALL
+"""
+
+RAW_LOG_LANDING_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT * FROM click_log UNION ALL SELECT * FROM order_log
+  UNION ALL SELECT * FROM order_detail_log UNION ALL SELECT * FROM word_log)
+"""
+
+CLICK_LOG_INGEST_SQL = "WITH " + VALID_CLICKS_CTE + """
+SELECT kafka_partition, kafka_offset, make_timestamp(ms * 1000) AS click_ts, day, area, city, user_id, ad_id
+FROM clicks
+"""
+
+AD_CLICK_PUBLISH_SQL = "WITH " + VALID_CLICKS_CTE + """
+SELECT kafka_partition AS source_partition, kafka_offset AS source_offset, 'ad_click_clean' AS topic,
+       CAST(NULL AS VARCHAR) AS key,
+       CAST(ms AS VARCHAR) || ' ' || area || ' ' || city || ' ' || CAST(user_id AS VARCHAR) || ' '
+         || CAST(ad_id AS VARCHAR) AS value
+FROM clicks
+"""
+
+AD_RUNNING_CLICK_TOTALS_SQL = "WITH " + VALID_CLICKS_CTE + """
+SELECT ad_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY ad_id
+"""
+
+AD_CLICK_BLACKLIST_STREAM_SQL = "WITH " + VALID_CLICKS_CTE + """,
+counts AS (SELECT day, user_id, ad_id, count(*) AS clicks FROM clicks GROUP BY ALL)
+SELECT DISTINCT user_id FROM counts WHERE clicks >= 30
+"""
+
+PROFILE_DELIMITED_SCAN_SQL = """
+SELECT source_file, line_no, f[1] AS f1, f[2] AS f2, f[3] AS f3, f[4] AS f4
+FROM (SELECT source_file, line_no, string_split(line, ',') AS f FROM profile_lines)
+"""
+
+COLUMN_CATEGORIES_SQL = """
+WITH p AS (
+  SELECT 'device_type' AS column_name, device_type AS value FROM device_catalog
+  UNION ALL SELECT 'type_name', type_name FROM device_catalog
+  UNION ALL SELECT 'category', category FROM device_catalog)
+SELECT column_name, coalesce(list_sort(list(DISTINCT value) FILTER (WHERE value IS NOT NULL)), []::VARCHAR[]) AS values,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS nulls
+FROM p GROUP BY column_name
+"""
+
+ZIP_BY_POSITION_SQL = """
+WITH a AS (SELECT id, row_number() OVER (ORDER BY id) AS pos FROM user_info),
+b AS (SELECT id, row_number() OVER (ORDER BY create_time DESC NULLS LAST, id) AS pos FROM user_info)
+SELECT a.pos, a.id AS left_id, b.id AS right_id FROM a JOIN b USING (pos)
+"""
+
+ORDERS_SORTED_BY_AMOUNT_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + """
+SELECT row_number() OVER (ORDER BY total_amount DESC NULLS LAST, CAST(id AS HUGEINT)) AS pos, id, total_amount
+FROM latest
+"""
+
+LOG_QUALITY_REPORT_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + """,
+logs AS (
+  SELECT * FROM click_log UNION ALL SELECT * FROM order_log
+  UNION ALL SELECT * FROM order_detail_log UNION ALL SELECT * FROM word_log),
+r AS (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM logs),
+n AS (SELECT topic, count(*) AS rows FROM logs GROUP BY topic),
+click_log_rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM click_log),
+order_log_rec AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM order_log),
+bad AS (
+  SELECT 'ad_click' AS topic, (SELECT count(*) FROM click_log_rec) - (SELECT count(*) FROM clicks) AS b
+  UNION ALL SELECT 'order_info', (SELECT count(*) FROM order_log_rec) - (SELECT count(*) FROM orders))
+SELECT r.topic, CAST(n.rows AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS records,
+       CAST(n.rows - count(*) AS BIGINT) AS replays,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE value = '') AS BIGINT) AS empty_values,
+       CAST(any_value(bad.b) AS BIGINT) AS bad_values
+FROM r JOIN n USING (topic) LEFT JOIN bad USING (topic)
+GROUP BY r.topic, n.rows
+"""
