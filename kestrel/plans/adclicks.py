@@ -24,17 +24,24 @@ def parsed_clicks(click_log: DataFrame) -> DataFrame:
     return parse_clicks(distinct_records(click_log, ["value"]))
 
 
-def valid_clicks(click_log: DataFrame) -> DataFrame:
-    """One row per valid click record, typed.
+def valid_clicks(click_log: DataFrame, columns: list[str] | None = None, replays: bool = False) -> DataFrame:
+    """One row per valid click record, typed, with ``columns`` (default: all click columns).
 
     Payloads are parsed before replays are collapsed: the split is computed
     once per row, bad rows never reach the shuffle, and the typed fields are
     narrower to shuffle than the raw text.  Replays are identical rows, so
-    they stay identical after parsing.
+    they stay identical after parsing; the record key rides along in the
+    de-duplication and only ``columns`` are shuffled besides it.  With
+    ``replays=True`` copies are kept, for callers that de-duplicate anyway
+    (a set of users, say) and need no extra shuffle.
     """
-    raw = click_log.select("topic", "kafka_partition", "kafka_offset", "value")
-    typed = rows_where(parse_clicks(raw), ["topic", *CLICK_COLUMNS, "ms"])
-    return typed.distinct().drop("topic")
+    columns = list(columns or [*CLICK_COLUMNS, "ms"])
+    key = ["topic", "kafka_partition", "kafka_offset"]
+    raw = click_log.select(*key, "value")
+    if replays:
+        return rows_where(parse_clicks(raw), columns)
+    typed = rows_where(parse_clicks(raw), list(dict.fromkeys(key + columns)))
+    return typed.distinct().select(*columns)
 
 
 def rejected_clicks(click_log: DataFrame) -> DataFrame:
@@ -44,8 +51,8 @@ def rejected_clicks(click_log: DataFrame) -> DataFrame:
     return bad.distinct()
 
 
-def load_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_clicks(read_table(spark, folder, "click_log"))
+def load_clicks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return valid_clicks(read_table(spark, folder, "click_log"), columns)
 
 
 def daily_counts(clicks: DataFrame) -> DataFrame:
@@ -159,14 +166,14 @@ def click_log_ingest_batch(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def ad_click_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = daily_counts(load_clicks(spark, folder))
+    counts = daily_counts(load_clicks(spark, folder, ["day", "user_id", "ad_id"]))
     out = write_parquet(counts, f"{new_job_dir(spark, 'daily_counts')}/counts", partition_by=["day"],
                         sort_by=["user_id", "ad_id"])
     return out.select("day", "user_id", "ad_id", "clicks")
 
 
 def ad_blacklist(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    users = blacklist_from_counts(daily_counts(load_clicks(spark, folder)), threshold)
+    users = blacklist_from_counts(daily_counts(load_clicks(spark, folder, ["day", "user_id", "ad_id"])), threshold)
     return write_parquet(users, f"{new_job_dir(spark, 'blacklist')}/blacklist", sort_by=["user_id"])
 
 
@@ -182,11 +189,11 @@ def ad_click_publish(spark: SparkSession, folder: str, topic: str = "ad_click_cl
 
 
 def user_ad_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return ads_per_user(load_clicks(spark, folder))
+    return ads_per_user(load_clicks(spark, folder, ["user_id", "ad_id"]))
 
 
 def top_ads_by_clicks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return top_ads(load_clicks(spark, folder), k)
+    return top_ads(load_clicks(spark, folder, ["ad_id"]), k)
 
 
 def click_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +202,7 @@ def click_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 def click_key_skew(spark: SparkSession, folder: str, fraction: float = 0.01, share: float = 0.01,
                    seed: int = 17) -> DataFrame:
-    return key_skew(load_clicks(spark, folder), fraction, share, seed)
+    return key_skew(load_clicks(spark, folder, ["user_id"]), fraction, share, seed)
 
 
 def click_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -204,14 +211,14 @@ def click_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
 
 
 def users_click_and_order(spark: SparkSession, folder: str) -> DataFrame:
-    clickers = load_clicks(spark, folder).select("user_id").distinct()
+    clickers = valid_clicks(read_table(spark, folder, "click_log"), ["user_id"], replays=True).distinct()
     buyers = ordering_users(valid_orders(read_table(spark, folder, "order_log")))
     return clickers.join(buyers, "user_id", "left_semi")
 
 
 def users_click_without_order(spark: SparkSession, folder: str) -> DataFrame:
     """Click user ids minus ordering users, repeats of the rest kept."""
-    clickers = load_clicks(spark, folder).select("user_id")
+    clickers = load_clicks(spark, folder, ["user_id"])
     buyers = ordering_users(valid_orders(read_table(spark, folder, "order_log")))
     return clickers.join(buyers, clickers["user_id"].eqNullSafe(buyers["user_id"]), "left_anti")
 
@@ -221,18 +228,24 @@ def distinct_click_values(spark: SparkSession, folder: str) -> DataFrame:
     return records.groupBy("value").agg(F.count(F.lit(1)).alias("records"))
 
 
-def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
+def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200, writers_per_bucket: int = 4) -> DataFrame:
     """Valid clicks stored in ``n`` buckets by user.
 
     The bucket is Spark's own bucket id for ``user_id`` (``pmod(hash, n)``), so a
     later join or aggregation on ``user_id`` reads the buckets without a shuffle.
-    Tasks write their rows straight into the buckets, so a hot user's bucket
-    is written by many tasks rather than one.
+    Before writing, rows are sent to task ``bucket * k + salt`` with ``k =
+    writers_per_bucket`` and the salt a hash of the record key: every task
+    writes one file of one bucket, the table has ``n * k`` files, and a bucket
+    holding a hot user is written by ``k`` tasks instead of one.
     """
     clicks = load_clicks(spark, folder).select("kafka_partition", "kafka_offset", "user_id", "ad_id", "day")
+    k = max(1, writers_per_bucket)
+    bucket = F.pmod(F.hash("user_id"), F.lit(n))
+    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(k))
+    spread = clicks.repartitionById(n * k, (bucket * k + salt).cast("int"))
     out = new_job_dir(spark, "clicks_by_user")
     name = f"clicks_by_user_{out.rsplit('/', 1)[-1]}"
-    (clicks.write.mode("overwrite").bucketBy(n, "user_id").sortBy("user_id")
+    (spread.write.mode("overwrite").bucketBy(n, "user_id").sortBy("user_id")
      .option("path", f"{out}/table").saveAsTable(name))
     stored = spark.table(name)
     return stored.select("*", F.pmod(F.hash("user_id"), F.lit(n)).alias("bucket"))
@@ -246,7 +259,7 @@ def click_order_window_join(spark: SparkSession, folder: str, width: str = "1 ho
     """
     from kestrel.streaming.orders import creation_records
 
-    clicks = load_clicks(spark, folder).groupBy(
+    clicks = load_clicks(spark, folder, ["user_id", "click_ts"]).groupBy(
         "user_id", F.window("click_ts", width).start.alias("window_start")).agg(F.count(F.lit(1)).alias("clicks"))
     created = creation_records(valid_orders(read_table(spark, folder, "order_log")))
     orders_per = created.groupBy(F.col("o_user").alias("user_id"),

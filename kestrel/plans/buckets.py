@@ -13,7 +13,7 @@ from kestrel.sources.tables import read_table
 
 
 def fold_by_key_zero(spark: SparkSession, folder: str, zero: int = 10) -> DataFrame:
-    clicks = load_clicks(spark, folder).withColumn("one", F.lit(1))
+    clicks = load_clicks(spark, folder, ["ad_id", "kafka_partition"]).withColumn("one", F.lit(1))
     return fold_by_key(clicks, "ad_id", "one", "kafka_partition", zero)
 
 

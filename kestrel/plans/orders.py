@@ -175,8 +175,10 @@ def sku_quantity_int_mean(spark: SparkSession, folder: str) -> DataFrame:
 def orders_sorted_by_amount(spark: SparkSession, folder: str) -> DataFrame:
     ranked = order_sort(latest_orders(spark, folder))
     out = new_job_dir(spark, "orders_by_amount")
-    ranked.repartitionByRange("pos").sortWithinPartitions("pos").write.parquet(out)
-    return spark.read.parquet(out)
+    # number_rows leaves each range partition holding consecutive positions in
+    # order, so the files are already range-partitioned by pos.
+    ranked.write.parquet(out)
+    return spark.read.schema(ranked.schema).parquet(out)
 
 
 def order_detail_cogroup(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,7 +98,8 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
             reached = totals.where(F.col("clicks") >= threshold).groupBy("user_id").agg(
                 F.min("day").alias("first_day"))
             new_users = reached.join(listed, "user_id", "left_anti")
-            ledger.stage("counts", delta, batch_id)
+            # Partitioned by day, so the next batches re-read only the days they touch.
+            ledger.stage("counts", delta, batch_id, ["day"])
             ledger.stage("blacklist", new_users, batch_id)
             ledger.stage("offsets", end_offsets(batch), batch_id)
             ledger.commit(batch_id)
