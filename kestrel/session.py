@@ -8,7 +8,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution (runtime
 # partition coalescing and skew-join splitting) and Arrow for pandas transfer.
+# Streaming state goes to RocksDB: the in-memory default keeps every key of
+# the deduplication and join state on the heap, which days of clicks outgrow.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
