@@ -122,12 +122,13 @@ def stored_offsets(spark: SparkSession, work: str) -> DataFrame:
 
 
 def ad_running_click_totals(spark: SparkSession, folder: str, work: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, output_mode: str = "complete") -> DataFrame:
     """Running clicks per ad; after every batch all known ads are published.
 
-    The per-ad count lives in Spark's state store (complete mode), and each
-    batch's full table is committed as a snapshot; the newest snapshot is the
-    answer.
+    The per-ad count lives in Spark's state store.  In complete mode each
+    batch's full table is committed as a snapshot and the newest snapshot is
+    the answer; in update mode a batch carries only the ads it changed, and
+    the answer is each ad's row from its latest batch.
     """
     work = work or new_job_dir(spark, "ad_totals")
     ledger = BatchLedger(spark, f"{work}/tables")
@@ -140,5 +141,8 @@ def ad_running_click_totals(spark: SparkSession, folder: str, work: str | None =
         ledger.stage("totals", batch, batch_id)
         ledger.commit(batch_id)
 
-    drain(totals, f"{work}/checkpoint", process, output_mode="complete")
-    return ledger.latest("totals", TOTALS_SCHEMA)
+    drain(totals, f"{work}/checkpoint", process, output_mode=output_mode)
+    if output_mode == "complete":
+        return ledger.latest("totals", TOTALS_SCHEMA)
+    changes = ledger.read("totals", TOTALS_SCHEMA, with_batch=True)
+    return changes.groupBy("ad_id").agg(F.max_by("clicks", "batch_id").alias("clicks"))

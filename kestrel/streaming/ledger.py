@@ -51,18 +51,21 @@ class BatchLedger:
         """Publish every table staged for ``batch_id`` at once."""
         self._fs.create(self._marker(batch_id), True).close()
 
-    def read(self, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-        """Rows of ``table`` from committed batches (optionally only batches < ``upto``)."""
+    def read(self, table: str, schema: T.StructType, upto: int | None = None, with_batch: bool = False) -> DataFrame:
+        """Rows of ``table`` from committed batches (optionally only batches < ``upto``).
+
+        ``with_batch`` keeps the ``batch_id`` column."""
         ids = [b for b in self.committed_ids() if upto is None or b < upto]
         path = f"{self.root}/{table}"
-        if not ids or not self._fs.exists(self._Path(path)):
-            return self.spark.createDataFrame([], schema)
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        out = full if with_batch else schema
+        if not ids or not self._fs.exists(self._Path(path)):
+            return self.spark.createDataFrame([], out)
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         present = [b for b in ids if self._fs.exists(self._Path(f"{path}/batch_id={b}"))]
         if not present:
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id").isin(present)).select(*schema.fieldNames())
+            return self.spark.createDataFrame([], out)
+        return df.where(F.col("batch_id").isin(present)).select(*out.fieldNames())
 
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
         """Rows of the newest committed batch that staged ``table`` (for full snapshots)."""

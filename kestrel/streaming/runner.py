@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 
 def drain(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None] | None = None,
-          output_mode: str = "append", name: str | None = None) -> None:
+          output_mode: str = "append", name: str | None = None, sink: str = "noop") -> None:
     """Process everything available now, then stop.
 
     ``availableNow`` splits the backlog into the usual micro-batches and keeps
     the checkpoint, so running again later resumes where this run stopped.
+    Without ``batch_fn`` the rows go to the built-in ``sink`` format
+    (``console`` prints each batch).
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -20,7 +22,7 @@ def drain(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     else:
-        writer = writer.format("noop")
+        writer = writer.format(sink)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:

@@ -150,3 +150,26 @@ def test_click_attribution_stream_equals_batch(spark, sf):
 def test_custom_connector_reads_every_record_once(spark, sf):
     got = connector.custom_stream_source(spark, sf, work=fresh())
     assert spark_rows(got) == spark_rows(distinct_records(read_table(spark, sf, "click_log")))
+
+
+def test_running_totals_update_mode_equals_complete(spark, sf, folder):
+    split_table(sf, "click_log", folder, 3)
+    upd = sclicks.ad_running_click_totals(spark, folder, work=fresh(), files_per_batch=1, output_mode="update")
+    full = sclicks.ad_running_click_totals(spark, folder, work=fresh(), files_per_batch=1)
+    assert spark_rows(upd) == spark_rows(full)
+
+
+def test_sensor_lines_from_text_stream(spark, sf, folder):
+    from kestrel.sources.files import read_line_stream
+    from kestrel.streaming.runner import drain
+
+    # Lines land as text files, read as a line stream and parsed like the table.
+    lines = read_table(spark, sf, "device_lines").where("line <> ''").select("line")
+    lines.coalesce(2).write.mode("overwrite").text(os.path.join(folder, "lines"))
+    stream = read_line_stream(spark, os.path.join(folder, "lines")).select(
+        F.current_timestamp().alias("arrived_at"), F.col("value").alias("line"))
+    counts = devices.signal_filter_count(devices.valid_readings(stream))
+    got = []
+    drain(counts, os.path.join(fresh(), "ck"), lambda b, i: got.extend(b.collect()), output_mode="complete")
+    want = devices.signal_filter_count(devices.load_readings(spark, sf)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
