@@ -107,9 +107,16 @@ def nested_delimited_export(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("source_file", "line_no", "line")
 
 
-def profile_delimited_scan(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def load_into_table(rows: DataFrame, table: str) -> DataFrame:
+    """Replace the content of catalog table ``table`` with ``rows`` (created on first use)."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        rows.write.insertInto(table, overwrite=True)
+    else:
+        rows.write.format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def profile_delimited_scan(spark: SparkSession, folder: str, table: str = "profile_flat") -> DataFrame:
     """Load comma-delimited profile lines into a four-column table, replacing its content."""
-    rows = scan_flat(read_table(spark, folder, "profile_lines"))
-    path = f"{new_job_dir(spark, 'profile_table')}/profile_flat"
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return load_into_table(scan_flat(read_table(spark, folder, "profile_lines")), table)

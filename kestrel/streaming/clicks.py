@@ -49,7 +49,7 @@ def click_log_ingest(spark: SparkSession, folder: str, work: str | None = None,
     checkpoint neither loses nor repeats a record.
     """
     work = work or new_job_dir(spark, "click_ingest")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -80,7 +80,7 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
     stored counts of the keys the batch touches are re-read.
     """
     work = work or new_job_dir(spark, "blacklist_stream")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -131,7 +131,7 @@ def ad_running_click_totals(spark: SparkSession, folder: str, work: str | None =
     the answer is each ad's row from its latest batch.
     """
     work = work or new_job_dir(spark, "ad_totals")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     clicks = parse_clicks(drop_replays(read_stream(spark, folder, "click_log", files_per_batch))).where("_valid")
     totals = clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 

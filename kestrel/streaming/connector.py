@@ -23,7 +23,7 @@ def custom_stream_source(spark: SparkSession, folder: str, work: str | None = No
     root = f"{work}/log"
     publish_log(distinct_records(read_table(spark, folder, "click_log")), root)
     stream = read_message_stream(spark, root)
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):

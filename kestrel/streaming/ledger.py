@@ -1,16 +1,24 @@
 """Exactly-once publication of micro-batch results on a shared file system.
 
 ``foreachBatch`` may run a batch again after a failure, and Parquet has no
-transactional merge.  So every output of batch ``b`` is written to its own
-folder ``<root>/<table>/batch_id=<b>`` (overwriting any half-written attempt),
-and only then is the marker ``<root>/_commits/<b>`` created.  Readers see only
-batches with a marker, and a batch whose marker exists is skipped when it is
-delivered again.  All tables of a batch, offsets included, therefore become
-visible together or not at all.  This assumes one writer per ledger root.
+transactional merge.  So every output of a batch is written to its own folder
+``<root>/<table>/commit=<run>-<batch>`` (overwriting any half-written attempt),
+and only then is a marker ``<root>/_commits/<seq>-<run>-<batch>`` created.
+Readers see only batches with a marker, and a batch whose marker exists is
+skipped when it is delivered again.  All tables of a batch, offsets included,
+therefore become visible together or not at all.
+
+``run`` is the id of the streaming query, kept in its checkpoint: a restart
+from the checkpoint continues the same run, while a query started on a new
+checkpoint (after losing the old one) is a new run whose batch numbers start
+again without clashing with published ones.  ``seq`` orders commits across
+runs.  This assumes one writer per ledger root.
 """
 
 from __future__ import annotations
 
+import json
+import time
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,59 +29,106 @@ COMMITS = "_commits"
 
 
 class BatchLedger:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.checkpoint = checkpoint
+        self._run: str | None = None
         jvm = spark.sparkContext._jvm
+        self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         commits = self._Path(f"{self.root}/{COMMITS}")
         self._fs = commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._fs.mkdirs(commits)
 
-    def _marker(self, batch_id: int):
-        return self._Path(f"{self.root}/{COMMITS}/{batch_id}")
+    # -- identity ---------------------------------------------------------
+
+    def run_id(self) -> str:
+        """The streaming query id stored in the checkpoint (or a fixed name without one)."""
+        if self._run is None:
+            run = "run"
+            if self.checkpoint:
+                meta = self._Path(f"{self.checkpoint}/metadata")
+                if self._fs.exists(meta):
+                    stream = self._fs.open(meta)
+                    try:
+                        text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    run = json.loads(text.splitlines()[0])["id"].replace("-", "")
+            self._run = run
+        return self._run
+
+    def _name(self, batch_id: int) -> str:
+        return f"{self.run_id()}-{batch_id}"
+
+    def _markers(self) -> list[tuple[int, str]]:
+        """(seq, commit name) of every published batch, in publication order."""
+        out = []
+        for s in self._fs.listStatus(self._Path(f"{self.root}/{COMMITS}")):
+            seq, _, name = s.getPath().getName().partition("-")
+            if seq.isdigit() and name:
+                out.append((int(seq), name))
+        return sorted(out)
+
+    # -- writing ----------------------------------------------------------
 
     def is_committed(self, batch_id: int) -> bool:
-        return bool(self._fs.exists(self._marker(batch_id)))
-
-    def committed_ids(self) -> list[int]:
-        statuses = self._fs.listStatus(self._Path(f"{self.root}/{COMMITS}"))
-        return sorted(int(s.getPath().getName()) for s in statuses if s.getPath().getName().isdigit())
+        name = self._name(batch_id)
+        return any(n == name for _, n in self._markers())
 
     def stage(self, table: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Write one batch's rows of ``table``; invisible until :meth:`commit`."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{table}/batch_id={batch_id}")
+        writer.parquet(f"{self.root}/{table}/commit={self._name(batch_id)}")
 
     def commit(self, batch_id: int) -> None:
         """Publish every table staged for ``batch_id`` at once."""
-        self._fs.create(self._marker(batch_id), True).close()
+        markers = self._markers()
+        seq = max(int(time.time() * 1000), (markers[-1][0] + 1) if markers else 0)
+        self._fs.create(self._Path(f"{self.root}/{COMMITS}/{seq:015d}-{self._name(batch_id)}"), True).close()
+
+    # -- reading ----------------------------------------------------------
+
+    def _visible(self, table: str, upto: int | None) -> list[tuple[int, str]]:
+        run = self.run_id() if upto is not None else None
+        out = []
+        for seq, name in self._markers():
+            r, _, b = name.rpartition("-")
+            if upto is not None and r == run and int(b) >= upto:
+                continue
+            if self._fs.exists(self._Path(f"{self.root}/{table}/commit={name}")):
+                out.append((seq, name))
+        return out
 
     def read(self, table: str, schema: T.StructType, upto: int | None = None, with_batch: bool = False) -> DataFrame:
-        """Rows of ``table`` from committed batches (optionally only batches < ``upto``).
-
-        ``with_batch`` keeps the ``batch_id`` column."""
-        ids = [b for b in self.committed_ids() if upto is None or b < upto]
-        path = f"{self.root}/{table}"
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        out = full if with_batch else schema
-        if not ids or not self._fs.exists(self._Path(path)):
+        """Rows of ``table`` from published batches.
+
+        ``upto`` leaves out this run's batches from ``upto`` on (what was
+        published before that batch).  ``with_batch`` adds ``batch_id``, the
+        publication order of each row's batch.
+        """
+        out = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]) if with_batch else schema
+        visible = self._visible(table, upto)
+        if not visible:
             return self.spark.createDataFrame([], out)
+        path = f"{self.root}/{table}"
+        full = T.StructType(list(schema.fields) + [T.StructField("commit", T.StringType())])
         df = self.spark.read.schema(full).option("basePath", path).parquet(path)
-        present = [b for b in ids if self._fs.exists(self._Path(f"{path}/batch_id={b}"))]
-        if not present:
-            return self.spark.createDataFrame([], out)
-        return df.where(F.col("batch_id").isin(present)).select(*out.fieldNames())
+        df = df.where(F.col("commit").isin([n for _, n in visible]))
+        if with_batch:
+            order = F.create_map(*[x for seq, n in visible for x in (F.lit(n), F.lit(seq))])
+            df = df.withColumn("batch_id", order[F.col("commit")])
+        return df.select(*out.fieldNames())
 
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of the newest committed batch that staged ``table`` (for full snapshots)."""
-        path = f"{self.root}/{table}"
-        present = [b for b in self.committed_ids() if self._fs.exists(self._Path(f"{path}/batch_id={b}"))]
-        if not present:
+        """Rows of the newest published batch that staged ``table`` (for full snapshots)."""
+        visible = self._visible(table, None)
+        if not visible:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{path}/batch_id={present[-1]}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/commit={visible[-1][1]}")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -27,7 +27,7 @@ def raw_log_landing(spark: SparkSession, folder: str, work: str | None = None,
     repeat records.
     """
     work = work or new_job_dir(spark, "raw_landing")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(union_logs([read_stream(spark, folder, n, files_per_batch) for n in MESSAGE_LOGS]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -49,7 +49,7 @@ def stream_word_count(spark: SparkSession, folder: str, work: str | None = None,
     restarts; every batch commits the full table and the newest one is returned.
     """
     work = work or new_job_dir(spark, "stream_word_count")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     counts = count_words(drop_replays(read_stream(spark, folder, "word_log", files_per_batch)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +65,7 @@ def stream_word_count(spark: SparkSession, folder: str, work: str | None = None,
 def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "word-totals",
                              group_id: str = "wc-group", work: str | None = None,
                              files_per_batch: int | None = None,
-                             fail_batch: int | None = None) -> DataFrame:
+                             fail_batch: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Word totals resumed from stored offsets, committed exactly once with their offsets.
 
     Reading starts, per partition, at the greatest offset stored for this
@@ -73,13 +73,22 @@ def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "wo
     offsets and publishes both with one marker.  A failing batch publishes
     nothing and stops the query; the restarted query repeats the batch, and a
     batch already published is skipped.  ``fail_batch`` makes that batch fail
-    after staging, to exercise the rollback path.
+    after staging, to exercise the rollback path.  ``checkpoint`` (default
+    inside ``work``) may name a new folder, as after losing the old one: the
+    run then starts over from the stored offsets and repeats nothing.
     """
     work = work or new_job_dir(spark, "exactly_once_words")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    checkpoint = checkpoint or f"{work}/checkpoint"
+    ledger = BatchLedger(spark, f"{work}/tables", checkpoint)
     stored = read_table(spark, folder, "offset_store").where(
         (F.col("app_id") == app_id) & (F.col("group_id") == group_id))
-    start = resume_points(stored).select("topic", "kafka_partition", "start_offset")
+    # Offsets this job committed earlier count too, so a lost checkpoint
+    # resumes after the last published batch instead of repeating it.
+    ours = ledger.read("offsets", OFFSETS_SCHEMA).select(
+        F.lit(app_id).alias("app_id"), F.lit(group_id).alias("group_id"), "topic", "kafka_partition",
+        "until_offset")
+    known = stored.select(*ours.columns).unionByName(ours)
+    start = resume_points(known).select("topic", "kafka_partition", "start_offset")
     # One row per partition of one consumer: a bounded table, broadcast to the stream.
     stream = read_stream(spark, folder, "word_log", files_per_batch)
     resumed = stream.join(F.broadcast(start), ["topic", "kafka_partition"], "left").where(
@@ -95,7 +104,7 @@ def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "wo
             raise RuntimeError(f"injected failure in batch {batch_id}")
         ledger.commit(batch_id)
 
-    drain(records, f"{work}/checkpoint", process)
+    drain(records, checkpoint, process)
     totals = ledger.read("totals", WORDS_SCHEMA)
     return totals.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 

@@ -77,7 +77,7 @@ def order_upsert_latest(spark: SparkSession, folder: str, work: str | None = Non
     id; taking the maximum is indifferent to replays and batch splits.
     """
     work = work or new_job_dir(spark, "order_upsert")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = read_stream(spark, folder, "order_log", files_per_batch)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +127,7 @@ def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None
             & (F.col("d_ts") <= F.col("o_ts") + F.expr(f"INTERVAL {within} SECONDS")))
     pairs = orders.join(details, cond)
     users = read_table(spark, folder, "user_info")
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -180,7 +180,7 @@ def click_order_attribution(spark: SparkSession, folder: str, work: str | None =
     orders = orders.withWatermark("create_ts", lateness).dropDuplicates(key + ["create_ts"])
     created = creation_records(orders)
     pairs = attribute_clicks(clicks, created)
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):
@@ -205,7 +205,7 @@ def stream_batch_join(spark: SparkSession, folder: str, work: str | None = None,
     o = read_stream(spark, folder, "order_log", files_per_batch).select(*cols)
     d = read_stream(spark, folder, "order_detail_log", files_per_batch).select(*cols)
     both = o.unionByName(d)
-    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if ledger.is_committed(batch_id):

@@ -173,3 +173,16 @@ def test_sensor_lines_from_text_stream(spark, sf, folder):
     drain(counts, os.path.join(fresh(), "ck"), lambda b, i: got.extend(b.collect()), output_mode="complete")
     want = devices.signal_filter_count(devices.load_readings(spark, sf)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_exactly_once_word_counts_after_losing_checkpoint(spark, sf, folder):
+    os.symlink(os.path.join(sf, "offset_store.parquet"), os.path.join(folder, "offset_store.parquet"))
+    split_table(sf, "word_log", folder, 3, last=2)
+    work = fresh()
+    slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1)
+    split_table(sf, "word_log", folder, 3, first=2)
+    # A new, empty checkpoint: the stream re-reads every file from the start.
+    again = slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1,
+                                           checkpoint=os.path.join(fresh(), "ck"))
+    clean = slogs.exactly_once_word_counts(spark, folder, work=fresh(), files_per_batch=1)
+    assert spark_rows(again) == spark_rows(clean)
