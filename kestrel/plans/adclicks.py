@@ -274,3 +274,14 @@ def click_order_attribution_batch(spark: SparkSession, folder: str) -> DataFrame
 
     created = creation_records(valid_orders(read_table(spark, folder, "order_log")))
     return attribute_clicks(load_clicks(spark, folder), created)
+
+
+def click_partition_profile(spark: SparkSession, folder: str, n: int = 200) -> DataFrame:
+    """Rows per partition when valid clicks are hash-partitioned by user into ``n`` partitions.
+
+    A layout check before co-locating clicks by user: a partition far above
+    the mean shows the users that a plain hash layout cannot spread.
+    """
+    from kestrel.operators.layout import hash_partition, rows_per_partition
+
+    return rows_per_partition(hash_partition(load_clicks(spark, folder, ["user_id"]), n, "user_id"))

@@ -138,3 +138,11 @@ def test_key_skew_is_exact_when_sample_is_whole(spark):
     clicks = spark.createDataFrame(data, "user_id bigint")
     got = {r["user_id"]: r["est_share"] for r in key_skew(clicks, fraction=0.01, share=0.05).collect()}
     assert got == {1: 0.5, 2: 0.3}
+
+
+def test_click_partition_profile_matches_hash_of_user(spark, sf):
+    from kestrel.plans.adclicks import click_partition_profile, load_clicks
+
+    got = rows(click_partition_profile(spark, sf, n=16))
+    want = rows(load_clicks(spark, sf, ["user_id"]).groupBy(F.pmod(F.hash("user_id"), F.lit(16)).alias("p")).count())
+    assert got == want
