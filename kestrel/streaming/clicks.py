@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.records import CLICK_COLUMNS, parse_clicks
+from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, rows_where
 from kestrel.plans.adclicks import DEFAULT_THRESHOLD, daily_counts
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream
@@ -52,20 +52,13 @@ def click_log_ingest(spark: SparkSession, folder: str, work: str | None = None,
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        parsed = parse_clicks(batch).persist()
-        try:
-            ledger.stage("clicks", parsed.where("_valid").select(*CLICK_COLUMNS), batch_id, ["day"])
-            ledger.stage("quarantine", parsed.where(~F.col("_valid")).select(*QUARANTINE_SCHEMA.fieldNames()),
-                         batch_id)
-            ledger.stage("offsets", end_offsets(batch), batch_id)
-            ledger.commit(batch_id)
-        finally:
-            parsed.unpersist()
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_clicks(batch)
+        ledger.stage("clicks", rows_where(parsed, CLICK_COLUMNS), batch_id, ["day"])
+        ledger.stage("quarantine", rows_where(parsed, QUARANTINE_SCHEMA.fieldNames(), keep=False), batch_id)
+        ledger.stage("offsets", end_offsets(batch), batch_id)
 
-    drain(stream, f"{work}/checkpoint", process)
+    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("clicks", CLICK_SCHEMA)
 
 
@@ -83,10 +76,8 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        clicks = parse_clicks(batch).where("_valid").select(*CLICK_COLUMNS)
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        clicks = rows_where(parse_clicks(batch), CLICK_COLUMNS)
         listed = ledger.read("blacklist", BLACKLIST_SCHEMA, upto=batch_id).select("user_id").distinct()
         kept = clicks.join(listed, "user_id", "left_anti")
         delta = daily_counts(kept).persist()
@@ -102,11 +93,10 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
             ledger.stage("counts", delta, batch_id, ["day"])
             ledger.stage("blacklist", new_users, batch_id)
             ledger.stage("offsets", end_offsets(batch), batch_id)
-            ledger.commit(batch_id)
         finally:
             delta.unpersist()
 
-    drain(stream, f"{work}/checkpoint", process)
+    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("blacklist", BLACKLIST_SCHEMA).select("user_id").distinct()
 
 
@@ -132,16 +122,12 @@ def ad_running_click_totals(spark: SparkSession, folder: str, work: str | None =
     """
     work = work or new_job_dir(spark, "ad_totals")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
-    clicks = parse_clicks(drop_replays(read_stream(spark, folder, "click_log", files_per_batch))).where("_valid")
+    clicks = rows_where(parse_clicks(drop_replays(read_stream(spark, folder, "click_log", files_per_batch))),
+                        ["ad_id"])
     totals = clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        ledger.stage("totals", batch, batch_id)
-        ledger.commit(batch_id)
-
-    drain(totals, f"{work}/checkpoint", process, output_mode=output_mode)
+    drain(totals, f"{work}/checkpoint",
+          lambda b, i: ledger.publish(b, i, lambda rows: ledger.stage("totals", rows, i)), output_mode=output_mode)
     if output_mode == "complete":
         return ledger.latest("totals", TOTALS_SCHEMA)
     changes = ledger.read("totals", TOTALS_SCHEMA, with_batch=True)

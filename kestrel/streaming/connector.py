@@ -25,12 +25,9 @@ def custom_stream_source(spark: SparkSession, folder: str, work: str | None = No
     stream = read_message_stream(spark, root)
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
         ledger.stage("records", batch, batch_id)
         ledger.stage("offsets", end_offsets(batch), batch_id)
-        ledger.commit(batch_id)
 
-    drain(stream, f"{work}/checkpoint", process)
+    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("records", MESSAGE_SCHEMA)

@@ -84,6 +84,24 @@ class BatchLedger:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/commit={self._name(batch_id)}")
 
+    def publish(self, batch: DataFrame, batch_id: int, stage_all) -> None:
+        """Run ``stage_all(rows)`` for a micro-batch and publish what it staged.
+
+        A batch already published is skipped.  The batch is cached first, so
+        the stateful plan behind it runs once however many tables are staged
+        from it, and an empty batch (a watermark-only trigger) publishes nothing.
+        """
+        if self.is_committed(batch_id):
+            return
+        rows = batch.persist()
+        try:
+            if rows.isEmpty():
+                return
+            stage_all(rows)
+            self.commit(batch_id)
+        finally:
+            rows.unpersist()
+
     def commit(self, batch_id: int) -> None:
         """Publish every table staged for ``batch_id`` at once."""
         markers = self._markers()

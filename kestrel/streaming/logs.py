@@ -30,14 +30,11 @@ def raw_log_landing(spark: SparkSession, folder: str, work: str | None = None,
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = drop_replays(union_logs([read_stream(spark, folder, n, files_per_batch) for n in MESSAGE_LOGS]))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
         ledger.stage("raw", batch, batch_id, ["topic"])
         ledger.stage("offsets", end_offsets(batch), batch_id)
-        ledger.commit(batch_id)
 
-    drain(stream, f"{work}/checkpoint", process)
+    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("raw", MESSAGE_SCHEMA).select(*MESSAGE_SCHEMA.fieldNames())
 
 
@@ -52,13 +49,8 @@ def stream_word_count(spark: SparkSession, folder: str, work: str | None = None,
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     counts = count_words(drop_replays(read_stream(spark, folder, "word_log", files_per_batch)))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        ledger.stage("counts", batch, batch_id)
-        ledger.commit(batch_id)
-
-    drain(counts, f"{work}/checkpoint", process, output_mode="complete")
+    drain(counts, f"{work}/checkpoint",
+          lambda b, i: ledger.publish(b, i, lambda rows: ledger.stage("counts", rows, i)), output_mode="complete")
     return ledger.latest("counts", WORDS_SCHEMA)
 
 
@@ -95,16 +87,13 @@ def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "wo
         F.col("kafka_offset") >= F.coalesce(F.col("start_offset"), F.lit(0))).drop("start_offset")
     records = drop_replays(resumed)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
         ledger.stage("totals", count_words(batch), batch_id)
         ledger.stage("offsets", end_offsets(batch), batch_id)
         if fail_batch is not None and batch_id == fail_batch:
             raise RuntimeError(f"injected failure in batch {batch_id}")
-        ledger.commit(batch_id)
 
-    drain(records, checkpoint, process)
+    drain(records, checkpoint, lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     totals = ledger.read("totals", WORDS_SCHEMA)
     return totals.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.functions.dates import parse_utc
-from kestrel.functions.records import CLICK_COLUMNS, DETAIL_COLUMNS, ORDER_COLUMNS, parse_clicks, parse_details, \
-    parse_orders
+from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, parse_details, parse_orders, rows_where
 from kestrel.plans.orders import DEFAULT_AS_OF, enrich_sales
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream, read_table
@@ -53,7 +52,6 @@ ATTRIBUTION_SCHEMA = T.StructType([
     T.StructField("create_ts", T.TimestampType()),
 ])
 BATCH_JOIN_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
     T.StructField("order_id", T.StringType()),
     T.StructField("order_status", T.StringType()),
     T.StructField("detail_id", T.StringType()),
@@ -80,22 +78,14 @@ def order_upsert_latest(spark: SparkSession, folder: str, work: str | None = Non
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
     stream = read_stream(spark, folder, "order_log", files_per_batch)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        parsed = parse_orders(batch).persist()
-        try:
-            valid = parsed.where("_valid").select(*UPSERT_SCHEMA.fieldNames())
-            ledger.stage("orders", _latest_by_arrival(valid), batch_id)
-            ledger.stage("quarantine", parsed.where(~F.col("_valid")).select(
-                "topic", "kafka_partition", "kafka_offset", "value").dropDuplicates(
-                ["topic", "kafka_partition", "kafka_offset"]), batch_id)
-            ledger.stage("offsets", end_offsets(batch), batch_id)
-            ledger.commit(batch_id)
-        finally:
-            parsed.unpersist()
-
-    drain(stream, f"{work}/checkpoint", process)
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_orders(batch)
+        ledger.stage("orders", _latest_by_arrival(rows_where(parsed, UPSERT_SCHEMA.fieldNames())), batch_id)
+        bad = rows_where(parsed, ["topic", "kafka_partition", "kafka_offset", "value"], keep=False)
+        ledger.stage("quarantine", bad.distinct(), batch_id)
+        ledger.stage("offsets", end_offsets(batch), batch_id)
+
+    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     latest = _latest_by_arrival(ledger.read("orders", UPSERT_SCHEMA))
     return latest.select("id", "user_id", "province_id", "order_status", "operate_time", "tracking_no",
                          "total_amount", F.col("kafka_ts").alias("updated_at"))
@@ -112,15 +102,18 @@ def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None
     matches are emitted, each pair once.
     """
     work = work or new_job_dir(spark, "order_detail_join")
-    # Arrival time is the event time here: the watermark that drops replays also bounds the join state.
-    orders = parse_orders(drop_replays(read_stream(spark, folder, "order_log", files_per_batch), "0 seconds"))
-    orders = orders.where("_valid").select(
+    # Arrival time is the event time here: the watermark that drops replays
+    # (identical rows, so they are dropped after parsing) also bounds the join state.
+    key = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
+    orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
+                        key + ["id", "order_status", "create_time", "user_id"])
+    orders = orders.withWatermark("kafka_ts", "0 seconds").dropDuplicates(key).select(
         F.col("id").alias("o_id"), F.col("kafka_partition").alias("order_partition"),
         F.col("kafka_offset").alias("order_offset"), F.col("kafka_ts").alias("o_ts"),
         "order_status", "create_time", "user_id")
-    details = parse_details(drop_replays(read_stream(spark, folder, "order_detail_log", files_per_batch),
-                                         "0 seconds"))
-    details = details.where("_valid").select(
+    details = rows_where(parse_details(read_stream(spark, folder, "order_detail_log", files_per_batch)),
+                         key + ["detail_id", "order_id", "sku_id", "sku_name", "order_price"])
+    details = details.withWatermark("kafka_ts", "0 seconds").dropDuplicates(key).select(
         "detail_id", "order_id", "sku_id", "sku_name", "order_price", F.col("kafka_ts").alias("d_ts"))
     cond = ((F.col("o_id") == F.col("order_id"))
             & (F.col("d_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {within} SECONDS"))
@@ -129,17 +122,14 @@ def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None
     users = read_table(spark, folder, "user_info")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
         matched = batch.select(F.col("detail_id").alias("order_detail_id"), "order_partition", "order_offset",
                                "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name",
                                "order_price")
         rows = enrich_sales(matched, users, as_of, extra=["order_partition", "order_offset"])
         ledger.stage("sale_detail", rows.select(*SALE_STREAM_SCHEMA.fieldNames()), batch_id)
-        ledger.commit(batch_id)
 
-    drain(pairs, f"{work}/checkpoint", process)
+    drain(pairs, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("sale_detail", SALE_STREAM_SCHEMA)
 
 
@@ -171,24 +161,20 @@ def click_order_attribution(spark: SparkSession, folder: str, work: str | None =
     """
     work = work or new_job_dir(spark, "click_attribution")
     key = ["topic", "kafka_partition", "kafka_offset"]
-    clicks = parse_clicks(read_stream(spark, folder, "click_log", files_per_batch)).where("_valid")
+    clicks = rows_where(parse_clicks(read_stream(spark, folder, "click_log", files_per_batch)),
+                        ["topic", *CLICK_COLUMNS])
     # Replays are identical rows, so deduplicating on the record key plus the
     # event time lets the same watermark bound both the dedup and join state.
     clicks = clicks.withWatermark("click_ts", lateness).dropDuplicates(key + ["click_ts"]).select(*CLICK_COLUMNS)
-    orders = parse_orders(read_stream(spark, folder, "order_log", files_per_batch)).where("_valid")
+    orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
+                        key + ["id", "order_status", "user_id", "create_time"])
     orders = orders.withColumn("create_ts", parse_utc(F.col("create_time"))).where(F.col("create_ts").isNotNull())
     orders = orders.withWatermark("create_ts", lateness).dropDuplicates(key + ["create_ts"])
     created = creation_records(orders)
     pairs = attribute_clicks(clicks, created)
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        ledger.stage("pairs", batch, batch_id)
-        ledger.commit(batch_id)
-
-    drain(pairs, f"{work}/checkpoint", process)
+    drain(pairs, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: ledger.stage("pairs", rows, i)))
     return ledger.read("pairs", ATTRIBUTION_SCHEMA)
 
 
@@ -207,18 +193,15 @@ def stream_batch_join(spark: SparkSession, folder: str, work: str | None = None,
     both = o.unionByName(d)
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if ledger.is_committed(batch_id):
-            return
-        orders = parse_orders(batch.where(F.col("topic") == "order_info").dropDuplicates(
-            ["topic", "kafka_partition", "kafka_offset"])).where("_valid")
-        details = parse_details(batch.where(F.col("topic") == "order_lines").dropDuplicates(
-            ["topic", "kafka_partition", "kafka_offset"])).where("_valid")
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        key = ["topic", "kafka_partition", "kafka_offset"]
+        orders = rows_where(parse_orders(batch.where(F.col("topic") == "order_info")),
+                            key + ["id", "order_status"]).distinct()
+        details = rows_where(parse_details(batch.where(F.col("topic") == "order_lines")),
+                             key + ["order_id", "detail_id", "sku_id"]).distinct()
         joined = orders.select(F.col("id").alias("order_id"), "order_status").join(
             details.select("order_id", "detail_id", "sku_id"), "order_id")
-        ledger.stage("pairs", joined.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "order_id",
-                                            "order_status", "detail_id", "sku_id"), batch_id)
-        ledger.commit(batch_id)
+        ledger.stage("pairs", joined.select("order_id", "order_status", "detail_id", "sku_id"), batch_id)
 
-    drain(both, f"{work}/checkpoint", process)
-    return ledger.read("pairs", T.StructType(BATCH_JOIN_SCHEMA.fields[1:])).select(*BATCH_JOIN_SCHEMA.fieldNames()[1:])
+    drain(both, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    return ledger.read("pairs", BATCH_JOIN_SCHEMA)
