@@ -164,14 +164,22 @@ def sku_price_mean(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count")).alias("mean_price"))
 
 
-def sku_quantity_int_mean(spark: SparkSession, folder: str) -> DataFrame:
-    """Truncated integer mean of integer ``sku_num`` per sku (sum div count)."""
-    d = load_details(spark, folder).where(F.col("sku_num").rlike(r"^-?[0-9]+$"))
+def quantity_int_mean(details: DataFrame) -> DataFrame:
+    """Truncated integer mean of integer ``sku_num`` per sku: sum ``div`` count, toward zero.
+
+    The (sum, count) pair is an ordinary partial aggregate, so the mean of a
+    sku with many details is merged from per-task pairs.
+    """
+    d = details.where(F.col("sku_num").rlike(r"^-?[0-9]+$"))
     d = d.withColumn("qty", F.col("sku_num").try_cast("bigint")).where(F.col("qty").isNotNull())
     agg = d.groupBy("sku_id").agg(F.sum("qty").alias("s"), F.count(F.lit(1)).alias("n"))
     return agg.select("sku_id", F.expr("s div n").alias("mean_qty"))
 
 
+def sku_quantity_int_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return quantity_int_mean(load_details(spark, folder))
+
+
 def orders_sorted_by_amount(spark: SparkSession, folder: str) -> DataFrame:
     ranked = order_sort(latest_orders(spark, folder))
     out = new_job_dir(spark, "orders_by_amount")
