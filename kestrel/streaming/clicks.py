@@ -82,7 +82,10 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
         kept = clicks.join(listed, "user_id", "left_anti")
         delta = daily_counts(kept).persist()
         try:
-            stored = ledger.read("counts", COUNTS_SCHEMA, upto=batch_id)
+            # Only the days this batch touches are read back: a handful of
+            # values per batch, used as a partition filter on the stored counts.
+            days = [r["day"] for r in delta.select("day").distinct().collect()]
+            stored = ledger.read("counts", COUNTS_SCHEMA, upto=batch_id).where(F.col("day").isin(days))
             touched = stored.join(delta.select("day", "user_id", "ad_id"), ["day", "user_id", "ad_id"], "left_semi")
             totals = touched.unionByName(delta).groupBy("day", "user_id", "ad_id").agg(
                 F.sum("clicks").alias("clicks"))

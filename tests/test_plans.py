@@ -17,3 +17,26 @@ def test_partition_join_prunes_nations(spark, sf):
     df = catalog.pruned_partition_join(spark, sf)
     plan = df._jdf.queryExecution().optimizedPlan().toString() + _plan(df)
     assert "dynamicpruning" in plan.lower()
+
+
+def test_batch_jobs_run_without_python_evaluation(spark, sf):
+    from kestrel.plans import buckets, cells, devices, logs, orders, profiles, users, words
+
+    jobs = [adclicks.ad_click_daily_counts, adclicks.blocked_click_filter, adclicks.click_user_enrich,
+            adclicks.user_ad_lists, adclicks.top_ads_by_clicks, buckets.fold_by_key_zero, orders.sale_detail,
+            orders.order_detail_cogroup, orders.clean_orders, devices.device_window_signal_sums,
+            words.word_count, logs.log_quality_report, logs.offset_ranges, cells.cells_scan, cells.cells_get,
+            profiles.nested_delimited_scan, users.column_categories]
+    for job in jobs:
+        df = job(spark, sf)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert python_node not in plan, (job.__name__, python_node)
+
+
+def test_filters_reach_the_scan(spark, sf):
+    from kestrel.plans import cells
+
+    plan = _plan(cells.cells_get(spark, sf))
+    assert "PushedFilters: [IsNotNull(op), EqualTo(op,get)" in plan
