@@ -94,25 +94,32 @@ SCHEMAS: dict[str, T.StructType] = {
 
 MESSAGE_LOGS = ("click_log", "order_log", "order_detail_log", "word_log")
 
+# Tables whose rows carry row-level work (parsing, splitting, ranking); small
+# dimension tables are never spread, they are broadcast or joined as they are.
+ROW_WORK_TABLES = (*MESSAGE_LOGS, "device_lines", "cell_store", "profile_lines")
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 
     When the files give fewer scan tasks than the cluster has cores (a table
     stored as one large file, say), the rows are spread round-robin over all
     cores so the row-level work after the scan runs in parallel.  Column
     pruning still reaches the scan through the repartition.  With many files,
-    the usual case at scale, nothing is added.
+    the usual case at scale, nothing is added.  By default only tables with
+    row-level work are spread.
     """
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(folder, name))
+    if spread is None:
+        spread = name in ROW_WORK_TABLES
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
