@@ -19,11 +19,6 @@ from kestrel.sources.tables import read_table
 DEFAULT_THRESHOLD = 30
 
 
-def parsed_clicks(click_log: DataFrame) -> DataFrame:
-    """Distinct click records with parsed columns and a ``_valid`` flag."""
-    return parse_clicks(distinct_records(click_log, ["value"]))
-
-
 def valid_clicks(click_log: DataFrame, columns: list[str] | None = None, replays: bool = False) -> DataFrame:
     """One row per valid click record, typed, with ``columns`` (default: all click columns).
 
@@ -155,14 +150,10 @@ def ordering_users(orders: DataFrame) -> DataFrame:
 def click_log_ingest_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest: valid clicks written partitioned by day, bad records to a quarantine."""
     out_dir = out_dir or new_job_dir(spark, "click_ingest")
-    parsed = parse_clicks(distinct_records(read_table(spark, folder, "click_log"))).cache()
-    try:
-        write_parquet(parsed.where(~F.col("_valid")).select("topic", "kafka_partition", "kafka_offset", "value"),
-                      f"{out_dir}/quarantine")
-        return write_parquet(parsed.where("_valid").select(*CLICK_COLUMNS), f"{out_dir}/clicks",
-                             partition_by=["day"]).select(*CLICK_COLUMNS)
-    finally:
-        parsed.unpersist()
+    log = read_table(spark, folder, "click_log")
+    write_parquet(rejected_clicks(log), f"{out_dir}/quarantine")
+    return write_parquet(valid_clicks(log, CLICK_COLUMNS), f"{out_dir}/clicks", partition_by=["day"]).select(
+        *CLICK_COLUMNS)
 
 
 def ad_click_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

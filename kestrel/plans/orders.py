@@ -14,7 +14,6 @@ from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_detai
 from kestrel.functions.text import mask_phone
 from kestrel.operators.ordering import number_rows
 from kestrel.session import new_job_dir
-from kestrel.sources.messages import distinct_records
 from kestrel.sources.sinks import write_parquet
 from kestrel.sources.tables import read_table
 

@@ -109,6 +109,13 @@ def stored_daily_counts(spark: SparkSession, work: str) -> DataFrame:
     return deltas.groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks"))
 
 
+def compact_daily_counts(spark: SparkSession, work: str) -> None:
+    """Fold the published count deltas of a blacklist loop into one base, kept partitioned by day."""
+    ledger = BatchLedger(spark, f"{work}/tables")
+    ledger.compact("counts", COUNTS_SCHEMA,
+                   lambda d: d.groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")), ["day"])
+
+
 def stored_offsets(spark: SparkSession, work: str) -> DataFrame:
     return BatchLedger(spark, f"{work}/tables").read("offsets", OFFSETS_SCHEMA).groupBy(
         "topic", "kafka_partition").agg(F.max("until_offset").alias("until_offset"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+BASES = "_bases"
 
 
 class BatchLedger:
@@ -110,10 +111,21 @@ class BatchLedger:
 
     # -- reading ----------------------------------------------------------
 
+    def _base(self, table: str) -> tuple[int, str] | None:
+        """The newest compacted base of ``table``: (last seq it covers, commit name)."""
+        folder = self._Path(f"{self.root}/{BASES}/{table}")
+        if not self._fs.exists(folder):
+            return None
+        seqs = [int(s.getPath().getName()) for s in self._fs.listStatus(folder) if s.getPath().getName().isdigit()]
+        return (max(seqs), f"base-{max(seqs)}") if seqs else None
+
     def _visible(self, table: str, upto: int | None) -> list[tuple[int, str]]:
         run = self.run_id() if upto is not None else None
-        out = []
+        base = self._base(table)
+        out = [base] if base else []
         for seq, name in self._markers():
+            if base and seq <= base[0]:
+                continue
             r, _, b = name.rpartition("-")
             if upto is not None and r == run and int(b) >= upto:
                 continue
@@ -141,6 +153,30 @@ class BatchLedger:
             df = df.withColumn("batch_id", order[F.col("commit")])
         return df.select(*out.fieldNames())
 
+    def compact(self, table: str, schema: T.StructType, merge, partition_by: list[str] | None = None) -> None:
+        """Fold every published batch of ``table`` into one base with ``merge``.
+
+        ``merge`` turns the rows of all published batches into the equivalent
+        merged rows (sum deltas, keep the latest record, ...).  The base is
+        written first and then recorded with a marker naming the last batch it
+        covers, so readers switch to it atomically and read only the batches
+        published after it.  Run it while the stream is stopped; batches
+        published later are read on top of the base.  ``partition_by`` must
+        match how the batches stage the table.
+        """
+        visible = self._visible(table, None)
+        if not visible:
+            return
+        covered = max(seq for seq, _ in visible)
+        merged = merge(self.read(table, schema)).select(*schema.fieldNames())
+        writer = merged.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{table}/commit=base-{covered}")
+        folder = f"{self.root}/{BASES}/{table}"
+        self._fs.mkdirs(self._Path(folder))
+        self._fs.create(self._Path(f"{folder}/{covered}"), True).close()
+
     def latest(self, table: str, schema: T.StructType) -> DataFrame:
         """Rows of the newest published batch that staged ``table`` (for full snapshots)."""
         visible = self._visible(table, None)

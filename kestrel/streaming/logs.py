@@ -98,6 +98,12 @@ def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "wo
     return totals.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def compact_word_totals(spark: SparkSession, work: str) -> None:
+    """Fold the published word-count deltas of a run in ``work`` into one base table."""
+    BatchLedger(spark, f"{work}/tables").compact(
+        "totals", WORDS_SCHEMA, lambda d: d.groupBy("word").agg(F.sum("occurrences").alias("occurrences")))
+
+
 def committed_word_offsets(spark: SparkSession, work: str) -> DataFrame:
     """End offsets published by an exactly-once word-count run in ``work``."""
     offsets = BatchLedger(spark, f"{work}/tables").read("offsets", OFFSETS_SCHEMA)

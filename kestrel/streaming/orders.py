@@ -11,7 +11,7 @@ from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, parse_details
 from kestrel.plans.orders import DEFAULT_AS_OF, enrich_sales
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream, read_table
-from kestrel.streaming.common import drop_replays, end_offsets
+from kestrel.streaming.common import end_offsets
 from kestrel.streaming.ledger import BatchLedger
 from kestrel.streaming.runner import drain
 
@@ -91,6 +91,11 @@ def order_upsert_latest(spark: SparkSession, folder: str, work: str | None = Non
                          "total_amount", F.col("kafka_ts").alias("updated_at"))
 
 
+def compact_latest_orders(spark: SparkSession, work: str) -> None:
+    """Fold the published per-batch latest records of an upsert run into one base."""
+    BatchLedger(spark, f"{work}/tables").compact("orders", UPSERT_SCHEMA, _latest_by_arrival)
+
+
 def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None = None,
                              files_per_batch: int | None = None, within: int = 300,
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:

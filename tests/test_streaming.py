@@ -186,3 +186,33 @@ def test_exactly_once_word_counts_after_losing_checkpoint(spark, sf, folder):
                                            checkpoint=os.path.join(fresh(), "ck"))
     clean = slogs.exactly_once_word_counts(spark, folder, work=fresh(), files_per_batch=1)
     assert spark_rows(again) == spark_rows(clean)
+
+
+def test_compaction_keeps_totals_and_later_batches(spark, sf, folder):
+    os.symlink(os.path.join(sf, "offset_store.parquet"), os.path.join(folder, "offset_store.parquet"))
+    split_table(sf, "word_log", folder, 3, last=2)
+    work = fresh()
+    before = slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1)
+    want = spark_rows(before)
+    slogs.compact_word_totals(spark, work)
+    ledger = BatchLedger(spark, os.path.join(work, "tables"))
+    merged = ledger.read("totals", slogs.WORDS_SCHEMA).groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
+    assert spark_rows(merged) == want
+    split_table(sf, "word_log", folder, 3, first=2)
+    after = slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1)
+    clean = slogs.exactly_once_word_counts(spark, folder, work=fresh(), files_per_batch=1)
+    assert spark_rows(after) == spark_rows(clean)
+
+
+def test_compacted_upserts_and_counts_read_the_same(spark, sf, folder):
+    split_table(sf, "order_log", folder, 2)
+    work = fresh()
+    before = spark_rows(sorders.order_upsert_latest(spark, folder, work=work, files_per_batch=1))
+    sorders.compact_latest_orders(spark, work)
+    assert spark_rows(sorders.order_upsert_latest(spark, folder, work=work, files_per_batch=1)) == before
+    split_table(sf, "click_log", folder, 2)
+    work = fresh()
+    sclicks.ad_click_blacklist_stream(spark, folder, threshold=3, work=work, files_per_batch=1)
+    counts = spark_rows(sclicks.stored_daily_counts(spark, work))
+    sclicks.compact_daily_counts(spark, work)
+    assert spark_rows(sclicks.stored_daily_counts(spark, work)) == counts
