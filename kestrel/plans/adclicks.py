@@ -198,7 +198,8 @@ def click_key_skew(spark: SparkSession, folder: str, fraction: float = 0.01, sha
 
 def click_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Bernoulli sample of stored click rows, replays included."""
-    return read_table(spark, folder, "click_log").sample(False, fraction, seed)
+    # Read without spreading, so the same seed on the same files draws the same rows.
+    return read_table(spark, folder, "click_log", spread=False).sample(False, fraction, seed)
 
 
 def users_click_and_order(spark: SparkSession, folder: str) -> DataFrame:
