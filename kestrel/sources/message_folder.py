@@ -11,7 +11,9 @@ each task taking one bounded slice of one partition's offsets.
 from __future__ import annotations
 
 import os
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -19,6 +21,11 @@ from kestrel.sources.tables import MESSAGE_SCHEMA
 
 FORMAT = "message_folder"
 
+# The reader runs in Python workers, which need not have this package
+# installed: ship this module's code with the pickled reader instead of a
+# reference to it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class OffsetSlice(InputPartition):
     def __init__(self, partition: int, start: int, end: int):
