@@ -220,21 +220,29 @@ def distinct_click_values(spark: SparkSession, folder: str) -> DataFrame:
     return records.groupBy("value").agg(F.count(F.lit(1)).alias("records"))
 
 
-def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200, writers_per_bucket: int = 4) -> DataFrame:
+def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200,
+                             rows_per_file: int = 2_000_000) -> DataFrame:
     """Valid clicks stored in ``n`` buckets by user.
 
     The bucket is Spark's own bucket id for ``user_id`` (``pmod(hash, n)``), so a
     later join or aggregation on ``user_id`` reads the buckets without a shuffle.
-    Before writing, rows are sent to task ``bucket * k + salt`` with ``k =
-    writers_per_bucket`` and the salt a hash of the record key: every task
-    writes one file of one bucket, the table has ``n * k`` files, and a bucket
-    holding a hot user is written by ``k`` tasks instead of one.
+    The layout is sized from the data: a first aggregate counts the rows of each
+    bucket (``n`` small rows), and a bucket gets one writer task per
+    ``rows_per_file`` rows, rows being spread over its writers by a hash of the
+    record key.  A bucket holding a hot user is thus written by many tasks in
+    parallel, while ordinary buckets get one file each.
     """
     clicks = load_clicks(spark, folder).select("kafka_partition", "kafka_offset", "user_id", "ad_id", "day")
-    k = max(1, writers_per_bucket)
-    bucket = F.pmod(F.hash("user_id"), F.lit(n))
-    salt = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(k))
-    spread = clicks.repartitionById(n * k, (bucket * k + salt).cast("int"))
+    bucketed = clicks.withColumn("_bucket", F.pmod(F.hash("user_id"), F.lit(n)))
+    layout = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
+        "_writers", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int"))
+    # One row per non-empty bucket (at most n): the first writer task of each bucket.
+    layout = layout.withColumn(
+        "_first", (F.sum("_writers").over(Window.orderBy("_bucket")) - F.col("_writers")).cast("int"))
+    tasks = layout.agg(F.sum("_writers")).collect()[0][0] or 1
+    placed = bucketed.join(F.broadcast(layout.select("_bucket", "_first", "_writers")), "_bucket")
+    writer = F.col("_first") + F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.col("_writers")).cast("int")
+    spread = placed.repartitionById(int(tasks), writer).select(*clicks.columns)
     out = new_job_dir(spark, "clicks_by_user")
     name = f"clicks_by_user_{out.rsplit('/', 1)[-1]}"
     (spread.write.mode("overwrite").bucketBy(n, "user_id").sortBy("user_id")

@@ -108,12 +108,21 @@ def nested_delimited_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_into_table(rows: DataFrame, table: str) -> DataFrame:
-    """Replace the content of catalog table ``table`` with ``rows`` (created on first use)."""
+    """Replace the content of catalog table ``table`` with ``rows``.
+
+    The rows are written to a fresh folder below the shared work root and the
+    table is (re)pointed there, so readers switch from the old content to the
+    new in one catalog step and no earlier files are deleted.  A table that
+    Spark manages itself is overwritten in place instead.
+    """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         rows.write.insertInto(table, overwrite=True)
-    else:
-        rows.write.format("parquet").saveAsTable(table)
+        return spark.table(table)
+    path = f"{new_job_dir(spark, 'table_' + table)}/data"
+    rows.write.parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
 
 

@@ -146,3 +146,16 @@ def test_click_partition_profile_matches_hash_of_user(spark, sf):
     got = rows(click_partition_profile(spark, sf, n=16))
     want = rows(load_clicks(spark, sf, ["user_id"]).groupBy(F.pmod(F.hash("user_id"), F.lit(16)).alias("p")).count())
     assert got == want
+
+
+def test_colocated_layout_splits_a_hot_bucket(spark, sf):
+    from kestrel.plans.adclicks import clicks_colocated_by_user, load_clicks
+
+    out = clicks_colocated_by_user(spark, sf, n=8, rows_per_file=500)
+    assert out.count() == load_clicks(spark, sf).count()
+    assert out.groupBy("user_id").agg(F.countDistinct("bucket").alias("b")).where("b > 1").count() == 0
+    files = out.select(F.input_file_name().alias("f"), "bucket").distinct()
+    per_bucket = {r["bucket"]: r["count"] for r in files.groupBy("bucket").count().collect()}
+    rows_per_bucket = {r["bucket"]: r["count"] for r in out.groupBy("bucket").count().collect()}
+    for b, n_rows in rows_per_bucket.items():
+        assert per_bucket[b] >= -(-n_rows // 500)

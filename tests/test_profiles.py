@@ -36,3 +36,12 @@ def test_flat_scan(spark):
     got = scan_flat(_lines(spark, ["a,b,c,d,e", " x y z", "", "p,,q"])).orderBy("line_no").collect()
     assert [tuple(r)[2:] for r in got] == [("a", "b", "c", "d"), (" x y z", None, None, None),
                                          ("", None, None, None), ("p", "", "q", None)]
+
+
+def test_load_into_table_replaces_content(spark):
+    from kestrel.plans.profiles import load_into_table
+
+    first = load_into_table(spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string"), "t_replace")
+    assert first.count() == 2
+    second = load_into_table(spark.createDataFrame([(3, "c")], "id int, name string"), "t_replace")
+    assert [tuple(r) for r in second.collect()] == [(3, "c")]
