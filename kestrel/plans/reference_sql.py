@@ -480,3 +480,67 @@ SELECT r.topic, CAST(n.rows AS BIGINT) AS rows, CAST(count(*) AS BIGINT) AS reco
 FROM r JOIN n USING (topic) LEFT JOIN bad USING (topic)
 GROUP BY r.topic, n.rows
 """
+
+WORD_TEXT_EXPORT_SQL = """
+SELECT value AS line FROM (SELECT DISTINCT ON (topic, kafka_partition, kafka_offset) * FROM word_log)
+WHERE value IS NOT NULL
+"""
+
+CELLS_PUT_SQL = """
+WITH store AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM cell_store),
+puts AS (
+  SELECT op_id, row_key, family, qualifier, coalesce(version, 1773619200000) AS version, value FROM cell_ops
+  WHERE op = 'put' AND family IN (SELECT family FROM store)),
+win AS (
+  SELECT row_key, family, qualifier, version, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, version ORDER BY op_id DESC) AS rn
+    FROM puts)
+  WHERE rn = 1)
+SELECT * FROM store s
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.row_key = s.row_key AND w.family = s.family
+                  AND w.qualifier = s.qualifier AND w.version = s.version)
+UNION ALL SELECT * FROM win
+"""
+
+CELLS_DELETE_LATEST_SQL = """
+WITH store AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM cell_store),
+cells AS (SELECT DISTINCT row_key, family, qualifier FROM store),
+req AS (
+  SELECT c.row_key, c.family, c.qualifier, count(*) AS m
+  FROM cell_ops o JOIN cells c ON o.op = 'delete_latest' AND c.row_key = o.row_key AND c.family = o.family
+                                  AND (o.qualifier IS NULL OR c.qualifier = o.qualifier)
+  GROUP BY ALL),
+vers AS (SELECT DISTINCT row_key, family, qualifier, version FROM store),
+ranked AS (
+  SELECT v.*, r.m, dense_rank() OVER (PARTITION BY v.row_key, v.family, v.qualifier ORDER BY v.version DESC) AS d
+  FROM vers v JOIN req r USING (row_key, family, qualifier)),
+doomed AS (SELECT row_key, family, qualifier, version FROM ranked WHERE d <= m)
+SELECT * FROM store s
+WHERE NOT EXISTS (SELECT 1 FROM doomed x WHERE x.row_key = s.row_key AND x.family = s.family
+                  AND x.qualifier = s.qualifier AND x.version = s.version)
+"""
+
+EXACTLY_ONCE_WORD_COUNTS_SQL = """
+WITH start AS (
+  SELECT topic, kafka_partition, max(until_offset) AS s FROM offset_store
+  WHERE app_id = 'word-totals' AND group_id = 'wc-group' GROUP BY ALL),
+rec AS (
+  SELECT DISTINCT ON (w.topic, w.kafka_partition, w.kafka_offset) w.*
+  FROM word_log w LEFT JOIN start USING (topic, kafka_partition)
+  WHERE w.kafka_offset >= coalesce(start.s, 0)),
+w AS (
+  SELECT unnest(CASE WHEN value IS NULL THEN []::VARCHAR[]
+                     WHEN value = '' THEN ['']
+                     WHEN regexp_replace(value, ' +$', '') = '' THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM rec)
+SELECT word, CAST(count(*) AS BIGINT) AS occurrences FROM w GROUP BY word
+"""
+
+CELL_TABLE_SETUP_SQL = """
+SELECT DISTINCT 'cells' AS namespace, 'profile_cells' AS table_name, family FROM cell_store WHERE family IS NOT NULL
+"""
+
+DISTINCT_CLICK_RECORDS_SQL = """
+SELECT DISTINCT * FROM click_log
+"""
