@@ -216,3 +216,49 @@ def test_compacted_upserts_and_counts_read_the_same(spark, sf, folder):
     counts = spark_rows(sclicks.stored_daily_counts(spark, work))
     sclicks.compact_daily_counts(spark, work)
     assert spark_rows(sclicks.stored_daily_counts(spark, work)) == counts
+
+
+def _device_batches(folder, batches, base=1547718100):
+    """One parquet file of sensor lines per batch; times are seconds after ``base``."""
+    import datetime as dt
+    import pyarrow as pa
+
+    for i, rows in enumerate(batches):
+        lines = [f"dev-{kind} {kind} {signal} {base + s}" for kind, s, signal in rows]
+        arrived = [dt.datetime(2026, 3, 2, 0, 0, i, tzinfo=dt.timezone.utc)] * len(lines)
+        table = pa.table({"arrived_at": pa.array(arrived, pa.timestamp("us", tz="UTC")), "line": lines})
+        path = os.path.join(folder, f"device_lines-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+
+def test_watermark_windows_drop_late_rows_and_hold_open_windows(spark, folder):
+    batches = [
+        [("bbb", s, 233) for s in (0, 1, 2, 4, 5)] + [("ads", 9, 233)],
+        [("bbb", s, 234) for s in (6, 7, 8, 9, 11, 12, 13)],
+        [("bbb", s, 233) for s in (3, 8, 9, 12)] + [("aaa", 13, 233), ("aaa", 30, 234)],
+    ]
+    _device_batches(folder, batches)
+    got = sdevices.device_watermark_windows(spark, folder, work=fresh(), files_per_batch=1)
+    counts = {(r["window_start"].timestamp() - 1547718100, r["device_type"]): r["readings"] for r in got.collect()}
+    assert counts == {(0, "bbb"): 4, (5, "ads"): 1, (5, "bbb"): 7, (10, "aaa"): 1, (10, "bbb"): 4}
+    total = sdevices.device_tumbling_counts(spark, folder, work=fresh(), files_per_batch=1)
+    full = {(r["window_start"].timestamp() - 1547718100, r["device_type"]): r["readings"] for r in total.collect()}
+    assert full[(0, "bbb")] == 5 and full[(30, "aaa")] == 1
+    kept = {r["device_type"]: r["readings"] for r in
+            sdevices.device_signal_filter_count(spark, folder, work=fresh(), files_per_batch=1).collect()}
+    assert kept == {"bbb": 16, "aaa": 2, "ads": 1}
+
+
+def test_dedup_within_watermark_forgets_old_keys(spark, folder):
+    batches = [
+        [("bbb", 0, 233), ("bbb", 0, 233), ("bbb", 5, 233)],
+        [("bbb", 5, 233), ("bbb", 40, 233)],
+        [("bbb", 0, 233)],
+    ]
+    _device_batches(folder, batches)
+    got = sdevices.device_dedup_within_watermark(spark, folder, work=fresh(), files_per_batch=1)
+    times = sorted(int(r["event_ts"].timestamp()) - 1547718100 for r in got.collect())
+    # The copy at 5 s arrives inside the watermark and is dropped; the late row
+    # at 0 s in the last batch is behind the watermark and never emitted.
+    assert times == [0, 5, 40]
