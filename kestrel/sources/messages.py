@@ -26,11 +26,6 @@ def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFr
     return log.distinct()
 
 
-def read_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A message log with replays collapsed."""
-    return distinct_records(read_table(spark, folder, name))
-
-
 def union_logs(logs: list[DataFrame]) -> DataFrame:
     """Union message logs by column name, keeping every row."""
     return reduce(lambda a, b: a.unionByName(b), logs)

@@ -31,7 +31,3 @@ def drop_replays(stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
 def end_offsets(batch: DataFrame) -> DataFrame:
     """Next offset to read per (topic, partition) after this batch."""
     return batch.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("until_offset"))
-
-
-def merged_offsets(offsets: DataFrame) -> DataFrame:
-    return offsets.groupBy("topic", "kafka_partition").agg(F.max("until_offset").alias("until_offset"))

@@ -34,3 +34,24 @@ def test_lines_and_partition_profile(spark):
     df = spark.range(100).withColumn("k", F.col("id") % 3)
     prof = rows_per_partition(hash_partition(df, 8, "k")).collect()
     assert sum(r["rows"] for r in prof) == 100 and len(prof) <= 3
+
+
+def test_delimited_stream_with_declared_schema(spark):
+    from kestrel.sources.files import read_delimited_stream
+    from kestrel.streaming.runner import drain
+
+    d = tempfile.mkdtemp(prefix="kestrel-csvs-")
+    _write(os.path.join(d, "p1.csv"), "ann,31\nbob,x\n")
+    _write(os.path.join(d, "p2.csv"), "cy,7\n")
+    got = []
+    stream = read_delimited_stream(spark, d, "name STRING, age INT", files_per_batch=1)
+    drain(stream, os.path.join(tempfile.mkdtemp(prefix="kestrel-ck-"), "ck"), lambda b, i: got.extend(b.collect()))
+    assert sorted(tuple(r) for r in got) == [("ann", 31), ("bob", None), ("cy", 7)]
+
+
+def test_partition_by_id_places_rows(spark):
+    from kestrel.operators.layout import partition_by_id
+
+    df = spark.range(20).withColumn("p", (F.col("id") % 4).cast("int"))
+    placed = partition_by_id(df, 4, F.col("p")).select("p", F.spark_partition_id().alias("part")).collect()
+    assert all(r["p"] == r["part"] for r in placed)

@@ -63,6 +63,9 @@ def test_blacklist_loop_equals_batch_blacklist(spark, sf, folder):
     listed = adclicks.blacklist_from_counts(counts, 3)
     assert spark_rows(got) == spark_rows(listed.select("user_id"))
     stored = sclicks.stored_daily_counts(spark, work)
+    ends = read_table(spark, sf, "click_log").groupBy("topic", "kafka_partition").agg(
+        (F.max("kafka_offset") + 1).alias("until_offset"))
+    assert spark_rows(sclicks.stored_offsets(spark, work)) == spark_rows(ends)
     free = counts.join(listed, "user_id", "left_anti")
     assert spark_rows(stored.join(listed, "user_id", "left_anti").select(*free.columns)) == spark_rows(free)
 
