@@ -27,22 +27,50 @@ def ts_from_seconds(s: Column) -> Column:
     return F.when(F.abs(s) <= F.lit(MAX_EPOCH_S), F.timestamp_seconds(s))
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp in UTC regardless of the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def _utc_day_and_second(ts: Column) -> tuple[Column, Column]:
+    """UTC calendar date and second of the day of a timestamp, by integer arithmetic.
 
+    Nothing passes through the session time zone, so instants that fall into a
+    daylight-saving gap of that zone are still rendered correctly.
+    """
+    micros = F.unix_micros(ts)
+    secs = (micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)
+    secs = secs.cast("bigint")
+    day = F.date_from_unix_date(((secs - F.pmod(secs, F.lit(86_400))) / F.lit(86_400)).cast("int"))
+    return day, F.pmod(secs, F.lit(86_400))
+
+
+def utc_date_text(ts: Column) -> Column:
+    """``yyyy-MM-dd`` of the UTC date of ``ts``."""
+    day, _ = _utc_day_and_second(ts)
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d-%02d", F.year(day), F.month(day), F.dayofmonth(day)))
 
-def utc_datetime_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` in UTC, with the year written plainly even past 9999."""
-    u = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(u), F.month(u), F.dayofmonth(u),
-                           F.hour(u), F.minute(u), F.second(u))
 
+def utc_hour_text(ts: Column) -> Column:
+    """Two-digit UTC hour of ``ts``."""
+    _, sod = _utc_day_and_second(ts)
+    return F.when(ts.isNotNull(), F.format_string("%02d", (sod / F.lit(3600)).cast("int")))
 
-def parse_utc(text: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse wall-clock text in UTC to a timestamp; null when malformed."""
-    local = F.try_to_timestamp(text, F.lit(pattern))
-    return F.from_utc_timestamp(local, F.current_timezone())
+
+def utc_datetime_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, with the year written plainly even past 9999."""
+    day, sod = _utc_day_and_second(ts)
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(day), F.month(day), F.dayofmonth(day),
+                           (sod / F.lit(3600)).cast("int"), (F.pmod(sod, F.lit(3600)) / F.lit(60)).cast("int"),
+                           F.pmod(sod, F.lit(60)))
+    return F.when(ts.isNotNull(), text)
+
+
+def parse_utc(text: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock text read as UTC; null when malformed or impossible.
+
+    The fields are taken apart and assembled in UTC, so the session time zone
+    (and its daylight-saving gaps) never enters.
+    """
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
+    made = F.try_make_timestamp(*part[:5], part[5].cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(text.rlike(pattern), made)
 
 
 def strict_date(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.dates import age_in_years, parse_utc, utc_text
+from kestrel.functions.dates import age_in_years, parse_utc, utc_date_text, utc_hour_text
 from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_details, parse_orders, rows_where
 from kestrel.functions.text import mask_phone
 from kestrel.operators.ordering import number_rows
@@ -48,8 +48,8 @@ def clean(orders: DataFrame) -> DataFrame:
         "kafka_partition", "kafka_offset", "id", "user_id", "order_status", "total_amount",
         mask_phone(F.col("consignee_tel")).alias("masked_tel"),
         "create_ts",
-        utc_text(F.col("create_ts"), "yyyy-MM-dd").alias("create_date"),
-        utc_text(F.col("create_ts"), "HH").alias("create_hour"),
+        utc_date_text(F.col("create_ts")).alias("create_date"),
+        utc_hour_text(F.col("create_ts")).alias("create_hour"),
     )
 
 
@@ -96,7 +96,7 @@ def enrich_sales(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF,
     u = user_attributes(users, as_of)
     enriched = pairs.join(u, F.col("user_id").try_cast("bigint") == F.col("u_id"), "left")
     price = F.col("order_price").try_cast("double")
-    dt = utc_text(parse_utc(F.col("create_time")), "yyyy-MM-dd")
+    dt = utc_date_text(parse_utc(F.col("create_time")))
     return enriched.select(
         "order_detail_id", *extra, "order_id", "order_status", "create_time", "user_id", "sku_id",
         "user_gender", F.coalesce(F.col("user_age"), F.lit(0)).alias("user_age"), "user_level",
