@@ -67,10 +67,11 @@ def parse_utc(text: Column) -> Column:
     The fields are taken apart and assembled in UTC, so the session time zone
     (and its daylight-saving gaps) never enters.
     """
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp(*part[:5], part[5].cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(text.rlike(pattern), made)
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    # Fixed positions once the shape is checked: year, month, day, hour, minute, second.
+    part = [F.substring(text, pos, size).cast("int") for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
+    seconds = F.substring(text, 18, 2).cast("decimal(16,6)")
+    return F.when(text.rlike(pattern), F.try_make_timestamp(*part, seconds, F.lit("UTC")))
 
 
 def strict_date(text: Column) -> Column:
