@@ -285,3 +285,17 @@ def click_partition_profile(spark: SparkSession, folder: str, n: int = 200) -> D
     from kestrel.operators.layout import hash_partition, rows_per_partition
 
     return rows_per_partition(hash_partition(load_clicks(spark, folder, ["user_id"]), n, "user_id"))
+
+
+def regional_counts(clicks: DataFrame) -> DataFrame:
+    """Clicks per (UTC day, area, city, ad), areas and cities as written."""
+    return clicks.groupBy("day", "area", "city", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def ad_clicks_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily clicks of every ad per area and city: the regional report of the click pipeline.
+
+    Replays count once; partial aggregation keeps the shuffle to one row per
+    task and key however the clicks are skewed.
+    """
+    return regional_counts(load_clicks(spark, folder, ["day", "area", "city", "ad_id"]))

@@ -544,3 +544,7 @@ SELECT DISTINCT 'cells' AS namespace, 'profile_cells' AS table_name, family FROM
 DISTINCT_CLICK_RECORDS_SQL = """
 SELECT DISTINCT * FROM click_log
 """
+
+AD_CLICKS_BY_AREA_SQL = "WITH " + VALID_CLICKS_CTE + """
+SELECT day, area, city, ad_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY ALL
+"""
