@@ -40,3 +40,38 @@ def test_filters_reach_the_scan(spark, sf):
 
     plan = _plan(cells.cells_get(spark, sf))
     assert "PushedFilters: [IsNotNull(op), EqualTo(op,get)" in plan
+
+
+def test_hot_user_join_is_split_by_adaptive_execution(spark):
+    """One user holds a third of the clicks; the enrichment join must split that partition."""
+    from pyspark.sql import functions as F
+
+    clicks = spark.range(30_000).select(
+        F.col("id").cast("int").alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.lit(None).cast("date").alias("day"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 5000 + 100).cast("bigint").alias("user_id"),
+        (F.col("id") % 50).alias("ad_id"))
+    users = spark.range(6000).select(F.col("id").alias("id"), F.lit("F").alias("gender"), F.lit("1").alias("user_level"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = adclicks.enrich_with_users(clicks, users)
+        got = out.collect()
+        assert len(got) == 30_000
+        assert sum(1 for r in got if r["user_id"] == 7 and r["gender"] == "F") == 10_000
+        assert "skew=true" in _plan(out)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
