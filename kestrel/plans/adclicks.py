@@ -157,6 +157,7 @@ def click_log_ingest_batch(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def ad_click_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per (UTC day, user, ad), stored as a table partitioned by day."""
     counts = daily_counts(load_clicks(spark, folder, ["day", "user_id", "ad_id"]))
     out = write_parquet(counts, f"{new_job_dir(spark, 'daily_counts')}/counts", partition_by=["day"],
                         sort_by=["user_id", "ad_id"])
@@ -164,35 +165,42 @@ def ad_click_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_blacklist(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Users with some (day, ad) count at or above ``threshold``, stored keyed by user."""
     users = blacklist_from_counts(daily_counts(load_clicks(spark, folder, ["day", "user_id", "ad_id"])), threshold)
     return write_parquet(users, f"{new_job_dir(spark, 'blacklist')}/blacklist", sort_by=["user_id"])
 
 
 def blocked_click_filter(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Valid clicks of users not on the blacklist, on every day."""
     clicks = load_clicks(spark, folder)
     listed = blacklist_from_counts(daily_counts(clicks), threshold)
     return remove_blocked(clicks, listed).select(*CLICK_COLUMNS)
 
 
 def ad_click_publish(spark: SparkSession, folder: str, topic: str = "ad_click_clean") -> DataFrame:
+    """Valid clicks re-encoded as keyless message records and written to a folder named after ``topic``."""
     records = encode_clicks(load_clicks(spark, folder), topic)
     return write_parquet(records, f"{new_job_dir(spark, 'click_publish')}/{topic}")
 
 
 def user_ad_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: the sorted distinct ads clicked and the click total."""
     return ads_per_user(load_clicks(spark, folder, ["user_id", "ad_id"]))
 
 
 def top_ads_by_clicks(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most clicked ads with their ranks."""
     return top_ads(load_clicks(spark, folder, ["ad_id"]), k)
 
 
 def click_user_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid click with the clicking user's gender and level."""
     return enrich_with_users(load_clicks(spark, folder), read_table(spark, folder, "user_info"))
 
 
 def click_key_skew(spark: SparkSession, folder: str, fraction: float = 0.01, share: float = 0.01,
                    seed: int = 17) -> DataFrame:
+    """Users whose share of all valid clicks, estimated from a sample, is at least ``share``."""
     return key_skew(load_clicks(spark, folder, ["user_id"]), fraction, share, seed)
 
 
@@ -203,6 +211,7 @@ def click_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
 
 
 def users_click_and_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who both clicked an ad and placed an order."""
     clickers = valid_clicks(read_table(spark, folder, "click_log"), ["user_id"], replays=True).distinct()
     buyers = ordering_users(valid_orders(read_table(spark, folder, "order_log")))
     return clickers.join(buyers, "user_id", "left_semi")
@@ -216,6 +225,7 @@ def users_click_without_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_click_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw click payloads with the number of records carrying each."""
     records = distinct_records(read_table(spark, folder, "click_log"))
     return records.groupBy("value").agg(F.count(F.lit(1)).alias("records"))
 

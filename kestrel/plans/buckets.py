@@ -13,6 +13,7 @@ from kestrel.sources.tables import read_table
 
 
 def fold_by_key_zero(spark: SparkSession, folder: str, zero: int = 10) -> DataFrame:
+    """Clicks per ad plus ``zero`` once for every log partition holding the ad's clicks."""
     clicks = load_clicks(spark, folder, ["ad_id", "kafka_partition"]).withColumn("one", F.lit(1))
     return fold_by_key(clicks, "ad_id", "one", "kafka_partition", zero)
 
@@ -31,6 +32,7 @@ def aggregate_global_zero(spark: SparkSession, folder: str, zero: int = 10) -> D
 
 
 def bucket_scaled_values(spark: SparkSession, folder: str, target: int = 1) -> DataFrame:
+    """Each valid click's ad id, tripled in log partition ``target``."""
     clicks = load_clicks(spark, folder)
     return scale_in_bucket(clicks, "ad_id", "kafka_partition", target).select(
         "kafka_partition", "kafka_offset", "value")

@@ -73,5 +73,6 @@ def setup_cell_table(spark: SparkSession, cells: DataFrame, namespace: str = "ce
 
 def cell_table_setup(spark: SparkSession, folder: str, namespace: str = "cells", table: str = "profile_cells",
                      retired: str = "profile_cells_old") -> DataFrame:
+    """Namespace and cell table created if absent, retired table dropped; the table's families."""
     location = f"{new_job_dir(spark, 'cell_table')}/{table}"
     return setup_cell_table(spark, read_table(spark, folder, "cell_store"), namespace, table, retired, location)

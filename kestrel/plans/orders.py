@@ -125,6 +125,7 @@ def order_json_parse(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid order records with masked phones and UTC creation time, date and hour."""
     return clean(valid_orders(read_table(spark, folder, "order_log")))
 
 
@@ -150,6 +151,7 @@ def sale_detail(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def orders_per_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid order records per status, null status as its own group."""
     orders = valid_orders(read_table(spark, folder, "order_log"))
     return orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("records"))
 
@@ -176,10 +178,12 @@ def quantity_int_mean(details: DataFrame) -> DataFrame:
 
 
 def sku_quantity_int_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Truncated integer mean of units per detail for each sku."""
     return quantity_int_mean(load_details(spark, folder))
 
 
 def orders_sorted_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest orders by amount descending with 1-based positions, written range-partitioned."""
     ranked = order_sort(latest_orders(spark, folder))
     out = new_job_dir(spark, "orders_by_amount")
     # number_rows leaves each range partition holding consecutive positions in
@@ -206,6 +210,7 @@ def order_detail_cogroup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_detail_full_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Full outer join of latest orders and valid details on order id."""
     latest = latest_orders(spark, folder).select(F.col("id").alias("order_id"), "order_status")
     details = load_details(spark, folder).select("order_id", "detail_id", "sku_id")
     return latest.join(details, "order_id", "full").select("order_id", "order_status", "detail_id", "sku_id")

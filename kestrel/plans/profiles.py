@@ -96,6 +96,7 @@ def scan_flat(lines: DataFrame, columns: int = 4, line_col: str = "line") -> Dat
 
 
 def nested_delimited_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile lines parsed into name, friends, children and address columns."""
     return scan_nested(read_table(spark, folder, "profile_lines"))
 
 

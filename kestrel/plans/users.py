@@ -47,14 +47,17 @@ def categories(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def user_age_profile(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each user's whole-day age on ``as_of``."""
     return ages(read_table(spark, folder, "user_info"), as_of)
 
 
 def column_value_counts(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("gender", "user_level")) -> DataFrame:
+    """Frequency of each stored value in ``columns`` of the user table."""
     return value_counts(read_table(spark, folder, "user_info"), list(columns))
 
 
 def column_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct values and null count of each text column of the device catalog."""
     return categories(read_table(spark, folder, "device_catalog"), ["device_type", "type_name", "category"])
 
 

@@ -56,16 +56,20 @@ def load_word_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of every word over the distinct word-log records."""
     return count_words(load_word_records(spark, folder))
 
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts per two-second interval of arrival time, nothing carried over."""
     return count_words_per_interval(load_word_records(spark, folder))
 
 
 def line_search(spark: SparkSession, folder: str, query: str = "hello") -> DataFrame:
+    """Word-log records whose value contains ``query`` literally."""
     return search_lines(load_word_records(spark, folder), query)
 
 
 def word_text_export(spark: SparkSession, folder: str, files: int = 4) -> DataFrame:
+    """Word-log values written as text files (at most ``files``) and read back as lines."""
     return export_text(load_word_records(spark, folder), f"{new_job_dir(spark, 'word_export')}/lines", files)
