@@ -81,9 +81,9 @@ def exactly_once_word_counts(spark: SparkSession, folder: str, app_id: str = "wo
         "until_offset")
     known = stored.select(*ours.columns).unionByName(ours)
     start = resume_points(known).select("topic", "kafka_partition", "start_offset")
-    # One row per partition of one consumer: a bounded table, broadcast to the stream.
+    # One row per partition of one consumer: small, so the planner broadcasts it by its measured size.
     stream = read_stream(spark, folder, "word_log", files_per_batch)
-    resumed = stream.join(F.broadcast(start), ["topic", "kafka_partition"], "left").where(
+    resumed = stream.join(start, ["topic", "kafka_partition"], "left").where(
         F.col("kafka_offset") >= F.coalesce(F.col("start_offset"), F.lit(0))).drop("start_offset")
     records = drop_replays(resumed)
 
