@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,7 +44,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        # A local session runs in one process, so a folder of this machine is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
