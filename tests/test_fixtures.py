@@ -25,6 +25,7 @@ def _click_log(spark, clicks):
 
 
 def test_threshold_is_inclusive_and_never_sums_days(spark):
+    # Click payloads made up for the test.
     values = ([f"{BASE_MS + i} a c 1 7" for i in range(29)]
               + [f"{BASE_MS + i} a c 2 7" for i in range(30)]
               + [f"{BASE_MS + i} a c 3 7" for i in range(15)]
@@ -65,6 +66,7 @@ def _write_log(folder, name, topic, records):
 
 def test_detail_join_window_is_inclusive_at_300_seconds(spark):
     folder = tempfile.mkdtemp(prefix="kestrel-join-")
+    # Order, detail and user rows made up for the test.
     t0 = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
     order = '{"id": "500", "user_id": "1000001", "order_status": "1001", "create_time": "2026-03-02 12:00:00"}'
     _write_log(folder, "order_log", "order_info", [(t0, order)])

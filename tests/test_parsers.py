@@ -14,6 +14,7 @@ def _log(spark, values, topic="ad_click"):
 
 
 def test_click_payloads(spark):
+    # Payloads, some deliberately malformed, made up for the test.
     values = [
         "1772409627980 west Rendormé 1000705 4",   # plain
         "1772409627 west city 7 4",                # epoch seconds, still valid
@@ -36,6 +37,7 @@ def test_click_payloads(spark):
 
 
 def test_device_lines(spark):
+    # Sensor lines, some deliberately malformed, made up for the test.
     lines = ["dev-1 co2 231.5 1772409608", "dev-1 co2 NaN 1772409608", "dev-1 co2 231.5",
              "dev-1,co2,231.5,1772409608", "", "dev-2 tuv 10 1772409608000"]
     df = spark.createDataFrame([(TS, s) for s in lines], "arrived_at timestamp, line string")
@@ -46,6 +48,7 @@ def test_device_lines(spark):
 
 
 def test_order_json(spark):
+    # Order records (phone numbers and ids invented), some deliberately truncated, made up for the test.
     values = [
         '{"id": "5000000259", "user_id": "7", "total_amount": 242.98, "consignee_tel": "16462570132"}',
         '{"id": "5000000260", "total_amount": "12.5"}',
@@ -62,6 +65,7 @@ def test_order_json(spark):
 
 
 def test_detail_json(spark):
+    # Detail records, some deliberately broken, made up for the test.
     values = ['{"id": "9", "order_id": "5", "sku_num": "two", "order_price": null}',
               '{"id": "9", "order_id": null}', '{"id": "10", "order_id": "5"']
     got = parse_details(_log(spark, values, "order_lines")).orderBy("kafka_offset").select("_valid").collect()

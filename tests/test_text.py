@@ -19,6 +19,7 @@ def test_integer_and_decimal_text(spark):
 
 
 def test_mask_phone_keeps_four_characters(spark):
+    # Phone numbers made up for the test.
     df = spark.createDataFrame([("16462570132",), ("+86 13800001111",), ("123",), (None,)], "t string")
     got = [r[0] for r in df.select(mask_phone(F.col("t"))).collect()]
     assert got == ["1646*******", "+86 *******", "123*******", None]
