@@ -265,3 +265,11 @@ def test_dedup_within_watermark_forgets_old_keys(spark, folder):
     # The copy at 5 s arrives inside the watermark and is dropped; the late row
     # at 0 s in the last batch is behind the watermark and never emitted.
     assert times == [0, 5, 40]
+
+
+def test_window_streams_equal_batch_windows(spark, sf, folder):
+    split_table(sf, "device_lines", folder, 3, order_col="arrived_at")
+    got = sdevices.device_sliding_line_counts_stream(spark, folder, work=fresh(), files_per_batch=1)
+    assert spark_rows(got) == spark_rows(devices.device_sliding_line_counts(spark, sf))
+    got = sdevices.device_window_signal_sums_stream(spark, folder, work=fresh(), files_per_batch=1)
+    assert spark_rows(got) == spark_rows(devices.device_window_signal_sums(spark, sf))
