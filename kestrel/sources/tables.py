@@ -94,6 +94,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 MESSAGE_LOGS = ("click_log", "order_log", "order_detail_log", "word_log")
 
+# Files per micro-batch when a stream has a backlog: bounds what one batch
+# reads (and caches for its outputs) instead of taking the whole backlog at once.
+DEFAULT_FILES_PER_BATCH = 1000
+
 # Tables whose rows carry row-level work (parsing, splitting, ranking); small
 # dimension tables are never spread, they are broadcast or joined as they are.
 ROW_WORK_TABLES = (*MESSAGE_LOGS, "device_lines", "cell_store", "profile_lines")
@@ -135,6 +139,5 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     order.  The schema is always the declared one.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
