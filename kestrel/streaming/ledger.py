@@ -34,6 +34,7 @@ class BatchLedger:
         self.root = root.rstrip("/")
         self.checkpoint = checkpoint
         self._run: str | None = None
+        self._known: list[tuple[int, str]] | None = None
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -63,13 +64,19 @@ class BatchLedger:
         return f"{self.run_id()}-{batch_id}"
 
     def _markers(self) -> list[tuple[int, str]]:
-        """(seq, commit name) of every published batch, in publication order."""
-        out = []
-        for s in self._fs.listStatus(self._Path(f"{self.root}/{COMMITS}")):
-            seq, _, name = s.getPath().getName().partition("-")
-            if seq.isdigit() and name:
-                out.append((int(seq), name))
-        return sorted(out)
+        """(seq, commit name) of every published batch, in publication order.
+
+        The folder is listed once per ledger object; with one writer, later
+        commits are known because this object made them.
+        """
+        if self._known is None:
+            out = []
+            for s in self._fs.listStatus(self._Path(f"{self.root}/{COMMITS}")):
+                seq, _, name = s.getPath().getName().partition("-")
+                if seq.isdigit() and name:
+                    out.append((int(seq), name))
+            self._known = sorted(out)
+        return list(self._known)
 
     # -- writing ----------------------------------------------------------
 
@@ -107,6 +114,7 @@ class BatchLedger:
         markers = self._markers()
         seq = max(int(time.time() * 1000), (markers[-1][0] + 1) if markers else 0)
         self._fs.create(self._Path(f"{self.root}/{COMMITS}/{seq:015d}-{self._name(batch_id)}"), True).close()
+        self._known.append((seq, self._name(batch_id)))
 
     # -- reading ----------------------------------------------------------
 
