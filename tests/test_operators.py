@@ -159,3 +159,12 @@ def test_colocated_layout_splits_a_hot_bucket(spark, sf):
     rows_per_bucket = {r["bucket"]: r["count"] for r in out.groupBy("bucket").count().collect()}
     for b, n_rows in rows_per_bucket.items():
         assert per_bucket[b] >= -(-n_rows // 500)
+
+
+def test_key_skew_estimate_from_a_sample(spark):
+    # A made-up click column: user 7 holds a third of 300,000 clicks, the rest spread over 20,000 users.
+    clicks = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 20_000 + 100).cast("bigint").alias("user_id"))
+    got = {r["user_id"]: r["est_share"] for r in key_skew(clicks, fraction=0.01, share=0.01, seed=5).collect()}
+    assert set(got) == {7}
+    assert abs(got[7] - 1 / 3) <= 0.2 / 3
