@@ -45,3 +45,25 @@ def test_load_into_table_replaces_content(spark):
     assert first.count() == 2
     second = load_into_table(spark.createDataFrame([(3, "c")], "id int, name string"), "t_replace")
     assert [tuple(r) for r in second.collect()] == [(3, "c")]
+
+
+def test_export_round_trip_on_the_profile_table(spark, sf):
+    from kestrel.plans.profiles import nested_delimited_scan
+    from kestrel.sources.tables import read_table
+
+    lines = read_table(spark, sf, "profile_lines")
+    # Lines with exactly four fields, no repeated child names and integer ages only.
+    fields = F.split("line", ",", -1)
+    kids = F.transform(F.split(F.get(fields, 2), "_", -1), lambda i: F.split(i, ":", 2))
+    clean = lines.where(
+        (F.size(fields) == 4)
+        & (F.get(fields, 2) != "")
+        & F.forall(kids, lambda k: (F.size(k) == 2) & F.get(k, 1).rlike(r"^-?[0-9]{1,9}$"))
+        & (F.size(F.array_distinct(F.transform(kids, lambda k: F.get(k, 0)))) == F.size(kids)))
+    scanned = scan_nested(clean)
+    again = scan_nested(export_nested(scanned))
+    cols = ["source_file", "line_no", "name", "friends", F.to_json(F.map_entries(F.map_from_entries(
+        F.array_sort(F.map_entries("children"))))).alias("c"), "address"]
+    assert scanned.count() > 0
+    assert sorted(map(tuple, scanned.select(*cols).collect())) == sorted(map(tuple, again.select(*cols).collect()))
+    assert nested_delimited_scan(spark, sf).count() == lines.count()
