@@ -81,3 +81,14 @@ def test_detail_join_window_is_inclusive_at_300_seconds(spark):
     assert sorted(r["order_detail_id"] for r in got.collect()) == ["d-300", "d0", "d300"]
     one = got.where(F.col("order_detail_id") == "d0").collect()[0]
     assert (one["user_age"], one["sku_price"], one["dt"]) == (26, 0.0, "2026-03-02")
+
+
+def test_published_clicks_parse_back_to_the_same_clicks(spark, sf):
+    from kestrel.plans.adclicks import encode_clicks, load_clicks
+
+    clicks = load_clicks(spark, sf)
+    records = encode_clicks(clicks).select(
+        "topic", F.col("source_partition").alias("kafka_partition"), F.col("source_offset").alias("kafka_offset"),
+        F.lit(None).cast("timestamp").alias("kafka_ts"), "key", "value")
+    again = valid_clicks(records)
+    assert rows(again.drop("ms")) == rows(clicks.drop("ms"))
