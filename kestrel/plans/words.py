@@ -51,8 +51,9 @@ def export_text(records: DataFrame, path: str, files: int = 4) -> DataFrame:
 # Jobs over a folder of tables
 
 
-def load_word_records(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_records(read_table(spark, folder, "word_log"))
+def load_word_records(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("value",)) -> DataFrame:
+    """Distinct word-log records with their coordinates and ``columns``; only these are shuffled."""
+    return distinct_records(read_table(spark, folder, "word_log"), list(columns))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per two-second interval of arrival time, nothing carried over."""
-    return count_words_per_interval(load_word_records(spark, folder))
+    return count_words_per_interval(load_word_records(spark, folder, ("value", "kafka_ts")))
 
 
 def line_search(spark: SparkSession, folder: str, query: str = "hello") -> DataFrame:
