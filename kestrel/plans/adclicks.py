@@ -226,7 +226,7 @@ def users_click_without_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_click_values(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw click payloads with the number of records carrying each."""
-    records = distinct_records(read_table(spark, folder, "click_log"))
+    records = distinct_records(read_table(spark, folder, "click_log"), ["value"])
     return records.groupBy("value").agg(F.count(F.lit(1)).alias("records"))
 
 
