@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,6 +213,19 @@ def identify(docs: DataFrame, model: ByteTagger) -> DataFrame:
         .withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
+def keep_identified(docs: DataFrame, model: ByteTagger) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language; null texts and texts without a letter go."""
+    at = docs.columns.index("text")
+
+    def run(batches):
+        memory = _WordMemory(model)
+        for b in batches:
+            for part in (b.slice(k, 500) for k in range(0, b.num_rows, 500)):
+                yield part.filter(pa.array([lang != UNDETERMINED for lang, _ in memory.documents(part.column(at).to_pylist())]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds."""
     docs = read_documents(spark, folder)
