@@ -1,6 +1,6 @@
 """Document fingerprints by consistent weighted sampling, with DataFrame operations only.
 
-A document is its set of terms (words between white space), each weighted by
+A document is its set of terms (words between spaces and line breaks), each weighted by
 its count.  Every one of ``SAMPLES`` samples draws, per term, two gamma
 variables and a uniform one; they depend on the term only.  From them and the
 weight follows a level and a value, and the term with the smallest value is the
@@ -23,20 +23,26 @@ from kestrel.llm.text import read_documents
 SAMPLES = 64
 TERMS = 1 << 14
 SLICE_DOCS = 2000
-_VALUE_STEPS = 1 << 33  # resolution of a value while it is compared
+PART = 16  # samples that one pass compares
+STEPS = float(1 << 33)  # resolution of a value while it is compared
 
 
 def draws(spark: SparkSession) -> DataFrame:
-    """(term, r, log_c, beta): per term number the draws of every sample; TERMS rows, whatever the corpus."""
+    """(term, part, base, r, inverse, beta): the draws of each term number, PART samples to a row.
+
+    The table has TERMS * SAMPLES / PART rows, whatever the corpus.  ``base`` is
+    the value at level 0; ``base`` and ``r`` are scaled to whole steps.
+    """
     def uniform(i: Column, kind: int) -> Column:
         return (F.pmod(F.xxhash64("term", i, F.lit(kind)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
-    def each(of) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: of(i).cast("float"))
-
     gamma = lambda i, kind: -F.log(uniform(i, kind) * uniform(i, kind + 1))  # shape 2, scale 1
-    return spark.range(TERMS).select(F.col("id").alias("term")).select(
-        "term", each(lambda i: gamma(i, 0)).alias("r"), each(lambda i: F.log(gamma(i, 2))).alias("log_c"), each(lambda i: uniform(i, 4)).alias("beta"))
+    first = F.col("part") * PART
+    rows = spark.range(TERMS).select(F.col("id").alias("term"), F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // PART - 1))).alias("part"))
+    drawn = rows.select("term", "part", F.transform(F.sequence(first, first + PART - 1), lambda i: F.struct(
+        gamma(i, 0).alias("r"), F.log(gamma(i, 2)).alias("log_c"), uniform(i, 4).alias("beta"))).alias("d"))
+    return drawn.select("term", "part", F.transform("d", lambda x: (x["log_c"] + x["r"] * (x["beta"] - 1) + 100) * STEPS).alias("base"),
+                        F.transform("d", lambda x: x["r"] * STEPS).alias("r"), F.transform("d", lambda x: 1 / x["r"]).alias("inverse"), F.col("d.beta").alias("beta"))
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,19 +51,22 @@ def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
     An empty text has the empty word as its only term.  If ``texts`` is
     partitioned by some of ``keys``, nothing is shuffled.
     """
-    term = F.pmod(F.xxhash64("word"), F.lit(TERMS))
-    counts = texts.select(*keys, F.explode(F.split("text", "\\s+")).alias("word")).groupBy(*keys, term.alias("term")).agg(F.log(F.count(F.lit(1))).alias("log_weight"))
+    words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
+    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).alias("term"))
+    counts = terms.groupBy(*keys, "term").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
     drawn = counts.join(F.broadcast(draws(texts.sparkSession)), "term")
 
     def sample(i: int) -> Column:
-        r, beta = F.col("r")[i], F.col("beta")[i]
-        level = F.floor(F.col("log_weight") / r + beta)
-        value = F.col("log_c")[i] - r * (level - beta) - r
+        level = F.floor(F.col("log_weight") * F.get("inverse", F.lit(i)) + F.get("beta", F.lit(i)))
+        value = F.get("base", F.lit(i)) - F.get("r", F.lit(i)) * level
         # The value leads and the term with its level follows, so the least number tells who won.
-        return F.min(F.shiftleft(((value + 100) * _VALUE_STEPS).cast("bigint"), 16).bitwiseOR(F.col("term") * 4 + F.pmod(level, F.lit(4))))
+        return F.min(F.shiftleft(value.cast("bigint"), 16).bitwiseOR(F.shiftleft("term", 2)).bitwiseOR(level.bitwiseAND(F.lit(3))))
 
-    least = drawn.groupBy(*keys).agg(*[sample(i).alias(f"s{i}") for i in range(SAMPLES)])
-    return least.select(*keys, F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(SAMPLES)]).alias("signature"))
+    # More samples at once would make a method too long for the JVM to compile.
+    least = drawn.groupBy(*keys, "part").agg(*[sample(i).alias(f"s{i}") for i in range(PART)])
+    numbers = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(PART)])
+    parts = least.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", numbers.alias("numbers")))).alias("parts"))
+    return parts.select(*keys, F.flatten("parts.numbers").alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:
