@@ -172,11 +172,14 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFram
     Repeated items count once.
     """
     items = benchmark.where("item_id is not null").select(F.struct(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text")).alias("item"))
-    block = F.floor(F.monotonically_increasing_id() / ITEMS_PER_BLOCK)
-    blocks = items.distinct().groupBy(block.alias("block")).agg(F.sort_array(F.collect_list("item")).alias("block_items")).select("block_items")
-    # Without any item the documents still need their rows.
-    empty = index.sparkSession.createDataFrame([([],)], blocks.schema)
-    pairs = index.crossJoin(blocks.union(empty))
+    items = items.distinct()
+    n_blocks = -(-items.count() // ITEMS_PER_BLOCK)
+    if n_blocks:
+        block = F.pmod(F.xxhash64("item"), F.lit(n_blocks))
+        blocks = items.groupBy(block.alias("block")).agg(F.sort_array(F.collect_list("item")).alias("block_items")).select("block_items")
+    else:  # the documents still need their rows
+        blocks = index.sparkSession.createDataFrame([([],)], "block_items array<struct<id: string, text: string>>")
+    pairs = index.crossJoin(blocks)
 
     def run(batches):
         for b in batches:

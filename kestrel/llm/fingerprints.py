@@ -23,6 +23,7 @@ from kestrel.llm.text import read_documents
 SAMPLES = 64
 TERMS = 1 << 14
 SLICE_DOCS = 2000
+MOST_SLICES = 20_000  # so the slices' first ids, one each, can be broadcast
 PART = 16  # samples that one pass compares
 STEPS = float(1 << 33)  # resolution of a value while it is compared
 
@@ -86,17 +87,18 @@ def with_next(docs: DataFrame) -> DataFrame:
     that follows it, marked by ``copy``.  Rows without an id come last.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), (-F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))).alias("place"))
-    slices = max(1, docs.count() // SLICE_DOCS)
+    slices = min(MOST_SLICES, max(1, docs.count() // SLICE_DOCS))
     low = docs.agg(F.min("place")).first()[0]
     cuts = sorted({c for c in docs.approxQuantile("place", [k / slices for k in range(1, slices)], 0.2 / slices) if c > low}) if slices > 1 else []
     if cuts:
         sliced = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="place", outputCol="slice").transform(docs)
+        sliced = sliced.withColumn("slice", F.col("slice").cast("int"))  # only whole numbers keep their partitioning through all steps
     else:
-        sliced = docs.withColumn("slice", F.lit(0.0))
+        sliced = docs.withColumn("slice", F.lit(0))
     first = sliced.groupBy("slice").agg(F.min("place").alias("place"))
-    following = sliced.join(first, ["slice", "place"]).withColumn("slice", F.pmod(F.col("slice") - 1, F.lit(float(len(cuts) + 1))))
+    following = sliced.join(F.broadcast(first), ["slice", "place"]).withColumn("slice", F.pmod(F.col("slice") - 1, F.lit(len(cuts) + 1)))
     both = sliced.withColumn("copy", F.lit(False)).unionByName(following.withColumn("copy", F.lit(True)))
-    order = Window.partitionBy("slice").orderBy("copy", "place", "text")
+    order = Window.partitionBy("slice").orderBy("copy", "place", "doc_id", "text")
     return both.repartition("slice").select("slice", F.row_number().over(order).alias("nth"), "copy", "doc_id", "text", F.lead("text").over(order).alias("next_text"))
 
 
