@@ -13,18 +13,19 @@ MAX_EPOCH_S = 9_223_372_036_854
 
 
 def utc_day_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-milliseconds value (floor division)."""
+    """UTC calendar date of an epoch-milliseconds value (floor division), null when out of the timestamp range."""
+    ms = F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
     return F.date_from_unix_date(((ms - F.pmod(ms, F.lit(MS_PER_DAY))) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def ts_from_ms(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp, null when out of the timestamp range."""
-    return F.when(F.abs(ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
 def ts_from_seconds(s: Column) -> Column:
     """Epoch seconds as a timestamp, null when out of the timestamp range."""
-    return F.when(F.abs(s) <= F.lit(MAX_EPOCH_S), F.timestamp_seconds(s))
+    return F.when(s.between(-MAX_EPOCH_S, MAX_EPOCH_S), F.timestamp_seconds(s))
 
 
 def _utc_day_and_second(ts: Column) -> tuple[Column, Column]:
@@ -67,7 +68,7 @@ def parse_utc(text: Column) -> Column:
     The fields are taken apart and assembled in UTC, so the session time zone
     (and its daylight-saving gaps) never enters.
     """
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
     # Fixed positions once the shape is checked: year, month, day, hour, minute, second.
     part = [F.substring(text, pos, size).cast("int") for pos, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
     seconds = F.substring(text, 18, 2).cast("decimal(16,6)")

@@ -43,10 +43,15 @@ DETAIL_COLUMNS = [
 ]
 
 
+_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"}
+
+
 def _whole_json_object(value: Column, corrupt: Column) -> Column:
     # A field of the wrong type leaves a partial record and the corrupt text;
     # only a payload that still parses as an object is a complete record.
-    return F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
+    # The parser stops at the object's end: as an array's only element, text behind it shows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    return alone & F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
 
 
 def parse_clicks(log: DataFrame) -> DataFrame:
@@ -105,10 +110,10 @@ def parse_orders(log: DataFrame) -> DataFrame:
     string of decimal digits.  ``total_amount`` is null unless it is a JSON
     number.
     """
-    rec = F.from_json("value", ORDER_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    rec = F.from_json("value", ORDER_JSON_SCHEMA, _JSON_OPTIONS)
     parsed = log.withColumn("_rec", rec)
     valid = F.coalesce(
-        F.col("_rec.id").rlike(r"^[0-9]+$") & _whole_json_object(F.col("value"), F.col("_rec._corrupt")),
+        F.col("_rec.id").rlike(r"^[0-9]+\z") & F.col("value").rlike(r'"id"\s*:\s*"') & _whole_json_object(F.col("value"), F.col("_rec._corrupt")),
         F.lit(False),
     )
     return parsed.select(
@@ -121,7 +126,7 @@ def parse_orders(log: DataFrame) -> DataFrame:
 
 def parse_details(log: DataFrame) -> DataFrame:
     """Parse JSON order-detail payloads; valid with non-null ``id`` and ``order_id``."""
-    rec = F.from_json("value", DETAIL_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    rec = F.from_json("value", DETAIL_JSON_SCHEMA, _JSON_OPTIONS)
     parsed = log.withColumn("_rec", rec)
     valid = F.coalesce(
         F.col("_rec.id").isNotNull()

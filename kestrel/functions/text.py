@@ -33,14 +33,14 @@ def words(text: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """True when ``text`` is a plain base-10 integer that fits in 64 bits."""
-    return F.coalesce(text.rlike(r"^-?[0-9]+$") & text.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(r"^-?[0-9]+\z") & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def is_decimal_text(text: Column) -> Column:
     """True when ``text`` is a finite decimal number such as ``231.5`` or ``-3``."""
     number = text.try_cast("double")
     return F.coalesce(
-        text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
         & number.isNotNull()
         & ~F.isnan(number)
         & (F.abs(number) < F.lit(float("inf"))),
@@ -48,6 +48,11 @@ def is_decimal_text(text: Column) -> Column:
     )
 
 
+def decimal_value(text: Column) -> Column:
+    """``text`` as a number if it is a finite decimal one, else null."""
+    return F.when(is_decimal_text(text), text.try_cast("double"))
+
+
 def mask_phone(tel: Column) -> Column:
     """First four characters of a phone number followed by exactly seven asterisks."""
     return F.when(tel.isNotNull(), F.concat(F.substring(tel, 1, 4), F.lit("*******")))

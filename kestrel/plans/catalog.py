@@ -30,18 +30,14 @@ def pruned_partition_join(spark: SparkSession, folder: str, region: int = 1) ->
     return joined.select(F.col("c_custkey").cast("bigint"), "c_name", F.col("c_nationkey").cast("int"), "n_name")
 
 
-def small_cross_join(spark: SparkSession, folder: str, max_pairs: int = 1_000_000) -> DataFrame:
+def small_cross_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every (device type, region) pair.
 
-    Both inputs are small dimension tables; their sizes are checked before the
-    product is formed, and the smaller side is broadcast.
+    The product is the purpose here; the planner broadcasts a side that is small enough.
     """
     catalog = read_table(spark, folder, "device_catalog").select("device_type")
     regions = read_table(spark, folder, "region").select("r_regionkey", "r_name")
-    n_pairs = catalog.count() * regions.count()
-    if n_pairs > max_pairs:
-        raise ValueError(f"cross product of {n_pairs} pairs exceeds the limit of {max_pairs}")
-    return catalog.crossJoin(F.broadcast(regions))
+    return catalog.crossJoin(regions)
 
 
 def setup_cell_table(spark: SparkSession, cells: DataFrame, namespace: str = "cells",

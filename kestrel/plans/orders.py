@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.dates import age_in_years, parse_utc, utc_date_text, utc_hour_text
 from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_details, parse_orders, rows_where
-from kestrel.functions.text import mask_phone
+from kestrel.functions.text import decimal_value, mask_phone
 from kestrel.operators.ordering import number_rows
 from kestrel.session import new_job_dir
 from kestrel.sources.sinks import write_parquet
@@ -95,12 +95,12 @@ def enrich_sales(pairs: DataFrame, users: DataFrame, as_of: str = DEFAULT_AS_OF,
     """
     u = user_attributes(users, as_of)
     enriched = pairs.join(u, F.col("user_id").try_cast("bigint") == F.col("u_id"), "left")
-    price = F.col("order_price").try_cast("double")
+    price = decimal_value(F.col("order_price"))
     dt = utc_date_text(parse_utc(F.col("create_time")))
     return enriched.select(
         "order_detail_id", *extra, "order_id", "order_status", "create_time", "user_id", "sku_id",
         "user_gender", F.coalesce(F.col("user_age"), F.lit(0)).alias("user_age"), "user_level",
-        F.when(price.isNull() | F.isnan(price), F.lit(0.0)).otherwise(price).alias("sku_price"),
+        F.coalesce(price, F.lit(0.0)).alias("sku_price"),
         "sku_name", dt.alias("dt"),
     )
 
@@ -158,8 +158,7 @@ def orders_per_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_price_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Sum, count and mean of numeric detail prices per sku (the sum/count accumulator)."""
-    d = load_details(spark, folder).withColumn("price", F.col("order_price").try_cast("double"))
-    d = d.withColumn("price", F.when(~F.isnan("price"), F.col("price")))
+    d = load_details(spark, folder).withColumn("price", decimal_value(F.col("order_price")))
     agg = d.groupBy("sku_id").agg(F.sum("price").alias("price_sum"), F.count("price").alias("price_count"))
     return agg.select("sku_id", "price_sum", "price_count",
                       F.when(F.col("price_count") > 0, F.col("price_sum") / F.col("price_count")).alias("mean_price"))
@@ -171,7 +170,7 @@ def quantity_int_mean(details: DataFrame) -> DataFrame:
     The (sum, count) pair is an ordinary partial aggregate, so the mean of a
     sku with many details is merged from per-task pairs.
     """
-    d = details.where(F.col("sku_num").rlike(r"^-?[0-9]+$"))
+    d = details.where(F.col("sku_num").rlike(r"^-?[0-9]+\z"))
     d = d.withColumn("qty", F.col("sku_num").try_cast("bigint")).where(F.col("qty").isNotNull())
     agg = d.groupBy("sku_id").agg(F.sum("qty").alias("s"), F.count(F.lit(1)).alias("n"))
     return agg.select("sku_id", F.expr("s div n").alias("mean_qty"))

@@ -41,9 +41,7 @@ def export_text(records: DataFrame, path: str, files: int = 4) -> DataFrame:
     more partitions than requested files.
     """
     lines = records.where(F.col("value").isNotNull()).select(F.col("value").alias("line"))
-    if lines.rdd.getNumPartitions() > files:
-        lines = lines.coalesce(files)
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.coalesce(files).write.mode("overwrite").option("lineSep", "\n").text(path)
     return records.sparkSession.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
 
 

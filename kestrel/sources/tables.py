@@ -98,46 +98,33 @@ MESSAGE_LOGS = ("click_log", "order_log", "order_detail_log", "word_log")
 # reads (and caches for its outputs) instead of taking the whole backlog at once.
 DEFAULT_FILES_PER_BATCH = 1000
 
-# Tables whose rows carry row-level work (parsing, splitting, ranking); small
-# dimension tables are never spread, they are broadcast or joined as they are.
-ROW_WORK_TABLES = (*MESSAGE_LOGS, "device_lines", "cell_store", "profile_lines")
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool | None = None) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema.
-
-    When the files give fewer scan tasks than the cluster has cores (a table
-    stored as one large file, say), the rows are spread round-robin over all
-    cores so the row-level work after the scan runs in parallel.  Column
-    pruning still reaches the scan through the repartition.  With many files,
-    the usual case at scale, nothing is added.  By default only tables with
-    row-level work are spread.
-    """
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder`` with its declared schema, if it has one."""
     reader = spark.read
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(table_path(folder, name))
-    if spread is None:
-        spread = name in ROW_WORK_TABLES
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of Parquet files.
 
-    ``folder`` may hold the table as one file ``name.parquet`` or, for replays,
-    a sub-folder ``name/`` of files taken one batch at a time in modification
-    order.  The schema is always the declared one.
+    The table is the folder ``name.parquet`` with its part files, or every file
+    ``name*.parquet`` in ``folder``; files are taken in modification order.  The
+    schema is always the declared one.  It is an error if there is nothing to read.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     reader = reader.option("maxFilesPerTrigger", files_per_batch or DEFAULT_FILES_PER_BATCH)
-    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(folder, name))
+    pattern = f"{name}*.parquet"
+    if not fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder, pattern)):
+        raise FileNotFoundError(f"no {pattern} in {folder}")
+    return reader.option("pathGlobFilter", pattern).parquet(folder)

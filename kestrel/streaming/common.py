@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# How far behind the newest append time a replayed copy may arrive and still be
-# recognised.  Replays carry their record's own append time, so deduplication
-# state only has to span this horizon instead of the whole log.
-REPLAY_HORIZON = "2 days"
-
 OFFSETS_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("kafka_partition", T.IntegerType()),
@@ -18,14 +13,17 @@ OFFSETS_SCHEMA = T.StructType([
 ])
 
 
-def drop_replays(stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drop replayed copies of a record from a message-log stream.
+RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
+
+
+def drop_replays(stream: DataFrame) -> DataFrame:
+    """Drop replayed copies of a record from a message-log stream, however late they come.
 
-    The append time is part of the key, so the watermark lets Spark forget
-    records once the stream has moved ``horizon`` past them.
+    There is no watermark: files may arrive in any order, and a record behind
+    the newest one must still count.  The price is state that keeps one small
+    key per record; the state store holds it on disk, spread by the key.
     """
-    return stream.withWatermark("kafka_ts", horizon).dropDuplicates(
-        ["topic", "kafka_partition", "kafka_offset", "kafka_ts"])
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def end_offsets(batch: DataFrame) -> DataFrame:

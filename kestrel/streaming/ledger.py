@@ -86,6 +86,8 @@ class BatchLedger:
 
     def stage(self, table: str, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Write one batch's rows of ``table``; invisible until :meth:`commit`."""
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -11,7 +11,7 @@ from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, parse_details
 from kestrel.plans.orders import DEFAULT_AS_OF, enrich_sales
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream, read_table
-from kestrel.streaming.common import end_offsets
+from kestrel.streaming.common import RECORD_KEY, drop_replays, end_offsets
 from kestrel.streaming.ledger import BatchLedger
 from kestrel.streaming.runner import drain
 
@@ -101,24 +101,21 @@ def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Join order and detail streams arriving in either order within ``within`` seconds.
 
-    Both sides carry a watermark on their arrival time, and the join condition
-    bounds the time gap, so Spark drops join state once it can no longer
-    match.  Users are a static table joined to the matched pairs.  Only
-    matches are emitted, each pair once.
+    Neither side has a watermark: files may come in any order, and both sides
+    stay in the join's state so that no pair is lost.  Users are a static table
+    joined to the matched pairs.  Only matches are emitted, each pair once.
     """
     work = work or new_job_dir(spark, "order_detail_join")
-    # Arrival time is the event time here: the watermark that drops replays
-    # (identical rows, so they are dropped after parsing) also bounds the join state.
-    key = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
+    key = [*RECORD_KEY, "kafka_ts"]
     orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
                         key + ["id", "order_status", "create_time", "user_id"])
-    orders = orders.withWatermark("kafka_ts", "0 seconds").dropDuplicates(key).select(
+    orders = drop_replays(orders).select(
         F.col("id").alias("o_id"), F.col("kafka_partition").alias("order_partition"),
         F.col("kafka_offset").alias("order_offset"), F.col("kafka_ts").alias("o_ts"),
         "order_status", "create_time", "user_id")
     details = rows_where(parse_details(read_stream(spark, folder, "order_detail_log", files_per_batch)),
                          key + ["detail_id", "order_id", "sku_id", "sku_name", "order_price"])
-    details = details.withWatermark("kafka_ts", "0 seconds").dropDuplicates(key).select(
+    details = drop_replays(details).select(
         "detail_id", "order_id", "sku_id", "sku_name", "order_price", F.col("kafka_ts").alias("d_ts"))
     cond = ((F.col("o_id") == F.col("order_id"))
             & (F.col("d_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {within} SECONDS"))
@@ -148,34 +145,36 @@ def creation_records(orders: DataFrame) -> DataFrame:
 
 
 def attribute_clicks(clicks: DataFrame, created: DataFrame, window_s: int = 3600) -> DataFrame:
-    """Pairs of an order and the same user's clicks in the ``window_s`` seconds before it."""
+    """Pairs of an order and the same user's clicks in the ``window_s`` seconds before it.
+
+    Time is cut into slots of ``window_s`` seconds, and an order looks into its
+    own slot and the one before, so a busy user's clicks are spread over many keys.
+    """
+    slot = lambda ts: F.floor(F.unix_seconds(ts) / window_s)
     c = clicks.select(F.col("user_id"), F.col("kafka_partition").alias("click_partition"),
-                      F.col("kafka_offset").alias("click_offset"), "click_ts")
-    cond = ((F.col("user_id") == F.col("o_user")) & (F.col("click_ts") <= F.col("create_ts"))
+                      F.col("kafka_offset").alias("click_offset"), "click_ts", slot(F.col("click_ts")).alias("click_slot"))
+    created = created.withColumn("order_slot", F.explode(F.array(slot(F.col("create_ts")), slot(F.col("create_ts")) - 1)))
+    cond = ((F.col("user_id") == F.col("o_user")) & (F.col("click_slot") == F.col("order_slot")) & (F.col("click_ts") <= F.col("create_ts"))
             & (F.col("create_ts") <= F.col("click_ts") + F.expr(f"INTERVAL {window_s} SECONDS")))
     return c.join(created, cond).select("order_id", "user_id", "click_partition", "click_offset", "click_ts",
                                         "create_ts")
 
 
 def click_order_attribution(spark: SparkSession, folder: str, work: str | None = None,
-                            files_per_batch: int | None = None, lateness: str = "48 hours") -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Stream-stream interval join of new orders with the user's clicks in the hour before.
 
-    Watermarks on click time and creation time (``lateness`` covers clicks that
-    arrive up to two days late) bound the join state.
+    Clicks may arrive days after their order, in files of any order, so both
+    sides stay in the join's state.
     """
     work = work or new_job_dir(spark, "click_attribution")
-    key = ["topic", "kafka_partition", "kafka_offset"]
     clicks = rows_where(parse_clicks(read_stream(spark, folder, "click_log", files_per_batch)),
                         ["topic", *CLICK_COLUMNS])
-    # Replays are identical rows, so deduplicating on the record key plus the
-    # event time lets the same watermark bound both the dedup and join state.
-    clicks = clicks.withWatermark("click_ts", lateness).dropDuplicates(key + ["click_ts"]).select(*CLICK_COLUMNS)
+    clicks = drop_replays(clicks).select(*CLICK_COLUMNS)
     orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
-                        key + ["id", "order_status", "user_id", "create_time"])
+                        [*RECORD_KEY, "id", "order_status", "user_id", "create_time"])
     orders = orders.withColumn("create_ts", parse_utc(F.col("create_time"))).where(F.col("create_ts").isNotNull())
-    orders = orders.withWatermark("create_ts", lateness).dropDuplicates(key + ["create_ts"])
-    created = creation_records(orders)
+    created = creation_records(drop_replays(orders))
     pairs = attribute_clicks(clicks, created)
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 

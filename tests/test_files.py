@@ -28,7 +28,7 @@ def test_json_with_declared_schema(spark):
 
 def test_lines_and_partition_profile(spark):
     d = tempfile.mkdtemp(prefix="kestrel-lines-")
-    _write(os.path.join(d, "w.txt"), "q e f d f g gtr\nd f sa d g re rt ty\n")
+    _write(os.path.join(d, "w.txt"), "north wind\nlow tide, calm sea\n")
     lines = read_lines(spark, d)
     assert lines.count() == 2
     df = spark.range(100).withColumn("k", F.col("id") % 3)

@@ -16,11 +16,11 @@ from conftest import rows
 
 
 def test_fold_by_key_zero_per_bucket(spark):
-    # Buckets [a1, a20, a4] [a22, b2, c3]: zero 10 enters once per key and bucket.
-    df = spark.createDataFrame([(0, "a", 1), (0, "a", 20), (0, "a", 4), (1, "a", 22), (1, "b", 2), (1, "c", 3)],
+    # The zero 10 enters once per key and bucket: key x stands in two buckets, y and z in one.
+    df = spark.createDataFrame([(0, "x", 5), (0, "x", 9), (0, "y", 8), (1, "x", 6), (1, "z", 7), (1, "z", 1)],
                                "bucket int, k string, v int")
-    assert rows(fold_by_key(df, "k", "v", "bucket", 10)) == [("a", 67), ("b", 12), ("c", 13)]
-    assert rows(fold_by_key(df, "k", "v", "bucket", 0)) == [("a", 47), ("b", 2), ("c", 3)]
+    assert rows(fold_by_key(df, "k", "v", "bucket", 10)) == [("x", 40), ("y", 18), ("z", 18)]
+    assert rows(fold_by_key(df, "k", "v", "bucket", 0)) == [("x", 20), ("y", 8), ("z", 8)]
 
 
 def test_aggregate_zero_enters_buckets_plus_one(spark):
@@ -118,10 +118,10 @@ def test_cells_delete_scopes(spark):
 
 
 def test_average_is_mergeable_and_nan_without_values(spark):
-    df = spark.createDataFrame([("a", 3000.0), ("a", 4500.0), ("a", 3500.0), ("a", 4000.0), ("b", None), (None, 1.0)],
+    df = spark.createDataFrame([("a", 12.5), ("a", 20.0), ("a", 7.5), ("a", 2.0), ("b", None), (None, 1.0)],
                                "k string, x double").repartition(3)
     got = {r["k"]: (r["rows"], r["avg"]) for r in average_by(spark, df, ["k"], "x").collect()}
-    assert got["a"] == (4, 3750.0) and got[None] == (1, 1.0)
+    assert got["a"] == (4, 10.5) and got[None] == (1, 1.0)
     assert got["b"][0] == 1 and math.isnan(got["b"][1])
 
 

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from kestrel.functions.records import parse_clicks, parse_details, parse_device_lines, parse_orders
+from kestrel.functions.text import decimal_value
 from kestrel.sources.tables import MESSAGE_SCHEMA
 
 TS = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -70,3 +71,20 @@ def test_detail_json(spark):
               '{"id": "9", "order_id": null}', '{"id": "10", "order_id": "5"']
     got = parse_details(_log(spark, values, "order_lines")).orderBy("kafka_offset").select("_valid").collect()
     assert [r[0] for r in got] == [True, False, False]
+
+
+def test_extreme_click_times_end_no_job(spark):
+    values = ["999999999999999999 a c 7 4", "-9223372036854775808 a c 7 4", "1772409600000 a c 7 4\n"]
+    got = parse_clicks(_log(spark, values)).orderBy("kafka_offset").collect()
+    assert [(r["_valid"], r["day"], r["click_ts"]) for r in got] == [(True, None, None), (True, None, None), (False, None, None)]
+
+
+def test_order_payload_is_one_object_with_a_text_id(spark):
+    values = ['{"id": "12"}', '{"id": 12}', '{"id": "12"} tail', '{"id": "12"}{"id": "13"}', "{'id': '12'}", '{"id": "12"},{"id": "13"}', None]
+    got = parse_orders(_log(spark, values)).orderBy("kafka_offset").collect()
+    assert [r["_valid"] for r in got] == [True, False, False, False, False, False, False]
+
+
+def test_only_finite_decimals_are_prices(spark):
+    df = spark.createDataFrame([("12.5",), ("Infinity",), ("12.5d",), ("NaN",), ("3\n",)], "p string")
+    assert [r[0] for r in df.select(decimal_value(F.col("p"))).collect()] == [12.5, None, None, None, None]

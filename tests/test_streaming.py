@@ -221,7 +221,7 @@ def test_compacted_upserts_and_counts_read_the_same(spark, sf, folder):
     assert spark_rows(sclicks.stored_daily_counts(spark, work)) == counts
 
 
-def _device_batches(folder, batches, base=1547718100):
+def _device_batches(folder, batches, base=1772409600):
     """One parquet file of sensor lines per batch; times are seconds after ``base``."""
     import datetime as dt
     import pyarrow as pa
@@ -236,32 +236,33 @@ def _device_batches(folder, batches, base=1547718100):
 
 
 def test_watermark_windows_drop_late_rows_and_hold_open_windows(spark, folder):
+    # Made-up readings: in the last batch the one at 4 s is late, the one at 11 s is not.
     batches = [
-        [("bbb", s, 233) for s in (0, 1, 2, 4, 5)] + [("ads", 9, 233)],
-        [("bbb", s, 234) for s in (6, 7, 8, 9, 11, 12, 13)],
-        [("bbb", s, 233) for s in (3, 8, 9, 12)] + [("aaa", 13, 233), ("aaa", 30, 234)],
+        [("hum", 1, 225), ("lux", 2, 225), ("hum", 3, 226), ("hum", 7, 225)],
+        [("hum", 6, 227), ("hum", 14, 225), ("hum", 16, 226), ("lux", 18, 225)],
+        [("hum", 4, 225), ("hum", 11, 225), ("lux", 41, 228)],
     ]
     _device_batches(folder, batches)
     got = sdevices.device_watermark_windows(spark, folder, work=fresh(), files_per_batch=1)
-    counts = {(r["window_start"].timestamp() - 1547718100, r["device_type"]): r["readings"] for r in got.collect()}
-    assert counts == {(0, "bbb"): 4, (5, "ads"): 1, (5, "bbb"): 7, (10, "aaa"): 1, (10, "bbb"): 4}
+    counts = {(r["window_start"].timestamp() - 1772409600, r["device_type"]): r["readings"] for r in got.collect()}
+    assert counts == {(0, "hum"): 2, (0, "lux"): 1, (5, "hum"): 2, (10, "hum"): 2, (15, "hum"): 1, (15, "lux"): 1}
     total = sdevices.device_tumbling_counts(spark, folder, work=fresh(), files_per_batch=1)
-    full = {(r["window_start"].timestamp() - 1547718100, r["device_type"]): r["readings"] for r in total.collect()}
-    assert full[(0, "bbb")] == 5 and full[(30, "aaa")] == 1
+    full = {(r["window_start"].timestamp() - 1772409600, r["device_type"]): r["readings"] for r in total.collect()}
+    assert full[(0, "hum")] == 3 and full[(40, "lux")] == 1
     kept = {r["device_type"]: r["readings"] for r in
             sdevices.device_signal_filter_count(spark, folder, work=fresh(), files_per_batch=1).collect()}
-    assert kept == {"bbb": 16, "aaa": 2, "ads": 1}
+    assert kept == {"hum": 8, "lux": 3}
 
 
 def test_dedup_within_watermark_forgets_old_keys(spark, folder):
     batches = [
-        [("bbb", 0, 233), ("bbb", 0, 233), ("bbb", 5, 233)],
-        [("bbb", 5, 233), ("bbb", 40, 233)],
-        [("bbb", 0, 233)],
+        [("hum", 0, 225), ("hum", 0, 225), ("hum", 5, 225)],
+        [("hum", 5, 225), ("hum", 40, 225)],
+        [("hum", 0, 225)],
     ]
     _device_batches(folder, batches)
     got = sdevices.device_dedup_within_watermark(spark, folder, work=fresh(), files_per_batch=1)
-    times = sorted(int(r["event_ts"].timestamp()) - 1547718100 for r in got.collect())
+    times = sorted(int(r["event_ts"].timestamp()) - 1772409600 for r in got.collect())
     # The copy at 5 s arrives inside the watermark and is dropped; the late row
     # at 0 s in the last batch is behind the watermark and never emitted.
     assert times == [0, 5, 40]
@@ -273,3 +274,23 @@ def test_window_streams_equal_batch_windows(spark, sf, folder):
     assert spark_rows(got) == spark_rows(devices.device_sliding_line_counts(spark, sf))
     got = sdevices.device_window_signal_sums_stream(spark, folder, work=fresh(), files_per_batch=1)
     assert spark_rows(got) == spark_rows(devices.device_window_signal_sums(spark, sf))
+
+
+@pytest.mark.parametrize("job, tables", [
+    (sclicks.click_log_ingest, ["click_log"]),
+    (slogs.raw_log_landing, ["click_log", "order_log", "order_detail_log", "word_log"]),
+    (slogs.stream_word_count, ["word_log"]),
+    (sorders.order_detail_stream_join, ["order_log", "order_detail_log", "user_info"]),
+    (sorders.click_order_attribution, ["click_log", "order_log"]),
+])
+def test_files_in_any_order_lose_nothing(spark, sf, job, tables):
+    """One file per log partition, so each batch reaches back to the first record; the table is a folder of parts."""
+    folder = tempfile.mkdtemp(prefix="kestrel-disorder-")
+    for name in tables:
+        if name == "user_info":
+            os.symlink(os.path.join(sf, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+            continue
+        os.mkdir(parts := os.path.join(folder, f"{name}.parquet"))
+        split_table(sf, name, parts, 3, order_col="kafka_partition")
+    whole = spark_rows(job(spark, sf, work=fresh()))
+    assert whole and spark_rows(job(spark, folder, work=fresh(), files_per_batch=1)) == whole
