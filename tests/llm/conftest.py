@@ -1,0 +1,4 @@
+import os
+
+# The tests' matrices are small: more threads only wait for each other.  Read when numpy is first imported.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

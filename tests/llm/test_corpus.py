@@ -102,7 +102,8 @@ def test_packing_holds_every_token_once(docs, empty, spark):
 
 
 def test_a_plan_meets_demand_with_little_padding():
-    demand = np.random.default_rng(3).integers(0, 60, 256)
+    # Sizes up to a third of a sequence can fill it; near its whole length, no plan could.
+    demand = np.concatenate([np.random.default_rng(3).integers(0, 60, 85), np.zeros(171, int)])
     plan, held = packing.plan_sequences(demand, 256), np.zeros(256, int)
     for pattern, times in plan:
         assert sum(k * n for k, n in pattern) <= 256
