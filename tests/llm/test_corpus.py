@@ -5,6 +5,9 @@ import os
 import zlib
 from collections import defaultdict
 
+# The tests' matrices are small: more threads only wait for each other.  numpy reads this when first imported.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
