@@ -25,6 +25,7 @@ from kestrel.session import new_job_dir
 BREAK = "\r\n"
 LEAST_REVISITED = 1000  # bytes from which an equal payload is stored once
 RECORDS_PER_FILE = 3000
+SPREAD = 32  # parts into which the pages of one payload are dealt
 _RECORD = ("record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, "
            "payload_bytes long, payload binary, fields map<string,string>")
 
@@ -49,14 +50,21 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of equal payloads of at least LEAST_REVISITED bytes, the one with the
     largest page_id is stored and the others are revisits of it.  A null html is
     an empty payload; repeated rows are captures of their own.  The pages have no
-    capture time, so every record is dated to the epoch.
+    capture time, so every record is dated to the epoch.  A revisit's metadata name
+    the page that holds its payload and the payload's length, so a reader need not
+    look up the other record.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.select(F.col("page_id"), F.regexp_replace("url", "[\\x00-\\x20]+", "%20").alias("url"), html.alias("html"), F.sha1(html).alias("digest"))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("page_id", "digest").orderBy("url")))
-    same = pages.select("page_id", html.alias("html")).where(F.octet_length("html") >= LEAST_REVISITED).select("page_id", F.sha1("html").alias("digest"))
-    stored_in = same.groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    rows = rows.join(stored_in, "digest", "left")
+    rows = pages.select("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"),
+                        F.regexp_replace("url", "[\\x00-\\x20]+", "%20").alias("url"), html.alias("html"), F.sha1(html).alias("digest"))
+    # Payloads find their equals by digest alone and move once, by page and digest.
+    same = rows.where(F.octet_length("html") >= LEAST_REVISITED).select("page_id", "page", "digest")
+    stored_in = same.groupBy("digest").agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n")).where("n > 1") \
+        .select("digest", "stored_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    equal = same.select("page", "digest", F.pmod(F.xxhash64("page"), F.lit(SPREAD)).cast("int").alias("part")).distinct() \
+        .join(stored_in, ["digest", "part"]).select("page", "digest", "stored_id")
+    rows = rows.join(equal, ["page", "digest"], "left") \
+        .withColumn("copy", F.row_number().over(Window.partitionBy("page", "digest").orderBy("url")))
     revisit = F.col("stored_id").isNotNull() & ~F.struct("page_id", "copy").eqNullSafe(F.struct("stored_id", F.lit(1).alias("copy")))
     own, page, copy = F.col("digest"), F.col("page_id").cast("string"), F.col("copy").cast("string")
     main_id = _record_id("response", own, page, copy)
@@ -69,8 +77,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     linked = {"WARC-Target-URI": F.col("url"), "WARC-Concurrent-To": main_id}
     request = _record("request", _record_id("request", own, page, copy), linked, "application/http; msgtype=request",
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{BREAK * 2}")))
-    metadata = _record("metadata", _record_id("metadata", own, page, copy), linked, "application/warc-fields",
-                       F.concat(F.lit("page-id: "), F.coalesce(page, F.lit("")), F.lit(BREAK)))
+    about = F.concat_ws(BREAK, F.concat(F.lit("page-id: "), page), F.when(revisit, F.concat(F.lit("stored-page-id: "), F.col("stored_id").cast("string"))),
+                        F.when(revisit, F.concat(F.lit("stored-length: "), F.octet_length("html").cast("string"))))
+    metadata = _record("metadata", _record_id("metadata", own, page, copy), linked, "application/warc-fields", F.concat(about, F.lit(BREAK)))
     rows.select(F.explode(F.array(request, main, metadata)).alias("value")).write \
         .option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
@@ -125,10 +134,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_documents(spark, folder, "pages")
     path = new_job_dir(spark, "warc")
     write_archives(pages, path)
-    flat = captures(read_archives(spark, path)).select(
-        "capture_id", F.expr("try_cast(metadata['page-id'] AS bigint)").alias("page_id"),
-        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("refers_id"), "response.payload_digest", "response.payload_bytes")
-    stored_payloads = flat.where("record_type = 'response'").select(
-        F.col("capture_id").alias("refers_id"), F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
-    return flat.join(stored_payloads, "refers_id", "left").select(
-        "page_id", F.coalesce("payload_bytes", "full_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    number = lambda name: F.expr(f"try_cast(metadata['{name}'] AS bigint)")
+    # Reading has checked the payloads against their digests; the report only needs their headers.
+    records = read_archives(spark, path).withColumn("payload", F.lit(None).cast("binary"))
+    return captures(records).select(
+        number("page-id").alias("page_id"), F.coalesce("response.payload_bytes", number("stored-length")).alias("payload_bytes"),
+        "response.payload_digest", F.col("response.type").alias("record_type"), number("stored-page-id").alias("refers_to"))
