@@ -85,8 +85,8 @@ def evaluate(expression: str) -> tuple[list[str], bool] | None:
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for phrase, label in (NOTICE_PHRASES | BASE_PHRASES).items():
-        found.add_word(f" {phrase} ", (len(phrase) + 1, label, "base" if phrase in BASE_PHRASES else "notice"))
-    found.add_word(f" {TAG} ", (len(TAG) + 1, None, "tag"))
+        found.add_word(f" {phrase} ", (len(phrase.split()), label, "base" if phrase in BASE_PHRASES else "notice"))
+    found.add_word(f" {TAG} ", (len(TAG.split()), None, "tag"))
     found.make_automaton()
     return found
 
@@ -96,10 +96,12 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     words = words_of(text)
     joined = b" " + b" ".join(words) + b" "
     places, base, labels, doubt, expressions = [], set(), set(), {}, []
-    for end, (back, label, kind) in automaton.iter(joined.decode("latin-1")):
+    passed, read = 0, 0  # words that end before byte ``read``
+    for end, (size, label, kind) in automaton.iter(joined.decode("latin-1")):
         doubt[kind] = 1 - CERTAINTY[kind]
         if kind == "base":
-            places.append(joined.count(b" ", 0, end - back + 1) - 1)
+            passed, read = passed + joined.count(b" ", max(read, 1), end + 1), end + 1
+            places.append(passed - size)
             base.add(label)
         elif label:
             labels.add(label)
