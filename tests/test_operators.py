@@ -66,7 +66,7 @@ def test_zip_pairs_by_position_and_rejects_unequal(spark):
 def test_range_join_matches_brute_force(spark, keys, spans):
     points = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "pid int, k string")
     ranges = spark.createDataFrame([(j, s, e) for j, (s, e) in enumerate(spans)], "rid int, s string, e string")
-    got = rows(range_join(points, "k", ranges, "s", "e", buckets=4).select("pid", "rid"))
+    got = rows(range_join(points, "k", ranges, "s", "e").select("pid", "rid"))
 
     def utf8(x):
         return x.encode("utf-8")
@@ -76,6 +76,15 @@ def test_range_join_matches_brute_force(spark, keys, spans):
     assert got == want
 
 
+def test_range_join_over_many_keys(spark):
+    points = spark.range(20_000).select(F.format_string("%05d", "id").alias("k"))
+    spans = [("00000", None), ("00017", "00018"), ("04090", "12301"), ("19999", "30000"), ("5", "4"), ("00255", "08193")]
+    ranges = spark.createDataFrame([(j, s, e) for j, (s, e) in enumerate(spans)], "rid int, s string, e string")
+    found = range_join(points, "k", ranges, "s", "e").groupBy("rid").agg(F.count("k"), F.count_distinct("k"), F.min("k"), F.max("k"))
+    assert rows(found) == [(0, 20000, 20000, "00000", "19999"), (1, 1, 1, "00017", "00017"), (2, 8211, 8211, "04090", "12300"),
+                           (3, 1, 1, "19999", "19999"), (5, 7938, 7938, "00255", "08192")]
+
+
 def _store(spark, data):
     return spark.createDataFrame(data, "row_key string, family string, qualifier string, version bigint, value string")
 
