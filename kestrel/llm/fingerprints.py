@@ -7,7 +7,7 @@ weight follows a level and a value, and the term with the smallest value is the
 sample.  Two documents agree in a sample with a probability equal to the
 generalised Jaccard similarity of their weights.
 
-The draws are a table of fixed size: terms are hashed to ``TERMS`` numbers.
+The draws are computed from the 64-bit hash of the term, wherever it occurs.
 Documents are laid out in slices of neighbouring ids, so that a document meets
 the next one, and all counting happens, inside the slice.
 """
@@ -21,29 +21,27 @@ from pyspark.sql import functions as F
 from kestrel.llm.text import read_documents
 
 SAMPLES = 64
-TERMS = 1 << 14
 SLICE_DOCS = 2000
 MOST_SLICES = 20_000  # so the slices' first ids, one each, can be broadcast
 PART = 16  # samples that one pass compares
-STEPS = float(1 << 33)  # resolution of a value while it is compared
+STEPS = float(1 << 24)  # resolution of a value while it is compared
+HALF = (1 << 32) - 1  # the low half of a 64-bit number
 
 
-def draws(spark: SparkSession) -> DataFrame:
-    """(term, part, base, r, inverse, beta): the draws of each term number, PART samples to a row.
+def sample(term: Column, log_weight: Column, nth: Column) -> Column:
+    """A term's value in the ``nth`` sample, in the high half, and a number for the term at its level, in the low half.
 
-    The table has TERMS * SAMPLES / PART rows, whatever the corpus.  ``base`` is
-    the value at level 0; ``base`` and ``r`` are scaled to whole steps.
+    The least of a document's values tells which term and level won.  All draws
+    come from the term's 64-bit hash, so different words draw independently.
     """
-    def uniform(i: Column, kind: int) -> Column:
-        return (F.pmod(F.xxhash64("term", i, F.lit(kind)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-
-    gamma = lambda i, kind: -F.log(uniform(i, kind) * uniform(i, kind + 1))  # shape 2, scale 1
-    first = F.col("part") * PART
-    rows = spark.range(TERMS).select(F.col("id").alias("term"), F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // PART - 1))).alias("part"))
-    drawn = rows.select("term", "part", F.transform(F.sequence(first, first + PART - 1), lambda i: F.struct(
-        gamma(i, 0).alias("r"), F.log(gamma(i, 2)).alias("log_c"), uniform(i, 4).alias("beta"))).alias("d"))
-    return drawn.select("term", "part", F.transform("d", lambda x: (x["log_c"] + x["r"] * (x["beta"] - 1) + 100) * STEPS).alias("base"),
-                        F.transform("d", lambda x: x["r"] * STEPS).alias("r"), F.transform("d", lambda x: 1 / x["r"]).alias("inverse"), F.col("d.beta").alias("beta"))
+    bits = [F.xxhash64(term.bitwiseXOR(nth * 3 + kind)) for kind in range(3)]
+    high = lambda x: (F.shiftrightunsigned(x, 32) + 0.5) / float(1 << 32)
+    low = lambda x: (x.bitwiseAND(F.lit(HALF)) + 0.5) / float(1 << 32)
+    r, c = (-F.log(high(x) * low(x)) for x in bits[:2])  # gamma variables of shape 2 and scale 1
+    beta = high(bits[2])
+    level = F.floor(log_weight / r + beta)
+    value = F.log(c) + r * (beta - 1 - level)  # between -128 and 128
+    return F.shiftleft((value * STEPS).cast("bigint"), 32).bitwiseOR(term.bitwiseXOR(level).bitwiseAND(F.lit(HALF)))
 
 
 def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
@@ -53,21 +51,15 @@ def signatures(texts: DataFrame, keys: list[str]) -> DataFrame:
     partitioned by some of ``keys``, nothing is shuffled.
     """
     words = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " ")
-    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.pmod(F.xxhash64("word"), F.lit(TERMS)).alias("term"))
+    terms = texts.select(*keys, F.explode(words).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
     counts = terms.groupBy(*keys, "term").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
-    drawn = counts.join(F.broadcast(draws(texts.sparkSession)), "term")
-
-    def sample(i: int) -> Column:
-        level = F.floor(F.col("log_weight") * F.get("inverse", F.lit(i)) + F.get("beta", F.lit(i)))
-        value = F.get("base", F.lit(i)) - F.get("r", F.lit(i)) * level
-        # The value leads and the term with its level follows, so the least number tells who won.
-        return F.min(F.shiftleft(value.cast("bigint"), 16).bitwiseOR(F.shiftleft("term", 2)).bitwiseOR(level.bitwiseAND(F.lit(3))))
+    parts = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(SAMPLES // PART - 1))).alias("part"))
 
     # More samples at once would make a method too long for the JVM to compile.
-    least = drawn.groupBy(*keys, "part").agg(*[sample(i).alias(f"s{i}") for i in range(PART)])
-    numbers = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF)).cast("int") for i in range(PART)])
-    parts = least.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", numbers.alias("numbers")))).alias("parts"))
-    return parts.select(*keys, F.flatten("parts.numbers").alias("signature"))
+    least = parts.groupBy(*keys, "part").agg(*[F.min(sample(F.col("term"), F.col("log_weight"), F.col("part") * PART + i)).alias(f"s{i}") for i in range(PART)])
+    numbers = F.array(*[F.col(f"s{i}").bitwiseAND(F.lit(HALF)) for i in range(PART)])
+    joined = least.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("part", numbers.alias("numbers")))).alias("parts"))
+    return joined.select(*keys, F.flatten("parts.numbers").alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -76,8 +68,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(signature: Column) -> Column:
-    """Four hex digits per sample."""
-    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 4, "0"))), "")
+    """Eight hex digits per sample."""
+    return F.array_join(F.transform(signature, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
 def with_next(docs: DataFrame) -> DataFrame:

@@ -157,6 +157,12 @@ def test_fingerprints_estimate_weighted_overlap(docs, empty, spark):
     assert abs(np.mean([x == y for x, y in zip(*sig, strict=True)]) - 0.5) < 0.25
 
 
+def test_fingerprints_of_long_texts_without_common_words_differ(spark):
+    texts = [(k, " ".join(f"{k}w{i}" for i in range(20_000))) for k in range(2)]
+    a, b = [r["signature"] for r in fingerprints.signatures(spark.createDataFrame(texts, "k int, text string"), ["k"]).collect()]
+    assert not any(x == y for x, y in zip(a, b, strict=True))
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
