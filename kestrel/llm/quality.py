@@ -97,14 +97,14 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cos
     return weights, bias
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic slope and shift for ``margins``, by Newton steps."""
+def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Logistic slope and shift for ``margins``, by Newton steps; each row counts ``weights`` times."""
     x = np.column_stack([margins, np.ones(len(margins))])
     beta = np.array([1.0, 0.0])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
-        beta += np.linalg.solve(hessian, x.T @ (labels - p) - 0.01 * beta)
+        hessian = (x * (weights * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
+        beta += np.linalg.solve(hessian, x.T @ (weights * (labels - p)) - 0.01 * beta)
     return float(beta[0]), float(beta[1])
 
 
@@ -112,29 +112,32 @@ def train(docs: DataFrame, labels: DataFrame, docs_per_class: int = 4000) -> Qua
     """Fit to the ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) covers.
 
     At most about ``docs_per_class`` labels of each class are used, so they can
-    be broadcast.  One in five of them only calibrates the probabilities.  With a
-    single class, or none, every score is that class's share.
+    be broadcast.  One in five of them only calibrates the probabilities, where
+    the classes weigh as much as in all labels, however many were left out.  With
+    a single class, or none, every score is that class's share.
     """
-    chosen = sample_per_class(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", "doc_id", docs_per_class)
+    chosen = sample_per_class(labels.select("doc_id", "quality").where("quality in (0, 1)"), "quality", "doc_id", docs_per_class, "stands_for")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def run(batches):
         reader = NgramReader()
         for b in batches:
-            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "grams": [reader.read(t).astype(np.int32).tobytes() for t in b["text"]]})
+            yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"], "stands_for": b["stands_for"], "grams": [reader.read(t).astype(np.int32).tobytes() for t in b["text"]]})
 
-    rows = sample.select(F.col("doc_id").cast("string"), "text", "quality").mapInPandas(run, "doc_id string, quality int, grams binary").collect()
+    rows = sample.select(F.col("doc_id").cast("string"), "text", "quality", "stands_for").mapInPandas(run, "doc_id string, quality int, stands_for double, grams binary").collect()
     rows.sort(key=lambda r: (zlib.crc32((r["doc_id"] or "").encode()), r["doc_id"] or ""))
     grams, labels = [np.frombuffer(r["grams"], np.int32) for r in rows], np.array([r["quality"] for r in rows])
+    stands_for = np.array([r["stands_for"] for r in rows])
+    counted = stands_for * len(rows) / max(1.0, stands_for.sum())  # the classes' true shares, in as many rows as the sample has
     fitting = np.arange(len(rows)) % 5 != 0
     if len(set(labels[fitting])) < 2:
-        share = (labels.sum() + 1) / (len(labels) + 2)
+        share = (labels @ counted + 1) / (len(labels) + 2)
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
     ratios = log_count_ratios([g for g, f in zip(grams, fitting, strict=True) if f], labels[fitting])
     units = [(g, unit_row(g, ratios)) for g in grams]
     weights, bias = fit_hinge([u for u, f in zip(units, fitting, strict=True) if f], labels[fitting])
     margins = np.array([weights[g] @ x + bias for g, x in units])
-    slope, shift = _calibrate(margins[~fitting], labels[~fitting])
+    slope, shift = _calibrate(margins[~fitting], labels[~fitting], counted[~fitting])
     return QualityModel(weights, ratios, bias, slope, shift)
 
 

@@ -28,18 +28,20 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def sample_per_class(df: DataFrame, label: str, key: str, rows_per_class: int) -> DataFrame:
+def sample_per_class(df: DataFrame, label: str, key: str, rows_per_class: int, weight: str | None = None) -> DataFrame:
     """About ``rows_per_class`` rows of every value of ``label``, chosen by a hash of ``key``.
 
+    ``weight`` names a column to add: how many rows each chosen one stands for.
     The choice is repeatable and needs no shuffle of the rows; only one count
     per class reaches the driver.
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    keep = F.lit(False)
+    keep, stands_for = F.lit(False), F.lit(1.0)
     for value, n in counts.items():
-        share = min(1.0, rows_per_class / n)
-        keep = keep | ((F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000)))
-    return df.where(keep)
+        chosen = max(1, int(min(1.0, rows_per_class / n) * 1_000_000))
+        keep = keep | ((F.col(label) == F.lit(value)) & (F.pmod(F.xxhash64(key), F.lit(1_000_000)) < chosen))
+        stands_for = F.when(F.col(label) == F.lit(value), 1_000_000 / chosen).otherwise(stands_for)
+    return df.where(keep).withColumn(weight, stands_for) if weight else df.where(keep)
 
 
 def stored(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:

@@ -173,6 +173,13 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert np.mean([labels[r["doc_id"]] == r["predicted"] for r in scored]) > 0.95
 
 
+def test_quality_scores_keep_the_class_shares_of_all_labels(spark):
+    # Equal texts, nine in ten of them good: the score is that share, also when most labels are left out of the sample.
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("the same words").alias("text"))
+    model = quality.train(docs, docs.select("doc_id", (F.col("doc_id") % 10 > 0).cast("int").alias("quality")), docs_per_class=300)
+    assert abs(model.score(quality.NgramReader().read("the same words")) - 0.9) < 0.06
+
+
 def test_recurrent_gradients_match_differences():
     model = language.ByteTagger(["a", "b"], hidden=3)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
