@@ -5,15 +5,15 @@ case.  A key of at least ``min_chars`` characters found in at least
 ``min_docs`` documents stays only in the document with the largest id.
 
 The hashed keys are range-partitioned and sorted by document and position, so
-the first occurrence of each key streams past first.  A key that very many
-documents hold is dealt into slices by document; the slices' first occurrences
-and counts, one row each, are then merged.  The decisions come back as a sparse
+each document's first occurrence of a key streams past first and is marked.  A
+key that very many documents hold is dealt into slices by document; the marked
+rows alone then tell how many documents hold it and which one keeps it.  The decisions come back as a sparse
 bitmap per document, which says which lines go, instead of as text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.text import read_documents, stored
@@ -33,19 +33,23 @@ def _row_hash() -> Column:
 
 
 def line_occurrences(docs: DataFrame, min_chars: int = 20) -> DataFrame:
-    """(key, slice, doc_id, row_hash, pos): the long enough lines, in key, document and position order."""
+    """(key, slice, doc_id, row_hash, pos, first): the long enough lines, in key, document and position order.
+
+    ``first`` marks the first row of each document with an id and key.
+    """
     lines = docs.select("doc_id", _row_hash(), F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
     key = F.translate(F.btrim("line", F.lit(_SPACE)), _UPPER, _UPPER.lower())
     keyed = lines.select("doc_id", "row_hash", "pos", key.alias("text")).where(F.char_length("text") >= min_chars)
     hashed = keyed.select(F.unhex(F.md5("text")).alias("key"), F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int").alias("slice"),
                           "doc_id", "row_hash", "pos")
-    return hashed.repartitionByRange("key", "slice").sortWithinPartitions("key", "slice", F.desc("doc_id"), "pos")
+    ordered = hashed.repartitionByRange("key", "slice").sortWithinPartitions("key", "slice", F.desc("doc_id"), "pos")
+    before = F.lag("doc_id").over(Window.partitionBy("key", "slice").orderBy(F.desc("doc_id"), "pos"))
+    return ordered.withColumn("first", F.col("doc_id").isNotNull() & ~before.eqNullSafe(F.col("doc_id")))
 
 
 def drop_bitmaps(occurrences: DataFrame, min_docs: int = 3) -> DataFrame:
     """(doc_id, row_hash, dropped): per document that loses lines, a map from pos div 64 to a word of 64 drop bits."""
-    per_slice = occurrences.groupBy("key", "slice").agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-    shared = per_slice.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")).where(F.col("docs") >= min_docs)
+    shared = occurrences.where("first").groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= min_docs)
     gone = occurrences.join(shared, "key").where(F.coalesce(F.col("doc_id") != F.col("keeper"), F.lit(True)))
     words = gone.groupBy("doc_id", "row_hash", F.expr("pos div 64").alias("word")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"))

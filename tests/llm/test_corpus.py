@@ -52,6 +52,11 @@ def test_lines_stay_in_the_largest_document(docs, empty, spark):
     assert lines.drop_shared_lines(empty.drop("kept"), spark).count() == 0
 
 
+def test_first_lines_are_marked_once_per_document(docs, spark):
+    found = lines.line_occurrences(docs.where("doc_id <= 3")).where("first").groupBy("key").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    assert [1, 2, 3] in [r["ids"] for r in found.collect()]
+
+
 def test_bit_sliced_distances_equal_popcounts():
     rng = np.random.default_rng(1)
     base = int(rng.integers(1 << 62))
