@@ -167,11 +167,11 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFram
     """One row per indexed document: its id, words, hit words, and items found exactly or nearby.
 
     ``benchmark`` has (item_id, text).  An item shorter than ``window`` words is
-    one window; items without words or without an id match nothing.  The items meet the
-    segments in blocks, which the planner broadcasts only when they are small.
+    one window; items without words match nothing.  Passages of items without an
+    id count as hits, but no list names them.  The items meet the segments in blocks, which the planner broadcasts only when they are small.
     Repeated items count once.
     """
-    items = benchmark.where("item_id is not null").select(F.struct(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text")).alias("item"))
+    items = benchmark.select(F.struct(F.col("item_id").cast("string").alias("id"), F.coalesce("text", F.lit("")).alias("text")).alias("item"))
     items = items.distinct()
     n_blocks = -(-items.count() // ITEMS_PER_BLOCK)
     if n_blocks:
@@ -190,8 +190,8 @@ def search(index: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFram
     found = pairs.mapInPandas(run, _MATCH).groupBy("segment", "number").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list(F.arrays_zip("from_word", "to_word")))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_distinct(F.flatten(F.collect_list("near_items"))).alias("near_items"))
+        F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list("items"))))).alias("items"),
+        F.array_distinct(F.array_compact(F.flatten(F.collect_list("near_items")))).alias("near_items"))
     # Spans found for different blocks of items may overlap: count each word once.
     start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("upto"))
     n_hit = F.aggregate("spans", start, lambda acc, s: F.struct(

@@ -90,6 +90,12 @@ def test_benchmark_passages_are_exact(docs, empty, spark):
     assert decontaminate.find_benchmark_text(docs, benchmark.limit(0), spark).count() == len(ROWS)
 
 
+def test_benchmark_items_without_an_id_are_found(docs, spark):
+    benchmark = spark.createDataFrame([(None, "beta gamma delta")], "item_id long, text string")
+    got = {r["doc_id"]: r for r in decontaminate.find_benchmark_text(docs, benchmark, spark).collect()}
+    assert (got[1]["n_hit"], got[1]["items"], got[1]["near_items"]) == (3, [], [])
+
+
 def test_packing_holds_every_token_once(docs, empty, spark):
     tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     text_of = {i: t for i, t, _ in ROWS}
