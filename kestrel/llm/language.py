@@ -214,14 +214,22 @@ def identify(docs: DataFrame, model: ByteTagger) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: ByteTagger) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has a language; null texts and texts without a letter go."""
+    """The rows of ``docs``, unchanged, whose text has a language; null texts and texts without a letter go.
+
+    A model that has learned no language rejects nothing else either.
+    """
     at = docs.columns.index("text")
 
     def run(batches):
         memory = _WordMemory(model)
         for b in batches:
             for part in (b.slice(k, 500) for k in range(0, b.num_rows, 500)):
-                yield part.filter(pa.array([lang != UNDETERMINED for lang, _ in memory.documents(part.column(at).to_pylist())]))
+                texts = part.column(at).to_pylist()
+                if model.languages:
+                    keep = [lang != UNDETERMINED for lang, _ in memory.documents(texts)]
+                else:
+                    keep = [bool(t and _LETTER.search(t)) for t in texts]
+                yield part.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

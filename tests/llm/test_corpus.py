@@ -191,6 +191,11 @@ def test_quality_scores_keep_the_class_shares_of_all_labels(spark):
     assert abs(model.score(quality.NgramReader().read("the same words")) - 0.9) < 0.06
 
 
+def test_texts_stay_when_no_language_was_learned(docs):
+    kept = language.keep_identified(docs, language.train(docs.withColumn("lang", F.lit(None).cast("string"))))
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 6, 7, 9, None}
+
+
 def test_recurrent_gradients_match_differences():
     model = language.ByteTagger(["a", "b"], hidden=3)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
