@@ -171,11 +171,18 @@ class _WordMemory:
             yield self.model.languages[best], float(min(1.0, total[best] / total[-1]))
 
 
+def spaced_pieces(text: str, most: int) -> list[bytes]:
+    """At most ``most`` of the text's words, evenly spaced over all of it; long words count as pieces of SPAN bytes."""
+    pieces = [w[i:i + SPAN] for w in words_of(text) for i in range(0, len(w), SPAN)]
+    n = min(most, len(pieces))
+    return [pieces[k * len(pieces) // n] for k in range(n)]
+
+
 def train(labelled: DataFrame, docs_per_language: int = 600, words_per_doc: int = 200) -> ByteTagger:
     """Fit a tagger to ``labelled`` (doc_id, text, lang; rows without text or lang are left out).
 
     The fit sees at most about ``docs_per_language`` documents of each language
-    and ``words_per_doc`` words, evenly spaced over the text, of each.
+    and ``words_per_doc`` words, or pieces of long words, of each.
     """
     rows = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sample = sample_per_class(rows, "lang", "doc_id", docs_per_language)
@@ -183,9 +190,7 @@ def train(labelled: DataFrame, docs_per_language: int = 600, words_per_doc: int
     def spread(batches):
         for b in batches:
             for text, lang in zip(b["text"], b["lang"], strict=True):
-                words = words_of(text)
-                words = words[::max(1, len(words) // words_per_doc)][:words_per_doc]
-                yield pd.DataFrame({"lang": [lang], "words": [b" ".join(w[:SPAN] for w in words)]})
+                yield pd.DataFrame({"lang": [lang], "words": [b" ".join(spaced_pieces(text, words_per_doc))]})
 
     found = sample.select("text", "lang").mapInPandas(spread, "lang string, words binary").collect()
     found.sort(key=lambda r: (r["lang"], bytes(r["words"])))

@@ -191,6 +191,11 @@ def test_quality_scores_keep_the_class_shares_of_all_labels(spark):
     assert abs(model.score(quality.NgramReader().read("the same words")) - 0.9) < 0.06
 
 
+def test_language_words_are_spread_over_the_whole_text():
+    assert language.spaced_pieces(" ".join(f"w{i}" for i in range(300)), 200)[-1] == b"w298"
+    assert language.spaced_pieces("a" * 16 + "b" * 4, 200) == [b"a" * 16, b"b" * 4]
+
+
 def test_texts_stay_when_no_language_was_learned(docs):
     kept = language.keep_identified(docs, language.train(docs.withColumn("lang", F.lit(None).cast("string"))))
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 3, 6, 7, 9, None}
