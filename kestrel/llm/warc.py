@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import read_documents
+from kestrel.llm.text import read_documents, stored
 from kestrel.session import new_job_dir
 
 BREAK = "\r\n"
@@ -50,9 +50,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     Of equal payloads of at least LEAST_REVISITED bytes, the one with the
     largest page_id is stored and the others are revisits of it.  A null html is
     an empty payload; repeated rows are captures of their own.  The pages have no
-    capture time, so every record is dated to the epoch.  A revisit's metadata name
-    the page that holds its payload and the payload's length, so a reader need not
-    look up the other record.
+    capture time, so every record is dated to the epoch.
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page"),
@@ -77,8 +75,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     linked = {"WARC-Target-URI": F.col("url"), "WARC-Concurrent-To": main_id}
     request = _record("request", _record_id("request", own, page, copy), linked, "application/http; msgtype=request",
                       F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{BREAK * 2}")))
-    about = F.concat_ws(BREAK, F.concat(F.lit("page-id: "), page), F.when(revisit, F.concat(F.lit("stored-page-id: "), F.col("stored_id").cast("string"))),
-                        F.when(revisit, F.concat(F.lit("stored-length: "), F.octet_length("html").cast("string"))))
+    about = F.concat_ws(BREAK, F.concat(F.lit("page-id: "), page))
     metadata = _record("metadata", _record_id("metadata", own, page, copy), linked, "application/warc-fields", F.concat(about, F.lit(BREAK)))
     rows.select(F.explode(F.array(request, main, metadata)).alias("value")).write \
         .option("lineSep", BREAK * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
@@ -129,14 +126,29 @@ def captures(records: DataFrame) -> DataFrame:
     return joined.select("capture_id", "target_uri", F.struct(F.col("request_id").alias("record_id")).alias("request"), response, "metadata")
 
 
+def stored_payloads(found: DataFrame) -> DataFrame:
+    """Per capture, the page that a revisit refers to and the length of the payload, looked up in the response it names.
+
+    ``found`` has (capture_id, page_id, type, payload_digest, payload_bytes,
+    refers_to).  Both stay null if that response is missing or has another digest.
+    """
+    key = ["refers_to", "payload_digest"]
+    wanted = found.where("type = 'revisit'").select(*key).distinct()
+    responses = found.where("type = 'response'").select(F.col("capture_id").alias("refers_to"), "payload_digest", F.col("page_id").alias("stored_id"), F.col("payload_bytes").alias("stored_bytes"))
+    # One payload may have very many revisits: they are dealt into parts.
+    dealt = responses.join(wanted, key).select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    rows = found.withColumn("part", F.pmod(F.xxhash64("capture_id"), F.lit(SPREAD)).cast("int"))
+    return rows.join(dealt, [*key, "part"], "left").select(
+        "page_id", F.coalesce("payload_bytes", "stored_bytes").alias("payload_bytes"), "payload_digest", F.col("type").alias("record_type"), F.col("stored_id").alias("refers_to"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and say per page how its payload is stored."""
     pages = read_documents(spark, folder, "pages")
     path = new_job_dir(spark, "warc")
     write_archives(pages, path)
-    number = lambda name: F.expr(f"try_cast(metadata['{name}'] AS bigint)")
     # Reading has checked the payloads against their digests; the report only needs their headers.
     records = read_archives(spark, path).withColumn("payload", F.lit(None).cast("binary"))
-    return captures(records).select(
-        number("page-id").alias("page_id"), F.coalesce("response.payload_bytes", number("stored-length")).alias("payload_bytes"),
-        "response.payload_digest", F.col("response.type").alias("record_type"), number("stored-page-id").alias("refers_to"))
+    found = captures(records).select("capture_id", F.expr("try_cast(metadata['page-id'] AS bigint)").alias("page_id"), "response.type",
+                                     "response.payload_digest", "response.payload_bytes", "response.refers_to")
+    return stored_payloads(stored(found, spark, "captures"))

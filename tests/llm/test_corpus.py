@@ -156,6 +156,13 @@ def test_archives_give_back_their_pages(spark, tmp_path):
     assert got[6]["response"]["payload_bytes"] == 0 and got[1]["response"]["payload_digest"] == hashlib.sha1(long.encode()).hexdigest()
 
 
+def test_revisits_are_looked_up_in_the_response_they_name(spark):
+    rows = [("a", 1, "response", "x", 9, None), ("b", 2, "revisit", "x", None, "a"), ("c", 3, "revisit", "x", None, "gone"), ("d", 4, "revisit", "y", None, "a")]
+    found = spark.createDataFrame(rows, "capture_id string, page_id long, type string, payload_digest string, payload_bytes long, refers_to string")
+    got = {r["page_id"]: (r["payload_bytes"], r["refers_to"]) for r in warc.stored_payloads(found).collect()}
+    assert got == {1: (9, None), 2: (9, 1), 3: (None, None), 4: (None, None)}
+
+
 def test_fingerprints_estimate_weighted_overlap(docs, empty, spark):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert got[4]["fingerprint"] == got[5]["fingerprint"] and got[5]["near_next"] == 1.0
