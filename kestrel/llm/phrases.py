@@ -21,6 +21,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from kestrel.session import new_job_dir
 
 SHARDS = 3
 PLACES = 1 << 24        # entries of the table of frequent phrases
-WORDS_AT_ONCE = 2_000_000  # words that a task counts before it hands on its counts
+WORDS_AT_ONCE = 4_000_000  # words that a task counts before it hands on its counts
 NEVER = 255
 _BREAK = b"\xff"        # ends a piece; no UTF-8 text holds this byte
 _PIECES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else LOWER[b] for b in range(256))
@@ -53,12 +54,15 @@ def _count(vocabulary: dict, texts: list[np.ndarray], found: np.ndarray, scan: i
 
     ``vocabulary`` maps each language to the numbers of its words; 0 is a break.
     """
-    words, hashes = {}, np.zeros(1 + sum(len(v) for v in vocabulary.values()), np.uint64)
-    for lang, numbers in vocabulary.items():
+    known = 1 + sum(len(v) - 1 for v in vocabulary.values())
+    words, hashes, spoken = [b""] * known, np.zeros(known, np.uint64), np.zeros(known, np.int32)
+    for i, (lang, numbers) in enumerate(vocabulary.items()):
+        seed = xxhash.xxh32_intdigest(lang)
         for word, number in numbers.items():
             if number:
-                words[number] = lang, word
-                hashes[number] = xxhash.xxh3_64_intdigest(word, xxhash.xxh32_intdigest(lang))
+                words[number], spoken[number] = word, i
+                hashes[number] = xxhash.xxh3_64_intdigest(word, seed)
+    words, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(list(vocabulary), pa.string())
     codes = np.concatenate(texts)
     inside = codes > 0
     whole, hashed, places = inside, hashes[codes], None
@@ -81,16 +85,17 @@ def _count(vocabulary: dict, texts: list[np.ndarray], found: np.ndarray, scan: i
             key = key << 32 | codes[at + i]
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         first = at[first]
-        spans = codes[first[:, None] + np.arange(size)].tolist()
+        parts = [words.take(pa.array(codes[first + i])) for i in range(size)]
         yield pa.record_batch([
-            pa.array([words[s[0]][0] for s in spans], pa.string()), pa.array(np.full(len(first), size, np.int32)),
-            pa.array([b" ".join([words[c][1] for c in s]) for s in spans], pa.binary()).cast(pa.string()),
+            langs.take(pa.array(spoken[codes[first]])), pa.array(np.full(len(first), size, np.int32)),
+            pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
             pa.array(places[first].astype(np.int64)), pa.array(start[first].astype(np.int32)), pa.array(counts.astype(np.int64)),
         ], schema=_COUNTS_ARROW)
-        if size == 1:  # a language's words in all, as a phrase of no words
-            for lang in vocabulary:
-                n = sum(int(c) for c, s in zip(counts, spans) if words[s[0]][0] == lang)
-                yield pa.record_batch([[lang], pa.array([0], pa.int32()), [""], [0], pa.array([-1], pa.int32()), [n]], schema=_COUNTS_ARROW)
+        if size == 1:  # all words of a language, as a phrase of no words
+            n = np.bincount(spoken[codes[at]], minlength=len(langs))
+            none = np.zeros(len(langs), np.int64)
+            yield pa.record_batch([langs, pa.array(none.astype(np.int32)), pa.array([""] * len(langs)), pa.array(none),
+                                   pa.array((none - 1).astype(np.int32)), pa.array(n.astype(np.int64))], schema=_COUNTS_ARROW)
 
 
 def _scan(packed, scan: int, shards: int, max_words: int):
