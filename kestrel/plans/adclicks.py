@@ -138,7 +138,7 @@ def key_skew(clicks: DataFrame, fraction: float = 0.01, share: float = 0.01, see
 
 def ordering_users(orders: DataFrame) -> DataFrame:
     """Distinct integer user ids of valid order records."""
-    return (orders.where(F.col("user_id").rlike(r"^[0-9]+$"))
+    return (orders.where(F.col("user_id").rlike(r"^[0-9]+\z"))
             .select(F.col("user_id").try_cast("bigint").alias("user_id"))
             .where(F.col("user_id").isNotNull()).distinct())
 

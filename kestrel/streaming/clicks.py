@@ -10,8 +10,9 @@ from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, rows_where
 from kestrel.plans.adclicks import DEFAULT_THRESHOLD, daily_counts
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream
-from kestrel.streaming.common import OFFSETS_SCHEMA, drop_replays, end_offsets
+from kestrel.streaming.common import keep_totals
 from kestrel.streaming.ledger import BatchLedger
+from kestrel.streaming.offsets import committed_offsets, publish_unread
 from kestrel.streaming.runner import drain
 
 CLICK_SCHEMA = T.StructType([
@@ -45,20 +46,19 @@ def click_log_ingest(spark: SparkSession, folder: str, work: str | None = None,
     """Stream the click log into a day-partitioned click table and a quarantine.
 
     Each batch stages its valid clicks (partitioned by day), its rejected
-    records and its end offsets, then commits them together; a restart from the
+    records and the offsets read so far, then commits them together; a restart from the
     checkpoint neither loses nor repeats a record.
     """
     work = work or new_job_dir(spark, "click_ingest")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
-    stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
+    stream = read_stream(spark, folder, "click_log", files_per_batch)
 
     def stage_all(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_clicks(batch)
         ledger.stage("clicks", rows_where(parsed, CLICK_COLUMNS), batch_id, ["day"])
         ledger.stage("quarantine", rows_where(parsed, QUARANTINE_SCHEMA.fieldNames(), keep=False), batch_id)
-        ledger.stage("offsets", end_offsets(batch), batch_id)
 
-    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    drain(stream, f"{work}/checkpoint", lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("clicks", CLICK_SCHEMA)
 
 
@@ -74,7 +74,7 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
     """
     work = work or new_job_dir(spark, "blacklist_stream")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
-    stream = drop_replays(read_stream(spark, folder, "click_log", files_per_batch))
+    stream = read_stream(spark, folder, "click_log", files_per_batch)
 
     def stage_all(batch: DataFrame, batch_id: int) -> None:
         clicks = rows_where(parse_clicks(batch), CLICK_COLUMNS)
@@ -95,11 +95,10 @@ def ad_click_blacklist_stream(spark: SparkSession, folder: str, threshold: int =
             # Partitioned by day, so the next batches re-read only the days they touch.
             ledger.stage("counts", delta, batch_id, ["day"])
             ledger.stage("blacklist", new_users, batch_id)
-            ledger.stage("offsets", end_offsets(batch), batch_id)
         finally:
             delta.unpersist()
 
-    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    drain(stream, f"{work}/checkpoint", lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("blacklist", BLACKLIST_SCHEMA).select("user_id").distinct()
 
 
@@ -117,28 +116,24 @@ def compact_daily_counts(spark: SparkSession, work: str) -> None:
 
 
 def stored_offsets(spark: SparkSession, work: str) -> DataFrame:
-    return BatchLedger(spark, f"{work}/tables").read("offsets", OFFSETS_SCHEMA).groupBy(
-        "topic", "kafka_partition").agg(F.max("until_offset").alias("until_offset"))
+    return committed_offsets(BatchLedger(spark, f"{work}/tables"))
 
 
 def ad_running_click_totals(spark: SparkSession, folder: str, work: str | None = None,
                             files_per_batch: int | None = None, output_mode: str = "complete") -> DataFrame:
     """Running clicks per ad; after every batch all known ads are published.
 
-    The per-ad count lives in Spark's state store.  In complete mode each
-    batch's full table is committed as a snapshot and the newest snapshot is
-    the answer; in update mode a batch carries only the ads it changed, and
-    the answer is each ad's row from its latest batch.
+    In complete mode the newest table of all ads is the answer; in update mode
+    each ad's row from the last batch that changed it.
     """
     work = work or new_job_dir(spark, "ad_totals")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
-    clicks = rows_where(parse_clicks(drop_replays(read_stream(spark, folder, "click_log", files_per_batch))),
-                        ["ad_id"])
-    totals = clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
 
-    drain(totals, f"{work}/checkpoint",
-          lambda b, i: ledger.publish(b, i, lambda rows: ledger.stage("totals", rows, i)), output_mode=output_mode)
+    def clicks_per_ad(records: DataFrame) -> DataFrame:
+        return rows_where(parse_clicks(records), ["ad_id"]).groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+    keep_totals(read_stream(spark, folder, "click_log", files_per_batch), ledger, f"{work}/checkpoint", clicks_per_ad, TOTALS_SCHEMA)
     if output_mode == "complete":
         return ledger.latest("totals", TOTALS_SCHEMA)
-    changes = ledger.read("totals", TOTALS_SCHEMA, with_batch=True)
+    changes = ledger.read("changes", TOTALS_SCHEMA, with_batch=True)
     return changes.groupBy("ad_id").agg(F.max_by("clicks", "batch_id").alias("clicks"))

@@ -1,31 +1,34 @@
-"""Pieces shared by the streaming jobs."""
+"""Running totals, kept in the published tables of a streaming job."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("until_offset", T.LongType()),
-])
-
-
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
+from kestrel.streaming.ledger import BatchLedger
+from kestrel.streaming.offsets import publish_unread
+from kestrel.streaming.runner import drain
 
 
-def drop_replays(stream: DataFrame) -> DataFrame:
-    """Drop replayed copies of a record from a message-log stream, however late they come.
+def keep_totals(stream: DataFrame, ledger: BatchLedger, checkpoint: str, count: Callable[[DataFrame], DataFrame], schema: T.StructType) -> None:
+    """Add ``count(new records)`` of every batch to the totals so far.
 
-    There is no watermark: files may arrive in any order, and a record behind
-    the newest one must still count.  The price is state that keeps one small
-    key per record; the state store holds it on disk, spread by the key.
+    ``schema`` names the key and then the sum.  Each batch publishes all totals as
+    ``totals`` and those that it changed as ``changes``.
     """
-    return stream.dropDuplicates(RECORD_KEY)
-
-
-def end_offsets(batch: DataFrame) -> DataFrame:
-    """Next offset to read per (topic, partition) after this batch."""
-    return batch.groupBy("topic", "kafka_partition").agg((F.max("kafka_offset") + 1).alias("until_offset"))
+    key, total = schema.fieldNames()
+
+    def stage_all(rows: DataFrame, batch_id: int) -> None:
+        new = count(rows).persist()
+        try:
+            both = ledger.latest("totals", schema, upto=batch_id).unionByName(new)
+            ledger.stage("totals", both.groupBy(key).agg(F.sum(total).alias(total)), batch_id)
+            old = ledger.latest("totals", schema, upto=batch_id).join(new, key, "left_semi")
+            ledger.stage("changes", old.unionByName(new).groupBy(key).agg(F.sum(total).alias(total)), batch_id)
+        finally:
+            new.unpersist()
+
+    drain(stream, checkpoint, lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))

@@ -186,9 +186,9 @@ class BatchLedger:
         self._fs.mkdirs(self._Path(folder))
         self._fs.create(self._Path(f"{folder}/{covered}"), True).close()
 
-    def latest(self, table: str, schema: T.StructType) -> DataFrame:
-        """Rows of the newest published batch that staged ``table`` (for full snapshots)."""
-        visible = self._visible(table, None)
+    def latest(self, table: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
+        """Rows of the newest published batch that staged ``table`` (for full snapshots); ``upto`` as in :meth:`read`."""
+        visible = self._visible(table, upto)
         if not visible:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/commit={visible[-1][1]}")

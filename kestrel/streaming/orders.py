@@ -11,8 +11,9 @@ from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, parse_details
 from kestrel.plans.orders import DEFAULT_AS_OF, enrich_sales
 from kestrel.session import new_job_dir
 from kestrel.sources.tables import read_stream, read_table
-from kestrel.streaming.common import RECORD_KEY, drop_replays, end_offsets
+from kestrel.streaming.interval_join import IntervalJoin, Side
 from kestrel.streaming.ledger import BatchLedger
+from kestrel.streaming.offsets import publish_unread
 from kestrel.streaming.runner import drain
 
 UPSERT_SCHEMA = T.StructType([
@@ -51,6 +52,34 @@ ATTRIBUTION_SCHEMA = T.StructType([
     T.StructField("click_ts", T.TimestampType()),
     T.StructField("create_ts", T.TimestampType()),
 ])
+ORDERS = Side("orders", T.StructType([
+    T.StructField("o_id", T.StringType()),
+    T.StructField("order_partition", T.IntegerType()),
+    T.StructField("order_offset", T.LongType()),
+    T.StructField("o_ts", T.TimestampType()),
+    T.StructField("order_status", T.StringType()),
+    T.StructField("create_time", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+]), "o_ts")
+DETAILS = Side("details", T.StructType([
+    T.StructField("order_detail_id", T.StringType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("sku_id", T.StringType()),
+    T.StructField("sku_name", T.StringType()),
+    T.StructField("order_price", T.StringType()),
+    T.StructField("d_ts", T.TimestampType()),
+]), "d_ts")
+CLICKS = Side("clicks", T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()),
+    T.StructField("click_ts", T.TimestampType()),
+]), "click_ts")
+CREATED = Side("created", T.StructType([
+    T.StructField("order_id", T.StringType()),
+    T.StructField("o_user", T.LongType()),
+    T.StructField("create_ts", T.TimestampType()),
+]), "create_ts")
 BATCH_JOIN_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
     T.StructField("order_status", T.StringType()),
@@ -70,8 +99,8 @@ def order_upsert_latest(spark: SparkSession, folder: str, work: str | None = Non
                         files_per_batch: int | None = None) -> DataFrame:
     """Keep each order id's last-arrived record, committed exactly once with the read offsets.
 
-    Each batch stages the latest record per id it saw, its quarantine and its
-    end offsets under one marker.  The table is the newest staged record per
+    Each batch stages the latest record per id it saw, its quarantine and the
+    offsets read so far under one marker.  The table is the newest staged record per
     id; taking the maximum is indifferent to replays and batch splits.
     """
     work = work or new_job_dir(spark, "order_upsert")
@@ -83,9 +112,8 @@ def order_upsert_latest(spark: SparkSession, folder: str, work: str | None = Non
         ledger.stage("orders", _latest_by_arrival(rows_where(parsed, UPSERT_SCHEMA.fieldNames())), batch_id)
         bad = rows_where(parsed, ["topic", "kafka_partition", "kafka_offset", "value"], keep=False)
         ledger.stage("quarantine", bad.distinct(), batch_id)
-        ledger.stage("offsets", end_offsets(batch), batch_id)
 
-    drain(stream, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    drain(stream, f"{work}/checkpoint", lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     latest = _latest_by_arrival(ledger.read("orders", UPSERT_SCHEMA))
     return latest.select("id", "user_id", "province_id", "order_status", "operate_time", "tracking_no",
                          "total_amount", F.col("kafka_ts").alias("updated_at"))
@@ -96,48 +124,60 @@ def compact_latest_orders(spark: SparkSession, work: str) -> None:
     BatchLedger(spark, f"{work}/tables").compact("orders", UPSERT_SCHEMA, _latest_by_arrival)
 
 
+def _both_logs(spark: SparkSession, folder: str, names: tuple[str, str], files_per_batch: int | None) -> DataFrame:
+    """Two message logs as one stream, so that each batch commits both; ``log`` tells them apart."""
+    first, second = (read_stream(spark, folder, n, files_per_batch).withColumn("log", F.lit(n)) for n in names)
+    return first.unionByName(second)
+
+
+def match_details(orders: DataFrame, details: DataFrame, within: int) -> DataFrame:
+    """Pairs of an order record and a detail of that order at most ``within`` seconds apart.
+
+    Time is cut into slots, and an order looks into the two that it can reach, so
+    an order with very many records is spread over many keys.
+    """
+    reach = within * 1_000_000
+    slot = lambda at: F.floor(at / max(1, 2 * reach))
+    o_at, d_at = ORDERS.at(), DETAILS.at()
+    o = orders.withColumn("o_slot", F.explode(F.array_distinct(F.array(slot(o_at - reach), slot(o_at + reach)))))
+    near = (F.col("o_id") == F.col("order_id")) & (F.col("o_slot") == slot(d_at)) & (F.abs(o_at - d_at) <= reach)
+    return o.join(details, near).drop("o_id", "o_slot", "o_ts", "d_ts")
+
+
 def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None = None,
                              files_per_batch: int | None = None, within: int = 300,
                              as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Join order and detail streams arriving in either order within ``within`` seconds.
 
-    Neither side has a watermark: files may come in any order, and both sides
-    stay in the join's state so that no pair is lost.  Users are a static table
-    joined to the matched pairs.  Only matches are emitted, each pair once.
+    Records leave the join's state when the watermark has passed them by
+    ``within`` seconds (see :mod:`kestrel.streaming.interval_join`).  Users are a
+    static table joined to the matched pairs.  Only matches are emitted, each once.
     """
     work = work or new_job_dir(spark, "order_detail_join")
-    key = [*RECORD_KEY, "kafka_ts"]
-    orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
-                        key + ["id", "order_status", "create_time", "user_id"])
-    orders = drop_replays(orders).select(
-        F.col("id").alias("o_id"), F.col("kafka_partition").alias("order_partition"),
-        F.col("kafka_offset").alias("order_offset"), F.col("kafka_ts").alias("o_ts"),
-        "order_status", "create_time", "user_id")
-    details = rows_where(parse_details(read_stream(spark, folder, "order_detail_log", files_per_batch)),
-                         key + ["detail_id", "order_id", "sku_id", "sku_name", "order_price"])
-    details = drop_replays(details).select(
-        "detail_id", "order_id", "sku_id", "sku_name", "order_price", F.col("kafka_ts").alias("d_ts"))
-    cond = ((F.col("o_id") == F.col("order_id"))
-            & (F.col("d_ts") >= F.col("o_ts") - F.expr(f"INTERVAL {within} SECONDS"))
-            & (F.col("d_ts") <= F.col("o_ts") + F.expr(f"INTERVAL {within} SECONDS")))
-    pairs = orders.join(details, cond)
     users = read_table(spark, folder, "user_info")
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
 
-    def stage_all(batch: DataFrame, batch_id: int) -> None:
-        matched = batch.select(F.col("detail_id").alias("order_detail_id"), "order_partition", "order_offset",
-                               "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name",
-                               "order_price")
-        rows = enrich_sales(matched, users, as_of, extra=["order_partition", "order_offset"])
-        ledger.stage("sale_detail", rows.select(*SALE_STREAM_SCHEMA.fieldNames()), batch_id)
+    def sales(orders: DataFrame, details: DataFrame) -> DataFrame:
+        rows = enrich_sales(match_details(orders, details, within), users, as_of, extra=["order_partition", "order_offset"])
+        return rows.select(*SALE_STREAM_SCHEMA.fieldNames())
+
+    join = IntervalJoin(ledger, ORDERS, DETAILS, within, sales)
 
-    drain(pairs, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        orders = rows_where(parse_orders(batch.where("log = 'order_log'")),
+                            ["id", "kafka_partition", "kafka_offset", "kafka_ts", "order_status", "create_time", "user_id"])
+        details = rows_where(parse_details(batch.where("log = 'order_detail_log'")),
+                             ["detail_id", "order_id", "sku_id", "sku_name", "order_price", "kafka_ts"])
+        join.stage("sale_detail", orders.toDF(*ORDERS.schema.fieldNames()), details.toDF(*DETAILS.schema.fieldNames()), batch_id)
+
+    drain(_both_logs(spark, folder, ("order_log", "order_detail_log"), files_per_batch), f"{work}/checkpoint",
+          lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("sale_detail", SALE_STREAM_SCHEMA)
 
 
 def creation_records(orders: DataFrame) -> DataFrame:
     """Order creations (status 1001) with a parsed time and an integer user id."""
-    created = orders.where((F.col("order_status") == "1001") & F.col("user_id").rlike(r"^[0-9]+$"))
+    created = orders.where((F.col("order_status") == "1001") & F.col("user_id").rlike(r"^[0-9]+\z"))
     create_ts = F.col("create_ts") if "create_ts" in orders.columns else parse_utc(F.col("create_time"))
     created = created.select(F.col("id").alias("order_id"), F.col("user_id").try_cast("bigint").alias("o_user"),
                              create_ts.alias("create_ts"))
@@ -164,24 +204,72 @@ def click_order_attribution(spark: SparkSession, folder: str, work: str | None =
                             files_per_batch: int | None = None) -> DataFrame:
     """Stream-stream interval join of new orders with the user's clicks in the hour before.
 
-    Clicks may arrive days after their order, in files of any order, so both
-    sides stay in the join's state.
+    Both streams leave the join's state as the watermark passes; clicks that
+    arrive days after their order still find it.
     """
     work = work or new_job_dir(spark, "click_attribution")
-    clicks = rows_where(parse_clicks(read_stream(spark, folder, "click_log", files_per_batch)),
-                        ["topic", *CLICK_COLUMNS])
-    clicks = drop_replays(clicks).select(*CLICK_COLUMNS)
-    orders = rows_where(parse_orders(read_stream(spark, folder, "order_log", files_per_batch)),
-                        [*RECORD_KEY, "id", "order_status", "user_id", "create_time"])
-    orders = orders.withColumn("create_ts", parse_utc(F.col("create_time"))).where(F.col("create_ts").isNotNull())
-    created = creation_records(drop_replays(orders))
-    pairs = attribute_clicks(clicks, created)
     ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
+    join = IntervalJoin(ledger, CLICKS, CREATED, 3600, attribute_clicks)
 
-    drain(pairs, f"{work}/checkpoint", lambda b, i: ledger.publish(b, i, lambda rows: ledger.stage("pairs", rows, i)))
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        clicks, created = clicks_and_orders(batch)
+        join.stage("pairs", clicks.select(*CLICKS.schema.fieldNames()), created, batch_id)
+
+    drain(_both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
+          lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("pairs", ATTRIBUTION_SCHEMA)
 
 
+def clicks_and_orders(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid clicks and order creations of a batch that holds both logs."""
+    clicks = rows_where(parse_clicks(batch.where("log = 'click_log'")), CLICK_COLUMNS)
+    orders = rows_where(parse_orders(batch.where("log = 'order_log'")), ["id", "order_status", "user_id", "create_time"])
+    return clicks, creation_records(orders)
+
+
+CONVERSION_SCHEMAS = {
+    "clicked": T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("ad_id", T.LongType()),
+                             T.StructField("user_id", T.LongType())]),
+    "bought": T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("user_id", T.LongType())]),
+}
+
+
+def conversions(clicked: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per window and ad: distinct users who clicked, and those of them who bought in that window."""
+    buyers = bought.distinct().withColumn("buyer", F.lit(1))
+    joined = clicked.distinct().join(buyers, ["window_start", "user_id"], "left")
+    counts = joined.groupBy("window_start", "ad_id").agg(F.count(F.lit(1)).alias("users"), F.count("buyer").alias("buyers"))
+    return counts.withColumn("conversion", F.col("buyers") / F.col("users"))
+
+
+def ad_conversion_hourly(spark: SparkSession, folder: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """How many of the users who clicked an ad ordered something in the same hour, over the live logs.
+
+    A distinct count can't be added up over batches, so each batch publishes the
+    users themselves: one row per hour, ad and user that clicked, and one per
+    hour and user that ordered.  Such sets merge in any order and take repeated
+    records without harm; the two are joined per hour when the figures are read.
+    """
+    work = work or new_job_dir(spark, "ad_conversion")
+    ledger = BatchLedger(spark, f"{work}/tables", f"{work}/checkpoint")
+    hour = lambda ts: F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600).alias("window_start")
+
+    def stage_all(batch: DataFrame, batch_id: int) -> None:
+        clicks, created = clicks_and_orders(batch)
+        ledger.stage("clicked", clicks.select(hour("click_ts"), "ad_id", "user_id").distinct(), batch_id)
+        ledger.stage("bought", created.select(hour("create_ts"), F.col("o_user").alias("user_id")).distinct(), batch_id)
+
+    drain(_both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
+          lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
+    return conversions(*(ledger.read(name, schema) for name, schema in CONVERSION_SCHEMAS.items()))
+
+
+def compact_conversions(spark: SparkSession, work: str) -> None:
+    """Fold the published user sets of a conversion run into one base each."""
+    for name, schema in CONVERSION_SCHEMAS.items():
+        BatchLedger(spark, f"{work}/tables").compact(name, schema, DataFrame.distinct)
+
+
 def stream_batch_join(spark: SparkSession, folder: str, work: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
     """Join orders and details that arrive in the same micro-batch only.
