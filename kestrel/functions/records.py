@@ -49,11 +49,23 @@ _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "
 def _whole_json_object(value: Column, corrupt: Column) -> Column:
     # A field of the wrong type leaves a partial record and the corrupt text;
     # only a payload that still parses as an object is a complete record.
-    # The parser stops at the object's end: as an array's only element, text behind it shows.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1, F.lit(False))
+    # The parser stops at the object's end: as the first of two elements, text behind it shows.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2, F.lit(False))
     return alone & F.when(corrupt.isNull(), F.lit(True)).otherwise(F.json_object_keys(value).isNotNull())
 
 
+def _numbers_as_text(value: Column, fields: list[str]) -> Column:
+    """Quote bare numbers in text fields, since the parser would write them anew (12.50 as 12.5)."""
+    bare = rf'"({"|".join(fields)})"\s*:\s*(-?[0-9][-+.0-9eE]*)'
+    return F.when(value.rlike(bare), F.regexp_replace(value, bare, '"$1":"$2"')).otherwise(value)
+
+
+def _text_id(value: Column) -> Column:
+    """Whether the object's own ``id`` is a string; the type is looked up only where some ``id`` isn't one."""
+    found = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.id", "variant"))
+    return F.when(value.rlike(r'"id"\s*:\s*[^"\s]'), found == "STRING").otherwise(F.lit(True))
+
+
 def parse_clicks(log: DataFrame) -> DataFrame:
     """Parse ``ms area city user_id ad_id`` click payloads.
 
@@ -108,12 +120,12 @@ def parse_orders(log: DataFrame) -> DataFrame:
 
     Valid when the payload is one complete JSON object whose ``id`` is a
     string of decimal digits.  ``total_amount`` is null unless it is a JSON
-    number.
+    number; other fields keep their text, numbers included.
     """
-    rec = F.from_json("value", ORDER_JSON_SCHEMA, _JSON_OPTIONS)
+    rec = F.from_json(_numbers_as_text(F.col("value"), ORDER_TEXT_FIELDS[1:]), ORDER_JSON_SCHEMA, _JSON_OPTIONS)
     parsed = log.withColumn("_rec", rec)
     valid = F.coalesce(
-        F.col("_rec.id").rlike(r"^[0-9]+\z") & F.col("value").rlike(r'"id"\s*:\s*"') & _whole_json_object(F.col("value"), F.col("_rec._corrupt")),
+        F.col("_rec.id").rlike(r"^[0-9]+\z") & _text_id(F.col("value")) & _whole_json_object(F.col("value"), F.col("_rec._corrupt")),
         F.lit(False),
     )
     return parsed.select(
@@ -126,7 +138,7 @@ def parse_orders(log: DataFrame) -> DataFrame:
 
 def parse_details(log: DataFrame) -> DataFrame:
     """Parse JSON order-detail payloads; valid with non-null ``id`` and ``order_id``."""
-    rec = F.from_json("value", DETAIL_JSON_SCHEMA, _JSON_OPTIONS)
+    rec = F.from_json(_numbers_as_text(F.col("value"), DETAIL_FIELDS), DETAIL_JSON_SCHEMA, _JSON_OPTIONS)
     parsed = log.withColumn("_rec", rec)
     valid = F.coalesce(
         F.col("_rec.id").isNotNull()

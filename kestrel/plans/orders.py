@@ -6,12 +6,13 @@ details on ``order_detail_log``.  Text fields are kept exactly as sent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.dates import age_in_years, parse_utc, utc_date_text, utc_hour_text
 from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_details, parse_orders, rows_where
 from kestrel.functions.text import decimal_value, mask_phone
+from kestrel.operators.nearest import nearest_gap
 from kestrel.operators.ordering import number_rows
 from kestrel.session import new_job_dir
 from kestrel.sources.sinks import write_parquet
@@ -22,9 +23,12 @@ LATEST_COLUMNS = ["id", "user_id", "province_id", "order_status", "operate_time"
                   "total_amount", "updated_at"]
 
 
-def valid_orders(order_log: DataFrame) -> DataFrame:
-    """One row per valid order record (replays collapsed after parsing, see ``valid_clicks``)."""
-    parsed = rows_where(parse_orders(order_log), ["topic", *ORDER_COLUMNS])
+def valid_orders(order_log: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
+    """One row per valid order record (replays collapsed after parsing, see ``valid_clicks``).
+
+    ``columns`` are those to carry on besides the record's partition and offset.
+    """
+    parsed = rows_where(parse_orders(order_log), ["topic", *dict.fromkeys(["kafka_partition", "kafka_offset", *columns])])
     return parsed.distinct().drop("topic")
 
 
@@ -213,3 +217,95 @@ def order_detail_full_join(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_orders(spark, folder).select(F.col("id").alias("order_id"), "order_status")
     details = load_details(spark, folder).select("order_id", "detail_id", "sku_id")
     return latest.join(details, "order_id", "full").select("order_id", "order_status", "detail_id", "sku_id")
+
+
+def _number_runs(rows: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
+    """Number the stretches of equal ``value`` (null equals null) within ``keys``, from 1."""
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    same = F.lag(value).over(ordered).eqNullSafe(F.col(value)) & (F.row_number().over(ordered) > 1)
+    marked = rows.withColumn("_opens", F.when(same, 0).otherwise(1))
+    return marked.withColumn("run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")
+
+
+def status_periods(orders: DataFrame) -> DataFrame:
+    """Periods of equal status per order, from its records in the order of arrival.
+
+    Records are first folded into periods within each day, which spreads an order
+    with very many records; periods that go on over midnight are then joined.
+    """
+    place = ["kafka_ts", "kafka_partition", "kafka_offset"]
+    dated = orders.select("id", "order_status", *place, F.floor(F.unix_seconds("kafka_ts") / 86400).alias("day"))
+    daily = _number_runs(dated, ["id", "day"], place, "order_status").groupBy("id", "day", "run", "order_status").agg(
+        F.min(F.struct(*place)).alias("start"), F.count(F.lit(1)).alias("records"))
+    periods = _number_runs(daily.drop("run"), ["id"], ["start"], "order_status").groupBy("id", "run", "order_status").agg(
+        F.min("start.kafka_ts").alias("valid_from"), F.sum("records").alias("records"))
+    until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("run"))
+    return periods.select("id", F.col("run").cast("int").alias("period_no"), "order_status", "valid_from", until.alias("valid_to"), "records")
+
+
+def order_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which status each order had, from when to when; the last period of an order is open."""
+    return status_periods(valid_orders(read_table(spark, folder, "order_log"), ["id", "order_status", "kafka_ts"]))
+
+
+def unmatched_order_details(spark: SparkSession, folder: str, within: int = 300) -> DataFrame:
+    """Order details that the live join leaves out, since no record of their order arrived within ``within`` seconds.
+
+    ``gap_us`` is the distance to the nearest record of the order; ``reason`` tells
+    orders that never arrived from those that came too early or too late.
+    """
+    at = F.unix_micros("kafka_ts").alias("at")
+    orders = valid_orders(read_table(spark, folder, "order_log"), ["id", "kafka_ts"]).select(F.col("id").alias("order_id"), at)
+    parsed = rows_where(parse_details(read_table(spark, folder, "order_detail_log")),
+                        ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "detail_id", "order_id"]).distinct()
+    details = parsed.select(F.col("kafka_partition").alias("detail_partition"), F.col("kafka_offset").alias("detail_offset"),
+                            F.col("detail_id").alias("order_detail_id"), "order_id", at)
+    found = nearest_gap(details, orders, "order_id", "at").where(F.coalesce(F.col("gap") > within * 1_000_000, F.lit(True)))
+    reason = F.when(F.col("gap").isNull(), "no_order").otherwise("out_of_time")
+    return found.select("detail_partition", "detail_offset", "order_detail_id", "order_id", reason.alias("reason"), F.col("gap").alias("gap_us"))
+
+
+DOCUMENT_SCHEMA = ("id string, user_id string, order_status string, total_amount double, "
+                   "details array<struct<id: string, sku_id: string, sku_name: string, order_price: string, sku_num: string>>")
+
+
+def order_documents(latest: DataFrame, details: DataFrame) -> DataFrame:
+    """One nested document per order with all its details, sorted by detail id and arrival; none gives an empty list."""
+    fields = [F.col("detail_id").alias("id"), "sku_id", "sku_name", "order_price", "sku_num"]
+    lists = details.groupBy(F.col("order_id").alias("_order")).agg(F.sort_array(F.collect_list(
+        F.struct("detail_id", "kafka_partition", "kafka_offset", F.struct(*fields).alias("detail")))).alias("_details"))
+    joined = latest.join(lists, F.col("id") == F.col("_order"), "left")
+    return joined.select("id", "user_id", "order_status", "total_amount",
+                         F.coalesce(F.transform("_details", lambda d: d["detail"]), F.array()).alias("details"))
+
+
+def encode_documents(documents: DataFrame, topic: str) -> DataFrame:
+    """Documents as outbound messages: the id as key and the JSON text as value, both in UTF-8."""
+    text = F.to_json(F.struct(*documents.columns), {"ignoreNullFields": "false"})
+    return documents.select(F.lit(topic).alias("topic"), F.encode("id", "UTF-8").alias("key"), F.encode(text, "UTF-8").alias("value"))
+
+
+def decode_documents(messages: DataFrame, schema: str = DOCUMENT_SCHEMA) -> DataFrame:
+    """The documents in the values of such messages."""
+    return messages.select(F.from_json(F.decode("value", "UTF-8"), schema).alias("document")).select("document.*")
+
+
+def order_documents_publish(spark: SparkSession, folder: str, topic: str = "order_documents") -> DataFrame:
+    """Publish each order with its details as one JSON message, and read the messages back."""
+    orders = valid_orders(read_table(spark, folder, "order_log"), ["id", "user_id", "order_status", "total_amount", "kafka_ts"])
+    messages = encode_documents(order_documents(latest_per_order(orders), load_details(spark, folder)), topic)
+    return decode_documents(write_parquet(messages, f"{new_job_dir(spark, 'order_documents')}/{topic}"))
+
+
+def daily_sales_by_buyer_group(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Details, buyers, units and turnover per day of the order and the buyer's gender and level."""
+    orders = latest_per_order(valid_orders(read_table(spark, folder, "order_log"), ["id", "order_status", "create_time", "user_id", "kafka_ts"]))
+    pairs = load_details(spark, folder).withColumnRenamed("detail_id", "order_detail_id").join(
+        orders.select(F.col("id").alias("order_id"), "order_status", "create_time", "user_id"), "order_id")
+    sales = enrich_sales(pairs, read_table(spark, folder, "user_info"), as_of, extra=["sku_num"])
+    units = F.coalesce(F.when(F.col("sku_num").rlike(r"^-?[0-9]+\z"), F.col("sku_num").try_cast("bigint")), F.lit(0))
+    group = ["dt", "user_gender", "user_level"]
+    per_user = sales.withColumn("units", units).groupBy(*group, "user_id").agg(
+        F.count(F.lit(1)).alias("details"), F.sum("units").alias("units"), F.sum(F.col("sku_price") * F.col("units")).alias("amount"))
+    return per_user.groupBy(*group).agg(F.sum("details").alias("details"), F.count("user_id").alias("buyers"),
+                                        F.sum("units").alias("units"), F.sum("amount").alias("amount"))

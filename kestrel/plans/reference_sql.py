@@ -548,3 +548,57 @@ SELECT DISTINCT * FROM click_log
 AD_CLICKS_BY_AREA_SQL = "WITH " + VALID_CLICKS_CTE + """
 SELECT day, area, city, ad_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY ALL
 """
+
+AD_CONVERSION_HOURLY_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + "," + CREATIONS_CTE + """,
+clicked AS (SELECT DISTINCT make_timestamp((ms - ((ms % 3600000) + 3600000) % 3600000) * 1000) AS window_start, ad_id, user_id FROM clicks),
+bought AS (SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, create_ts) AS window_start, o_user AS user_id, 1 AS buyer FROM created)
+SELECT window_start, ad_id, count(*) AS users, count(buyer) AS buyers, count(buyer) / count(*) AS conversion
+FROM clicked LEFT JOIN bought USING (window_start, user_id) GROUP BY window_start, ad_id
+"""
+
+UNMATCHED_ORDER_DETAILS_SQL = "WITH " + VALID_ORDERS_CTE + "," + VALID_DETAILS_CTE + """,
+gaps AS (SELECT d.kafka_partition AS detail_partition, d.kafka_offset AS detail_offset, d.detail_id AS order_detail_id, d.order_id,
+                min(abs(epoch_us(d.kafka_ts) - epoch_us(o.kafka_ts))) AS gap_us
+         FROM details d LEFT JOIN orders o ON o.id = d.order_id GROUP BY ALL)
+SELECT detail_partition, detail_offset, order_detail_id, order_id,
+       CASE WHEN gap_us IS NULL THEN 'no_order' ELSE 'out_of_time' END AS reason, gap_us
+FROM gaps WHERE gap_us IS NULL OR gap_us > 300000000
+"""
+
+ORDER_STATUS_HISTORY_SQL = "WITH " + VALID_ORDERS_CTE + """,
+marked AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND order_status IS NOT DISTINCT FROM lag(order_status) OVER w THEN 0 ELSE 1 END AS opens
+           FROM orders WINDOW w AS (PARTITION BY id ORDER BY kafka_ts, kafka_partition, kafka_offset)),
+runs AS (SELECT *, sum(opens) OVER (PARTITION BY id ORDER BY kafka_ts, kafka_partition, kafka_offset ROWS UNBOUNDED PRECEDING) AS run FROM marked),
+periods AS (SELECT id, run, order_status, min(kafka_ts) AS valid_from, count(*) AS records FROM runs GROUP BY ALL)
+SELECT id, CAST(run AS INTEGER) AS period_no, order_status, valid_from,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY run) AS valid_to, records FROM periods
+"""
+
+ORDER_DOCUMENTS_PUBLISH_SQL = "WITH " + VALID_ORDERS_CTE + "," + LATEST_ORDERS_CTE + "," + VALID_DETAILS_CTE + """,
+lists AS (SELECT order_id, list({'id': detail_id, 'sku_id': sku_id, 'sku_name': sku_name, 'order_price': order_price, 'sku_num': sku_num}
+                                ORDER BY detail_id, kafka_partition, kafka_offset) AS details FROM details GROUP BY order_id)
+SELECT l.id, l.user_id, l.order_status, l.total_amount, coalesce(x.details, []) AS details
+FROM latest l LEFT JOIN lists x ON x.order_id = l.id
+"""
+
+DAILY_SALES_BY_BUYER_GROUP_SQL = f"""WITH sales AS ({SALE_DETAIL_SQL.replace("d.sku_name,", "d.sku_name, d.sku_num,")}),
+counted AS (SELECT *, coalesce(CASE WHEN regexp_full_match(sku_num, '-?[0-9]+') THEN TRY_CAST(sku_num AS BIGINT) END, 0) AS n FROM sales)
+SELECT dt, user_gender, user_level, count(*) AS details, count(DISTINCT user_id) AS buyers,
+       CAST(sum(n) AS BIGINT) AS units, sum(sku_price * n) AS amount
+FROM counted GROUP BY dt, user_gender, user_level
+"""
+
+CONSUMER_BACKLOG_SQL = """
+WITH records AS (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM (
+       SELECT topic, kafka_partition, kafka_offset FROM click_log UNION ALL SELECT topic, kafka_partition, kafka_offset FROM order_log
+       UNION ALL SELECT topic, kafka_partition, kafka_offset FROM order_detail_log UNION ALL SELECT topic, kafka_partition, kafka_offset FROM word_log)),
+ends AS (SELECT topic, kafka_partition, min(kafka_offset) AS first, max(kafka_offset) + 1 AS end_offset FROM records GROUP BY ALL),
+stored AS (SELECT app_id, group_id, topic, kafka_partition, max(until_offset) AS start_offset FROM offset_store GROUP BY ALL),
+places AS (SELECT app_id, group_id, topic, kafka_partition FROM stored
+           UNION SELECT app_id, group_id, topic, kafka_partition FROM (SELECT DISTINCT app_id, group_id, topic FROM stored) JOIN ends USING (topic)),
+starts AS (SELECT p.*, coalesce(s.start_offset, e.first) AS start_offset, e.end_offset
+           FROM places p LEFT JOIN stored s USING (app_id, group_id, topic, kafka_partition) LEFT JOIN ends e USING (topic, kafka_partition))
+SELECT s.*, (SELECT count(*) FROM records r WHERE r.topic = s.topic AND r.kafka_partition = s.kafka_partition
+             AND r.kafka_offset >= s.start_offset) AS pending
+FROM starts s
+"""

@@ -8,8 +8,6 @@ live topic as it does on a landed log.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,17 @@ def _as_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def starting_offsets(resume: DataFrame, topic: str) -> str:
-    """``startingOffsets`` JSON from resume points (one small row per partition of one topic)."""
-    rows = resume.where(F.col("topic") == topic).select("kafka_partition", "start_offset").collect()
-    return json.dumps({topic: {str(r["kafka_partition"]): int(r["start_offset"]) for r in rows}})
+def starting_offsets(positions: DataFrame) -> DataFrame:
+    """(app_id, group_id, topic, starting_offsets): every consumer's positions as the reader's ``startingOffsets`` JSON.
+
+    ``positions`` has one row per consumer and partition of its topic.  The
+    reader wants all partitions named; a null ``start_offset`` becomes -2, the
+    earliest record.
+    """
+    entry = F.struct(F.col("kafka_partition"), F.coalesce("start_offset", F.lit(-2)).cast("bigint").alias("offset"))
+    per_consumer = positions.groupBy("app_id", "group_id", "topic").agg(F.sort_array(F.collect_list(entry)).alias("at"))
+    offsets = F.map_from_entries(F.transform("at", lambda e: F.struct(e["kafka_partition"].cast("string"), e["offset"])))
+    return per_consumer.select("app_id", "group_id", "topic", F.to_json(F.create_map("topic", offsets)).alias("starting_offsets"))
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str],

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -17,6 +18,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

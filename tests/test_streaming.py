@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kestrel.operators.offset_ranges import RANGES_SCHEMA
 from kestrel.plans import adclicks, devices, orders, words
 from kestrel.sources.messages import distinct_records
 from kestrel.sources.tables import read_table
@@ -282,6 +283,7 @@ def test_window_streams_equal_batch_windows(spark, sf, folder):
     (slogs.stream_word_count, ["word_log"]),
     (sorders.order_detail_stream_join, ["order_log", "order_detail_log", "user_info"]),
     (sorders.click_order_attribution, ["click_log", "order_log"]),
+    (sorders.ad_conversion_hourly, ["click_log", "order_log"]),
 ])
 def test_files_in_any_order_lose_nothing(spark, sf, job, tables):
     """One file per log partition, so each batch reaches back to the first record; the table is a folder of parts."""
@@ -294,3 +296,50 @@ def test_files_in_any_order_lose_nothing(spark, sf, job, tables):
         split_table(sf, name, parts, 3, order_col="kafka_partition")
     whole = spark_rows(job(spark, sf, work=fresh()))
     assert whole and spark_rows(job(spark, folder, work=fresh(), files_per_batch=1)) == whole
+
+
+def test_word_counts_restart_with_the_newest_file_first(spark, sf, folder):
+    os.symlink(os.path.join(sf, "offset_store.parquet"), os.path.join(folder, "offset_store.parquet"))
+    split_table(sf, "word_log", folder, 4)
+    for i in range(4):  # the newest offsets come first
+        os.utime(os.path.join(folder, f"word_log-{i:03d}.parquet"), (1_000_000 - i, 1_000_000 - i))
+    clean = spark_rows(slogs.exactly_once_word_counts(spark, sf, work=fresh()))
+    work = fresh()
+    with pytest.raises(Exception):
+        slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1, fail_batch=1)
+    assert spark_rows(slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1)) == clean
+    moved = slogs.exactly_once_word_counts(spark, folder, work=work, files_per_batch=1, checkpoint=os.path.join(fresh(), "ck"))
+    assert spark_rows(moved) == clean
+    ranges = BatchLedger(spark, os.path.join(work, "tables")).latest("ranges", RANGES_SCHEMA)
+    assert ranges.count() < read_table(spark, sf, "word_log").count() / 10
+
+
+def test_join_state_follows_the_watermark(spark, sf, folder):
+    os.symlink(os.path.join(sf, "user_info.parquet"), os.path.join(folder, "user_info.parquet"))
+    for name in ["order_log", "order_detail_log"]:
+        split_table(sf, name, folder, 4)
+    work = fresh()
+    got = sorders.order_detail_stream_join(spark, folder, work=work, files_per_batch=2)
+    assert spark_rows(got) == spark_rows(sorders.order_detail_stream_join(spark, sf, work=fresh()))
+    ledger = BatchLedger(spark, os.path.join(work, "tables"))
+    ends = [read_table(spark, sf, n).agg(F.max("kafka_ts")).first()[0] for n in ["order_log", "order_detail_log"]]
+    kept = ledger.latest("orders_state", sorders.ORDERS.schema)
+    assert kept.where(F.col("o_ts") < F.lit(min(ends)) - F.expr("INTERVAL 300 SECONDS")).count() == 0
+    assert kept.count() < orders.valid_orders(read_table(spark, sf, "order_log")).count() / 10
+
+
+def test_conversions_survive_compaction(spark, sf, folder):
+    for name in ["click_log", "order_log"]:
+        split_table(sf, name, folder, 2)
+    work = fresh()
+    before = spark_rows(sorders.ad_conversion_hourly(spark, folder, work=work, files_per_batch=1))
+    sorders.compact_conversions(spark, work)
+    assert spark_rows(sorders.ad_conversion_hourly(spark, folder, work=work, files_per_batch=1)) == before
+
+
+def test_same_batch_pairs(spark, sf):
+    """All files in one batch: every order record pairs with every detail of its order."""
+    got = sorders.stream_batch_join(spark, sf, work=fresh())
+    o = orders.valid_orders(read_table(spark, sf, "order_log")).select(F.col("id").alias("order_id"), "order_status")
+    d = orders.valid_details(read_table(spark, sf, "order_detail_log")).select("order_id", "detail_id", "sku_id")
+    assert spark_rows(got) == spark_rows(o.join(d, "order_id").select("order_id", "order_status", "detail_id", "sku_id"))
