@@ -11,6 +11,11 @@ def rows_per_partition(df: DataFrame) -> DataFrame:
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def rows_per_hash_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Row count of each of the ``n`` partitions that :func:`hash_partition` would fill, without moving a row."""
+    return df.groupBy(F.pmod(F.hash(*keys), F.lit(n)).alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def hash_partition(df: DataFrame, n: int, *keys: str) -> DataFrame:
     """Send equal keys to the same of ``n`` partitions (Spark's murmur3 hash)."""
     return df.repartition(n, *keys)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, rows_where
+from kestrel.operators.layout import rows_per_hash_partition
 from kestrel.plans.orders import valid_orders
 from kestrel.session import new_job_dir
 from kestrel.sources.messages import distinct_records
@@ -242,7 +243,9 @@ def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200,
     record key.  A bucket holding a hot user is thus written by many tasks in
     parallel, while ordinary buckets get one file each.
     """
-    clicks = load_clicks(spark, folder).select("kafka_partition", "kafka_offset", "user_id", "ad_id", "day")
+    out = new_job_dir(spark, "clicks_by_user")
+    # Stored once, since the log would be parsed again for each of the steps below.
+    clicks = write_parquet(load_clicks(spark, folder).select("kafka_partition", "kafka_offset", "user_id", "ad_id", "day"), f"{out}/clicks")
     bucketed = clicks.withColumn("_bucket", F.pmod(F.hash("user_id"), F.lit(n)))
     layout = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows")).withColumn(
         "_writers", F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file))).cast("int"))
@@ -253,7 +256,6 @@ def clicks_colocated_by_user(spark: SparkSession, folder: str, n: int = 200,
     placed = bucketed.join(F.broadcast(layout.select("_bucket", "_first", "_writers")), "_bucket")
     writer = F.col("_first") + F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.col("_writers")).cast("int")
     spread = placed.repartitionById(int(tasks), writer).select(*clicks.columns)
-    out = new_job_dir(spark, "clicks_by_user")
     name = f"clicks_by_user_{out.rsplit('/', 1)[-1]}"
     (spread.write.mode("overwrite").bucketBy(n, "user_id").sortBy("user_id")
      .option("path", f"{out}/table").saveAsTable(name))
@@ -292,9 +294,7 @@ def click_partition_profile(spark: SparkSession, folder: str, n: int = 200) -> D
     A layout check before co-locating clicks by user: a partition far above
     the mean shows the users that a plain hash layout cannot spread.
     """
-    from kestrel.operators.layout import hash_partition, rows_per_partition
-
-    return rows_per_partition(hash_partition(load_clicks(spark, folder, ["user_id"]), n, "user_id"))
+    return rows_per_hash_partition(load_clicks(spark, folder, ["user_id"]), n, "user_id")
 
 
 def regional_counts(clicks: DataFrame) -> DataFrame:

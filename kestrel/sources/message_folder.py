@@ -3,14 +3,16 @@
 The external system is a folder laid out like a broker's log:
 ``<root>/kafka_partition=<p>/*.parquet``, each file sorted by offset.  The
 reader's offsets are the next offset to read per partition, so a restarted
-query resumes exactly where its checkpoint says.  Planning reads only Parquet
-footers (the offset statistics of each file); the rows are read by the tasks,
+query resumes exactly where its checkpoint says.  Planning reads the offset
+statistics in the footer of each new file, once; the rows are read by the tasks,
 each task taking one bounded slice of one partition's offsets.
+
+The folder may be a path or the address of any store that Arrow reads, such as
+``hdfs://``, ``s3://`` or ``gs://``; every worker opens it by itself.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 
 from pyspark import cloudpickle
@@ -32,48 +34,53 @@ class OffsetSlice(InputPartition):
         self.partition, self.start, self.end = partition, start, end
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _open(root: str):
+    """The file system that holds ``root``, and the path there."""
+    from pyarrow import fs
+
+    if root.startswith("file:/") and not root.startswith("file://"):  # as Hadoop writes local addresses
+        root = root[len("file:"):]
+    return fs.FileSystem.from_uri(root) if "://" in root else (fs.LocalFileSystem(), root)
 
 
 def _partition_files(root: str) -> dict[int, list[str]]:
+    from pyarrow import fs
+
+    store, path = _open(root)
     out: dict[int, list[str]] = {}
-    for entry in sorted(os.listdir(root)):
-        if entry.startswith("kafka_partition="):
-            p = int(entry.split("=", 1)[1])
-            d = os.path.join(root, entry)
-            out[p] = [os.path.join(d, f) for f in sorted(os.listdir(d)) if f.endswith(".parquet")]
+    for info in store.get_file_info(fs.FileSelector(path, recursive=True)):
+        folder = info.path.rsplit("/", 2)[-2]
+        if info.type == fs.FileType.File and info.base_name.endswith(".parquet") and folder.startswith("kafka_partition="):
+            out.setdefault(int(folder.split("=", 1)[1]), []).append(info.path)
     return out
 
 
-def _max_offset(files: list[str]) -> int | None:
+def _end_offset(store, file: str) -> int:
+    """The largest offset in a file plus one, from its footer."""
     import pyarrow.parquet as pq
 
-    best = None
-    for f in files:
-        meta = pq.read_metadata(f)
-        col = meta.schema.names.index("kafka_offset")
-        for rg in range(meta.num_row_groups):
-            stats = meta.row_group(rg).column(col).statistics
-            if stats is not None and stats.has_min_max:
-                best = stats.max if best is None else max(best, stats.max)
-    return best
+    with store.open_input_file(file) as source:
+        meta = pq.read_metadata(source)
+    column = meta.schema.names.index("kafka_offset")
+    found = [meta.row_group(i).column(column).statistics for i in range(meta.num_row_groups)]
+    return max((s.max + 1 for s in found if s is not None and s.has_min_max), default=0)
 
 
 class MessageFolderStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]):
-        self.root = _local(options["path"])
+        self.root = options["path"]
+        self.ends: dict[str, int] = {}  # of the files seen so far
         self.slice_size = int(options.get("maxOffsetsPerSlice", "100000"))
 
     def initialOffset(self) -> dict:
         return {str(p): 0 for p in _partition_files(self.root)}
 
     def latestOffset(self) -> dict:
-        ends = {}
-        for p, files in _partition_files(self.root).items():
-            top = _max_offset(files)
-            ends[str(p)] = 0 if top is None else int(top) + 1
-        return ends
+        store, _ = _open(self.root)
+        files = _partition_files(self.root)
+        for file in (f for fs in files.values() for f in fs if f not in self.ends):
+            self.ends[file] = _end_offset(store, file)
+        return {str(p): max(self.ends[f] for f in fs) for p, fs in files.items()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         slices = []
@@ -91,12 +98,11 @@ class MessageFolderStreamReader(DataSourceStreamReader):
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        folder = os.path.join(self.root, f"kafka_partition={partition.partition}")
-        data = ds.dataset(folder, format="parquet")
+        store, path = _open(self.root)
+        data = ds.dataset(f"{path.rstrip('/')}/kafka_partition={partition.partition}", format="parquet", filesystem=store)
         flt = (ds.field("kafka_offset") >= partition.start) & (ds.field("kafka_offset") < partition.end)
-        table = data.to_table(filter=flt, columns=["topic", "kafka_offset", "kafka_ts", "key", "value"])
         ts_type = pa.timestamp("us", tz="UTC")
-        for batch in table.to_batches():
+        for batch in data.to_batches(filter=flt, columns=["topic", "kafka_offset", "kafka_ts", "key", "value"]):
             ts = batch.column("kafka_ts")
             ts = ts.cast(pa.timestamp("us")) if ts.type.tz is None else ts
             ts = pc.assume_timezone(ts, "UTC") if ts.type.tz is None else ts.cast(ts_type)

@@ -6,26 +6,57 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import catalog, udx, words
 from kestrel.plans.adclicks import load_clicks
-from kestrel.sources.jdbc import atomic_append, read_jdbc
+from kestrel.sources.jdbc import atomic_append, publish_rows, read_jdbc, stage_rows
+from kestrel.sources.message_folder import publish_log, read_message_stream
 from kestrel.sources.messages import distinct_records
 from kestrel.sources.tables import read_table
+from kestrel.streaming.runner import drain
+
+from oracle import spark_rows
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+KEYS = ["kafka_offset", "kafka_partition", "topic"]
 
 
 def test_jdbc_append_is_all_or_nothing(spark, sf):
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='kestrel-db-')}/db;create=true"
     rows = distinct_records(read_table(spark, sf, "click_log"))
-    atomic_append(rows, url, "CLICKS", DERBY)
+    atomic_append(rows, url, "CLICKS", KEYS, DERBY)
     n = rows.count()
     assert read_jdbc(spark, url, "CLICKS", DERBY).count() == n
     with pytest.raises(Exception):
-        atomic_append(rows, url, "CLICKS", DERBY, fail_after_staging=True)
+        atomic_append(rows, url, "CLICKS", KEYS, DERBY, fail_after_staging=True)
     assert read_jdbc(spark, url, "CLICKS", DERBY).count() == n
-    atomic_append(rows.limit(5), url, "CLICKS", DERBY)
+    atomic_append(rows.limit(5), url, "CLICKS", KEYS, DERBY)
     assert read_jdbc(spark, url, "CLICKS", DERBY).count() == n + 5
 
 
+def test_rows_staged_twice_are_published_once(spark, sf):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='kestrel-db-')}/db;create=true"
+    rows = distinct_records(read_table(spark, sf, "click_log"))
+    stage_rows(rows, url, "STAGED", KEYS, DERBY)
+    # What a task leaves behind that is run again after its commit.
+    stage_rows(rows.where("kafka_partition = 1"), url, "STAGED", KEYS, DERBY, mode="append")
+    publish_rows(rows, url, "CLICKS", "STAGED", KEYS, DERBY)
+    back = read_jdbc(spark, url, "CLICKS", DERBY, partition_column="kafka_offset", rows_per_task=500)
+    assert back.rdd.getNumPartitions() > 2
+    assert spark_rows(back.select(*rows.columns)) == spark_rows(rows)
+
+
+def test_message_folder_is_read_by_address(spark, sf):
+    root = f"file://{tempfile.mkdtemp(prefix='kestrel-log-')}/log"
+    rows = distinct_records(read_table(spark, sf, "word_log"))
+    publish_log(rows, root)
+    got = []
+    drain(read_message_stream(spark, root, 300), tempfile.mkdtemp(prefix="kestrel-ck-"), lambda b, i: got.extend(spark_rows(b)))
+    assert sorted(got, key=repr) == spark_rows(rows)
+
+
+def test_failing_command_fails_the_job(spark, sf):
+    with pytest.raises(Exception):
+        udx.pipe_partitions(spark, sf, command="false", buckets=2).collect()
+
+
 def test_text_export_round_trip(spark, sf):
     path = os.path.join(tempfile.mkdtemp(prefix="kestrel-text-"), "lines")
     records = words.load_word_records(spark, sf)

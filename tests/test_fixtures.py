@@ -92,3 +92,19 @@ def test_published_clicks_parse_back_to_the_same_clicks(spark, sf):
         F.lit(None).cast("timestamp").alias("kafka_ts"), "key", "value")
     again = valid_clicks(records)
     assert rows(again.drop("ms")) == rows(clicks.drop("ms"))
+
+
+def test_offsets_are_joined_within_and_between_buckets(spark):
+    from kestrel.plans.logs import concat_buckets
+
+    data = [("a", "g", "t", 0, 10), ("a", "g", "t", 0, 9), ("a", "g", "t", 2, 7), ("a", "g", "s", 5, 1), ("b", "g", "t", 0, 3)]
+    offsets = spark.createDataFrame(data, "app_id string, group_id string, topic string, kafka_partition int, until_offset bigint")
+    assert rows(concat_buckets(offsets)) == [("a", "g", "0 : 01 : 0910 : 07"), ("b", "g", "0 : 03")]
+
+
+def test_partition_profile_equals_the_layout(spark, sf):
+    from kestrel.operators.layout import hash_partition, rows_per_hash_partition, rows_per_partition
+    from kestrel.plans.adclicks import load_clicks
+
+    clicks = load_clicks(spark, sf, ["user_id"])
+    assert rows(rows_per_hash_partition(clicks, 7, "user_id")) == rows(rows_per_partition(hash_partition(clicks, 7, "user_id")))

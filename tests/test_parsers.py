@@ -88,3 +88,23 @@ def test_order_payload_is_one_object_with_a_text_id(spark):
 def test_only_finite_decimals_are_prices(spark):
     df = spark.createDataFrame([("12.5",), ("Infinity",), ("12.5d",), ("NaN",), ("3\n",)], "p string")
     assert [r[0] for r in df.select(decimal_value(F.col("p"))).collect()] == [12.5, None, None, None, None]
+
+
+def test_order_payloads_are_single_objects_with_a_text_id(spark):
+    # Payloads, most deliberately malformed, made up for the test.
+    values = ['{"id":"1","user_id":12.50,"tracking_no":1e3}', '{"id":"2"} ', '{"x":{"id":5},"id":"3"}', '{"id":"1"}]', '{"id":"1"}] x',
+              '{"id":5,"x":{"id":"6"}}', '{"id":null}', '{"id":"7"},{"id":"8"}', '{"id":"9"', '{"id":"1\\n"}', '[{"id":"1"}]', "", None]
+    got = parse_orders(_log(spark, values, "order_info")).orderBy("kafka_offset").select("_valid", "user_id", "tracking_no").collect()
+    assert [r["_valid"] for r in got] == [True] * 3 + [False] * 10
+    assert (got[0]["user_id"], got[0]["tracking_no"]) == ("12.50", "1e3")
+
+
+def test_documents_keep_every_character(spark):
+    from kestrel.plans.orders import DOCUMENT_SCHEMA, decode_documents, encode_documents
+
+    name = 'a "b" \\ /\b\f\n\r\t\x00\x1f\x7f é 中 \U0001f600 \u2028 </script>'
+    rows = [(name, None, "", 0.1, [(name, None, name, "1.10", "")]), ("2", "u", None, None, [])]
+    documents = spark.createDataFrame(rows, DOCUMENT_SCHEMA)
+    messages = encode_documents(documents, "t")
+    assert decode_documents(messages).collect() == documents.collect()
+    assert '"order_status":null' in bytes(messages.collect()[1]["value"]).decode()

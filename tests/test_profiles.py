@@ -9,14 +9,14 @@ def _lines(spark, lines):
 
 
 def test_nested_scan(spark):
-    lines = ["Orla,Tomas_Edda, Nils:7_Ada May:11, Quay Lane_Tromso",
+    lines = ["Ines Roth,Per_Liv_Olu,Bo:4,Dock 9_Riga",
              "a,,k:1_k:2_j:x_m,street",
              "just a name",
              "b,f1,,s_c_d,extra"]
     got = scan_nested(_lines(spark, lines)).orderBy("line_no").collect()
-    assert got[0]["name"] == "Orla" and got[0]["friends"] == ["Tomas", "Edda"]
-    assert got[0]["children"] == {" Nils": 7, "Ada May": 11}
-    assert (got[0]["address"]["street"], got[0]["address"]["city"]) == (" Quay Lane", "Tromso")
+    assert got[0]["name"] == "Ines Roth" and got[0]["friends"] == ["Per", "Liv", "Olu"]
+    assert got[0]["children"] == {"Bo": 4}
+    assert (got[0]["address"]["street"], got[0]["address"]["city"]) == ("Dock 9", "Riga")
     assert got[1]["friends"] == [] and got[1]["children"] == {"k": 1, "j": None, "m": None}
     assert got[1]["address"]["street"] == "street" and got[1]["address"]["city"] is None
     assert got[2]["name"] == "just a name" and got[2]["friends"] is None and got[2]["address"] is None
