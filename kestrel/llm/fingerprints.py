@@ -87,10 +87,10 @@ def with_next(docs: DataFrame) -> DataFrame:
         sliced = sliced.withColumn("slice", F.col("slice").cast("int"))  # only whole numbers keep their partitioning through all steps
     else:
         sliced = docs.withColumn("slice", F.lit(0))
-    first = sliced.groupBy("slice").agg(F.min("place").alias("place"))
-    following = sliced.join(F.broadcast(first), ["slice", "place"]).withColumn("slice", F.pmod(F.col("slice") - 1, F.lit(len(cuts) + 1)))
+    first = sliced.groupBy(F.col("slice").alias("_slice")).agg(F.max("doc_id").alias("_first"))
+    following = sliced.join(F.broadcast(first), (F.col("slice") == F.col("_slice")) & F.col("doc_id").eqNullSafe(F.col("_first"))).select(sliced.columns).withColumn("slice", F.pmod(F.col("slice") - 1, F.lit(len(cuts) + 1)))
     both = sliced.withColumn("copy", F.lit(False)).unionByName(following.withColumn("copy", F.lit(True)))
-    order = Window.partitionBy("slice").orderBy("copy", "place", "doc_id", "text")
+    order = Window.partitionBy("slice").orderBy("copy", F.desc_nulls_last("doc_id"), "text")
     return both.repartition("slice").select("slice", F.row_number().over(order).alias("nth"), "copy", "doc_id", "text", F.lead("text").over(order).alias("next_text"))
 
 

@@ -12,7 +12,6 @@ a bounded, class-balanced sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -27,7 +26,10 @@ from kestrel.llm.text import fold_of, read_documents, sample_per_class, words_of
 UNDETERMINED = "und"
 SPAN = 16  # bytes the network sees at once; longer words are read in pieces
 CACHED_WORDS = 400_000  # words a worker remembers before it starts afresh
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -160,7 +162,7 @@ class _WordMemory:
 
     def documents(self, texts: list[str | None]) -> Iterator[tuple[str, float]]:
         """Best language and its mean probability of each text; undetermined without a letter."""
-        split = [words_of(t) if t and self.model.languages and _LETTER.search(t) else [] for t in texts]
+        split = [words_of(t) if t and self.model.languages and has_letter(t) else [] for t in texts]
         self.add(set().union(*split))
         for words in split:
             if not words:
@@ -233,7 +235,7 @@ def keep_identified(docs: DataFrame, model: ByteTagger) -> DataFrame:
                 if model.languages:
                     keep = [lang != UNDETERMINED for lang, _ in memory.documents(texts)]
                 else:
-                    keep = [bool(t and _LETTER.search(t)) for t in texts]
+                    keep = [bool(t and has_letter(t)) for t in texts]
                 yield part.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

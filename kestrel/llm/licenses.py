@@ -29,6 +29,11 @@ NOTICE_PHRASES = {
 TAG = "spdx license identifier"
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
 _PART = re.compile(r"[A-Za-z0-9.+:-]+|[()]")
+# How the names of public licences begin; "LicenseRef-" names one of the author's own.
+_NAME = re.compile(
+    "(0BSD|AAL|AFL|AGPL|Apache|APSL|Artistic|BlueOak|BSD|BSL|bzip2|CC|CDDL|CDLA|CECILL|CERN|CPAL|CPL|curl|ECL|EFL|EPL|EUPL|FSFAP|FTL|GFDL|GPL|HPND|IJG|"
+    "ImageMagick|IPL|ISC|JSON|LGPL|Libpng|LicenseRef|LPPL|MIT|MPL|MS-PL|MS-RL|MulanPSL|NCSA|NTP|ODbL|ODC|OFL|OLDAP|OpenSSL|OSL|PDDL|PHP|PostgreSQL|PSF|"
+    "Python|QPL|Ruby|SGI|Sleepycat|SSPL|Unicode|Unlicense|UPL|Vim|W3C|WTFPL|X11|Zlib|ZPL)(?![A-Za-z])", re.IGNORECASE)
 _RANK = {"or": 1, "and": 2, "with": 3}
 _RESTRICTED = ("GPL", "LGPL", "AGPL", "MPL", "EPL", "CC-BY-SA", "CC-BY-NC", "CC-BY-ND")
 # How sure a finding makes the scan that the text states a licence.
@@ -58,7 +63,7 @@ def evaluate(expression: str) -> tuple[list[str], bool] | None:
         word = part.lower()
         if operand and part == "(":
             waiting.append(part)
-        elif operand and part != ")" and word not in _RANK:
+        elif operand and part != ")" and word not in _RANK and (_NAME.match(part) or waiting[-1:] == ["with"]):
             values.append(([part], not part.upper().startswith(_RESTRICTED)))
             operand = False
         elif not operand and word in _RANK:
@@ -72,8 +77,8 @@ def evaluate(expression: str) -> tuple[list[str], bool] | None:
             waiting.pop()
         else:
             break
-    if operand and waiting and waiting[-1] != "(":
-        waiting.pop()  # an operator that nothing follows
+    while operand and waiting:  # brackets that hold nothing, and the operator before them
+        operand = waiting.pop() == "("
     while waiting:
         if waiting[-1] == "(":
             waiting.pop()

@@ -143,6 +143,12 @@ def test_license_phrases_and_expressions(spark, empty):
     assert (got[3]["n_words"], got[3]["first_word"], got[3]["score"]) == (0, None, 0.0)
     assert licenses.evaluate("MIT AND GPL-3.0 OR Zlib") == (["MIT", "GPL-3.0", "Zlib"], True)
     assert licenses.evaluate("(MIT OR Zlib) AND GPL-3.0")[1] is False
+    assert licenses.evaluate("MIT OR (") == (["MIT"], True) and licenses.evaluate("(MIT and ((or") == (["MIT"], True)
+    assert licenses.evaluate("GPL-2.0 with Classpath-exception-2.0 */") == (["GPL-2.0 WITH Classpath-exception-2.0"], False)
+    assert licenses.evaluate("tag at the top") is None and licenses.evaluate("((") is None
+    rng = np.random.default_rng(2)
+    for _ in range(5000):  # none of these raises an error
+        licenses.evaluate(" ".join(rng.choice(["MIT", "Zlib", "or", "and", "with", "(", ")", "tag"], rng.integers(9))))
     assert licenses.scan_licenses(empty).count() == 0
 
 
@@ -175,6 +181,17 @@ def test_fingerprints_estimate_weighted_overlap(docs, empty, spark):
     assert abs(np.mean([x == y for x, y in zip(*sig, strict=True)]) - 0.5) < 0.25
 
 
+def test_next_documents_follow_large_ids(spark):
+    rows = [(2**60 + i, f"text {i} of four") for i in range(5)] + [(None, "x"), (3, "last")]
+    got = fingerprints.with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).where("not copy").collect()
+    assert [(r["doc_id"], r["next_text"]) for r in sorted(got, key=lambda r: r["nth"])] == [
+        *((2**60 + i, f"text {i - 1} of four" if i else "last") for i in reversed(range(5))), (3, "x"), (None, "text 4 of four")]
+
+
+def test_numerals_are_no_letters():
+    assert language.has_letter("12 é") and not language.has_letter("½ ² 34 _!")
+
+
 def test_fingerprints_of_long_texts_without_common_words_differ(spark):
     texts = [(k, " ".join(f"{k}w{i}" for i in range(20_000))) for k in range(2)]
     a, b = [r["signature"] for r in fingerprints.signatures(spark.createDataFrame(texts, "k int, text string"), ["k"]).collect()]
