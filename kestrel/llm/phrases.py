@@ -31,7 +31,8 @@ from kestrel.session import new_job_dir
 
 SHARDS = 3
 PLACES = 1 << 24        # entries of the table of frequent phrases
-WORDS_AT_ONCE = 4_000_000  # words that a task counts before it hands on its counts
+WORDS_AT_ONCE = 2_000_000  # words that a task counts before it hands on its counts
+ROWS_AT_ONCE = 50_000
 NEVER = 255
 _BREAK = b"\xff"        # ends a piece; no UTF-8 text holds this byte
 _PIECES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else LOWER[b] for b in range(256))
@@ -85,12 +86,14 @@ def _count(vocabulary: dict, texts: list[np.ndarray], found: np.ndarray, scan: i
             key = key << 32 | codes[at + i]
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         first = at[first]
-        parts = [words.take(pa.array(codes[first + i])) for i in range(size)]
-        yield pa.record_batch([
-            langs.take(pa.array(spoken[codes[first]])), pa.array(np.full(len(first), size, np.int32)),
-            pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-            pa.array(places[first].astype(np.int64)), pa.array(start[first].astype(np.int32)), pa.array(counts.astype(np.int64)),
-        ], schema=_COUNTS_ARROW)
+        for part in (slice(i, i + ROWS_AT_ONCE) for i in range(0, len(first), ROWS_AT_ONCE)):
+            here = first[part]
+            phrase = [words.take(pa.array(codes[here + i])) for i in range(size)]
+            yield pa.record_batch([
+                langs.take(pa.array(spoken[codes[here]])), pa.array(np.full(len(here), size, np.int32)),
+                pc.binary_join_element_wise(*phrase, " ") if size > 1 else phrase[0],
+                pa.array(places[here].astype(np.int64)), pa.array(start[here].astype(np.int32)), pa.array(counts[part].astype(np.int64)),
+            ], schema=_COUNTS_ARROW)
         if size == 1:  # all words of a language, as a phrase of no words
             n = np.bincount(spoken[codes[at]], minlength=len(langs))
             none = np.zeros(len(langs), np.int64)
