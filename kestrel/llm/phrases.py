@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from kestrel.llm.text import LOWER, read_documents, stored
 from kestrel.session import new_job_dir
 
-SHARDS = 3
+SHARDS = 2
 PLACES = 1 << 24        # entries of the table of frequent phrases
 WORDS_AT_ONCE = 2_000_000  # words that a task counts before it hands on its counts
 ROWS_AT_ONCE = 50_000
