@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions.dates import parse_utc, utc_date_text
 from kestrel.functions.records import CLICK_COLUMNS, parse_clicks, rows_where
 from kestrel.operators.layout import rows_per_hash_partition
-from kestrel.plans.orders import valid_orders
+from kestrel.plans.orders import latest_per_order, valid_orders
 from kestrel.session import new_job_dir
 from kestrel.sources.messages import distinct_records
 from kestrel.sources.sinks import write_parquet
@@ -309,3 +310,35 @@ def ad_clicks_by_area(spark: SparkSession, folder: str) -> DataFrame:
     task and key however the clicks are skewed.
     """
     return regional_counts(load_clicks(spark, folder, ["day", "area", "city", "ad_id"]))
+
+
+def last_click_before(orders: DataFrame, clicks: DataFrame, within: int = 3600) -> DataFrame:
+    """``orders`` (user_id, create_ts) with ``ad_id``, the user's last click in the ``within`` seconds up to the order; null without one.
+
+    Clicks and orders are swept together in slots of ``within`` seconds per user.
+    An order needs the last click before it in its own slot, or else the last one
+    of the slot before, so no order is compared with each click of a busy user.
+    """
+    slot = lambda ts: F.floor(F.unix_seconds(ts) / within).alias("slot")
+    click = F.struct("click_ts", "kafka_partition", "kafka_offset", "ad_id")
+    seen = clicks.where(F.col("user_id").isNotNull()).select("user_id", slot("click_ts"), F.col("click_ts").alias("at"), click.alias("click"),
+                                                             F.lit(None).cast(orders.schema).alias("order"))
+    both = seen.unionByName(orders.select("user_id", slot("create_ts"), F.col("create_ts").alias("at"), F.lit(None).cast(seen.schema["click"].dataType).alias("click"),
+                                          F.struct(*orders.columns).alias("order")))
+    sweep = Window.partitionBy("user_id", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = both.withColumn("own", F.max("click").over(sweep)).where(F.col("order").isNotNull())
+    before = seen.groupBy(F.col("user_id").alias("_user"), (F.col("slot") + 1).alias("_slot")).agg(F.max("click").alias("before"))
+    found = placed.join(before, (F.col("user_id") == F.col("_user")) & (F.col("slot") == F.col("_slot")), "left").withColumn("last", F.coalesce("own", "before"))
+    near = F.unix_micros("order.create_ts") - F.unix_micros("last.click_ts") <= within * 1_000_000
+    return found.select("order.*", F.when(near, F.col("last.ad_id")).alias("ad_id"))
+
+
+def ad_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per UTC day and ad, each order credited to its buyer's last click in the hour before."""
+    orders = valid_orders(read_table(spark, folder, "order_log"), ["id", "order_status", "user_id", "create_time", "total_amount", "kafka_ts"])
+    created = orders.withColumn("create_ts", parse_utc(F.col("create_time"))).where(
+        (F.col("order_status") == "1001") & F.col("user_id").rlike(r"^[0-9]+\z") & F.col("create_ts").isNotNull())
+    created = created.withColumn("user_id", F.col("user_id").try_cast("bigint")).where(F.col("user_id").isNotNull())
+    credited = last_click_before(latest_per_order(created).select("user_id", "create_ts", "total_amount"), load_clicks(spark, folder))
+    return credited.groupBy(F.to_date(utc_date_text(F.col("create_ts"))).alias("day"), "ad_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("amount"))

@@ -14,6 +14,7 @@ from kestrel.functions.records import DETAIL_COLUMNS, ORDER_COLUMNS, parse_detai
 from kestrel.functions.text import decimal_value, mask_phone
 from kestrel.operators.nearest import nearest_gap
 from kestrel.operators.ordering import number_rows
+from kestrel.operators.runs import fold_runs
 from kestrel.session import new_job_dir
 from kestrel.sources.sinks import write_parquet
 from kestrel.sources.tables import read_table
@@ -219,26 +220,10 @@ def order_detail_full_join(spark: SparkSession, folder: str) -> DataFrame:
     return latest.join(details, "order_id", "full").select("order_id", "order_status", "detail_id", "sku_id")
 
 
-def _number_runs(rows: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
-    """Number the stretches of equal ``value`` (null equals null) within ``keys``, from 1."""
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    same = F.lag(value).over(ordered).eqNullSafe(F.col(value)) & (F.row_number().over(ordered) > 1)
-    marked = rows.withColumn("_opens", F.when(same, 0).otherwise(1))
-    return marked.withColumn("run", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).drop("_opens")
-
-
 def status_periods(orders: DataFrame) -> DataFrame:
-    """Periods of equal status per order, from its records in the order of arrival.
-
-    Records are first folded into periods within each day, which spreads an order
-    with very many records; periods that go on over midnight are then joined.
-    """
-    place = ["kafka_ts", "kafka_partition", "kafka_offset"]
-    dated = orders.select("id", "order_status", *place, F.floor(F.unix_seconds("kafka_ts") / 86400).alias("day"))
-    daily = _number_runs(dated, ["id", "day"], place, "order_status").groupBy("id", "day", "run", "order_status").agg(
-        F.min(F.struct(*place)).alias("start"), F.count(F.lit(1)).alias("records"))
-    periods = _number_runs(daily.drop("run"), ["id"], ["start"], "order_status").groupBy("id", "run", "order_status").agg(
-        F.min("start.kafka_ts").alias("valid_from"), F.sum("records").alias("records"))
+    """Periods of equal status per order, from its records in the order of arrival."""
+    periods = fold_runs(orders, ["id"], F.floor(F.unix_seconds("kafka_ts") / 86400), ["kafka_ts", "kafka_partition", "kafka_offset"], "order_status",
+                        {"valid_from": ("kafka_ts", F.min, F.min), "records": ("kafka_offset", F.count, F.sum)})
     until = F.lead("valid_from").over(Window.partitionBy("id").orderBy("run"))
     return periods.select("id", F.col("run").cast("int").alias("period_no"), "order_status", "valid_from", until.alias("valid_to"), "records")
 
@@ -309,3 +294,19 @@ def daily_sales_by_buyer_group(spark: SparkSession, folder: str, as_of: str = DE
         F.count(F.lit(1)).alias("details"), F.sum("units").alias("units"), F.sum(F.col("sku_price") * F.col("units")).alias("amount"))
     return per_user.groupBy(*group).agg(F.sum("details").alias("details"), F.count("user_id").alias("buyers"),
                                         F.sum("units").alias("units"), F.sum("amount").alias("amount"))
+
+
+def order_turnover_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and turnover per hour of creation, with the day's running total and the same hour of the day before."""
+    orders = valid_orders(read_table(spark, folder, "order_log"), ["id", "create_time", "total_amount", "kafka_ts"])
+    timed = orders.withColumn("create_ts", parse_utc(F.col("create_time"))).where(F.col("create_ts").isNotNull())
+    last = latest_per_order(timed)
+    hours = last.groupBy(utc_date_text(F.col("create_ts")).alias("create_date"), utc_hour_text(F.col("create_ts")).alias("create_hour")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("amount"))
+    # From here on there is one row per hour.
+    so_far = F.sum("amount").over(Window.partitionBy("create_date").orderBy("create_hour")).alias("amount_so_far")
+    before = hours.select(F.date_format(F.date_add(F.to_date("create_date"), 1), "yyyy-MM-dd").alias("create_date"), "create_hour",
+                          F.col("orders").alias("_orders"), F.col("amount").alias("_amount"))
+    return hours.select("*", so_far).join(before, ["create_date", "create_hour"], "left").select(
+        "create_date", "create_hour", "orders", "amount", "amount_so_far",
+        F.coalesce("_orders", F.lit(0)).alias("orders_day_before"), F.coalesce("_amount", F.lit(0.0)).alias("amount_day_before"))

@@ -602,3 +602,24 @@ SELECT s.*, (SELECT count(*) FROM records r WHERE r.topic = s.topic AND r.kafka_
              AND r.kafka_offset >= s.start_offset) AS pending
 FROM starts s
 """
+
+ORDER_TURNOVER_HOURLY_SQL = "WITH " + VALID_ORDERS_CTE + """,
+timed AS (SELECT *, CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS create_ts FROM orders),
+last AS (SELECT DISTINCT ON (id) * FROM timed WHERE create_ts IS NOT NULL ORDER BY id, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC),
+hours AS (SELECT date_trunc('hour', create_ts) AS h, count(*) AS orders, sum(coalesce(total_amount, 0)) AS amount FROM last GROUP BY 1)
+SELECT strftime(a.h, '%Y-%m-%d') AS create_date, strftime(a.h, '%H') AS create_hour, a.orders, a.amount,
+       (SELECT sum(x.amount) FROM hours x WHERE x.h <= a.h AND x.h >= date_trunc('day', a.h)) AS amount_so_far,
+       coalesce(b.orders, 0) AS orders_day_before, coalesce(b.amount, 0) AS amount_day_before
+FROM hours a LEFT JOIN hours b ON b.h = a.h - INTERVAL 1 DAY
+"""
+
+AD_REVENUE_DAILY_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + """,
+timed AS (SELECT *, CAST(try_strptime(create_time, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS create_ts FROM orders
+          WHERE order_status = '1001' AND regexp_full_match(user_id, '[0-9]+') AND TRY_CAST(user_id AS BIGINT) IS NOT NULL),
+last AS (SELECT DISTINCT ON (id) * FROM timed WHERE create_ts IS NOT NULL ORDER BY id, kafka_ts DESC, kafka_partition DESC, kafka_offset DESC),
+credited AS (SELECT DISTINCT ON (o.id) o.id, o.create_ts, o.total_amount, c.ad_id
+             FROM last o LEFT JOIN clicks c ON c.user_id = CAST(o.user_id AS BIGINT)
+              AND make_timestamp(c.ms * 1000) BETWEEN o.create_ts - INTERVAL 1 HOUR AND o.create_ts
+             ORDER BY o.id, c.ms DESC, c.kafka_partition DESC, c.kafka_offset DESC)
+SELECT CAST(create_ts AS DATE) AS day, ad_id, count(*) AS orders, sum(coalesce(total_amount, 0)) AS amount FROM credited GROUP BY 1, 2
+"""
