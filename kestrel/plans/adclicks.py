@@ -34,7 +34,7 @@ def valid_clicks(click_log: DataFrame, columns: list[str] | None = None, replays
     """
     columns = list(columns or [*CLICK_COLUMNS, "ms"])
     key = ["topic", "kafka_partition", "kafka_offset"]
-    raw = click_log.select(*key, "value")
+    raw = click_log.select(*key, "kafka_ts", "value")
     if replays:
         return rows_where(parse_clicks(raw), columns)
     typed = rows_where(parse_clicks(raw), list(dict.fromkeys(key + columns)))
@@ -342,3 +342,20 @@ def ad_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     credited = last_click_before(latest_per_order(created).select("user_id", "create_ts", "total_amount"), load_clicks(spark, folder))
     return credited.groupBy(F.to_date(utc_date_text(F.col("create_ts"))).alias("day"), "ad_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("amount"))
+
+
+def count_revisions(clicks: DataFrame) -> DataFrame:
+    """Every published state of each ad's daily count, from clicks with their ``day`` and arrival time ``kafka_ts``.
+
+    Counts are published when a UTC day ends.  A click that arrives after its own
+    day was closed enters with the publication of the day it arrived on.
+    """
+    published = F.greatest(F.to_date(utc_date_text(F.col("kafka_ts"))), F.col("day")).alias("published_on")
+    added = clicks.groupBy("day", "ad_id", published).agg(F.count(F.lit(1)).alias("added"))
+    so_far = Window.partitionBy("day", "ad_id").orderBy("published_on")
+    return added.select("day", "ad_id", "published_on", F.row_number().over(so_far).alias("revision"), "added", F.sum("added").over(so_far).alias("clicks"))
+
+
+def ad_click_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """History of the published daily counts per ad, by which invoices are corrected for late clicks."""
+    return count_revisions(load_clicks(spark, folder, ["day", "ad_id", "kafka_ts"]))

@@ -15,6 +15,7 @@ from kestrel.functions.text import decimal_value, mask_phone
 from kestrel.operators.nearest import nearest_gap
 from kestrel.operators.ordering import number_rows
 from kestrel.operators.runs import fold_runs
+from kestrel.operators.together import best_partners
 from kestrel.session import new_job_dir
 from kestrel.sources.sinks import write_parquet
 from kestrel.sources.tables import read_table
@@ -310,3 +311,10 @@ def order_turnover_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return hours.select("*", so_far).join(before, ["create_date", "create_hour"], "left").select(
         "create_date", "create_hour", "orders", "amount", "amount_so_far",
         F.coalesce("_orders", F.lit(0)).alias("orders_day_before"), F.coalesce("_amount", F.lit(0.0)).alias("amount_day_before"))
+
+
+def products_bought_together(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each product the ``k`` products most often bought in the same order, for recommendations."""
+    details = rows_where(parse_details(read_table(spark, folder, "order_detail_log")), ["order_id", "sku_id"])
+    found = best_partners(details.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")), k)
+    return found.select(F.col("item").alias("sku_id"), "rank", F.col("partner").alias("partner_sku_id"), "shared", "share")

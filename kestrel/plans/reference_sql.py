@@ -623,3 +623,30 @@ credited AS (SELECT DISTINCT ON (o.id) o.id, o.create_ts, o.total_amount, c.ad_i
              ORDER BY o.id, c.ms DESC, c.kafka_partition DESC, c.kafka_offset DESC)
 SELECT CAST(create_ts AS DATE) AS day, ad_id, count(*) AS orders, sum(coalesce(total_amount, 0)) AS amount FROM credited GROUP BY 1, 2
 """
+
+AD_CLICK_COUNT_REVISIONS_SQL = "WITH " + VALID_CLICKS_CTE + """,
+added AS (SELECT c.day, c.ad_id, greatest(CAST(r.kafka_ts AS DATE), c.day) AS published_on, count(*) AS added
+          FROM clicks c JOIN rec r USING (kafka_partition, kafka_offset) GROUP BY ALL)
+SELECT day, ad_id, published_on, CAST(row_number() OVER w AS INTEGER) AS revision, added, CAST(sum(added) OVER w AS BIGINT) AS clicks
+FROM added WINDOW w AS (PARTITION BY day, ad_id ORDER BY published_on)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + VALID_DETAILS_CTE + """,
+held AS (SELECT DISTINCT order_id, sku_id FROM details WHERE sku_id IS NOT NULL),
+pairs AS (SELECT a.sku_id, b.sku_id AS partner_sku_id, count(*) AS shared
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku_id != b.sku_id GROUP BY ALL),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY sku_id ORDER BY shared DESC, partner_sku_id) AS INTEGER) AS rank FROM pairs)
+SELECT sku_id, rank, partner_sku_id, shared, shared / (SELECT count(*) FROM held h WHERE h.sku_id = ranked.sku_id) AS share
+FROM ranked WHERE rank <= 10
+"""
+
+USER_VISITS_SQL = "WITH " + VALID_CLICKS_CTE + "," + VALID_ORDERS_CTE + "," + CREATIONS_CTE + """,
+timed AS (SELECT user_id, ad_id, make_timestamp(ms * 1000) AS seen_at FROM clicks),
+marked AS (SELECT *, CASE WHEN seen_at < lag(seen_at) OVER (PARTITION BY user_id ORDER BY seen_at) + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM timed),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY seen_at ROWS UNBOUNDED PRECEDING) AS visit FROM marked),
+visits AS (SELECT user_id, min(seen_at) AS visit_start, max(seen_at) AS visit_end, count(*) AS clicks, count(DISTINCT ad_id) AS ads
+           FROM numbered GROUP BY user_id, visit)
+SELECT v.*, (SELECT count(DISTINCT order_id) FROM created o WHERE o.o_user = v.user_id
+             AND o.create_ts >= v.visit_start AND o.create_ts < v.visit_end + INTERVAL 30 MINUTE) AS orders
+FROM visits v
+"""

@@ -124,7 +124,7 @@ def compact_latest_orders(spark: SparkSession, work: str) -> None:
     BatchLedger(spark, f"{work}/tables").compact("orders", UPSERT_SCHEMA, _latest_by_arrival)
 
 
-def _both_logs(spark: SparkSession, folder: str, names: tuple[str, str], files_per_batch: int | None) -> DataFrame:
+def both_logs(spark: SparkSession, folder: str, names: tuple[str, str], files_per_batch: int | None) -> DataFrame:
     """Two message logs as one stream, so that each batch commits both; ``log`` tells them apart."""
     first, second = (read_stream(spark, folder, n, files_per_batch).withColumn("log", F.lit(n)) for n in names)
     return first.unionByName(second)
@@ -170,7 +170,7 @@ def order_detail_stream_join(spark: SparkSession, folder: str, work: str | None
                              ["detail_id", "order_id", "sku_id", "sku_name", "order_price", "kafka_ts"])
         join.stage("sale_detail", orders.toDF(*ORDERS.schema.fieldNames()), details.toDF(*DETAILS.schema.fieldNames()), batch_id)
 
-    drain(_both_logs(spark, folder, ("order_log", "order_detail_log"), files_per_batch), f"{work}/checkpoint",
+    drain(both_logs(spark, folder, ("order_log", "order_detail_log"), files_per_batch), f"{work}/checkpoint",
           lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("sale_detail", SALE_STREAM_SCHEMA)
 
@@ -215,7 +215,7 @@ def click_order_attribution(spark: SparkSession, folder: str, work: str | None =
         clicks, created = clicks_and_orders(batch)
         join.stage("pairs", clicks.select(*CLICKS.schema.fieldNames()), created, batch_id)
 
-    drain(_both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
+    drain(both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
           lambda b, i: publish_unread(ledger, b, i, lambda rows: stage_all(rows, i)))
     return ledger.read("pairs", ATTRIBUTION_SCHEMA)
 
@@ -259,7 +259,7 @@ def ad_conversion_hourly(spark: SparkSession, folder: str, work: str | None = No
         ledger.stage("clicked", clicks.select(hour("click_ts"), "ad_id", "user_id").distinct(), batch_id)
         ledger.stage("bought", created.select(hour("create_ts"), F.col("o_user").alias("user_id")).distinct(), batch_id)
 
-    drain(_both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
+    drain(both_logs(spark, folder, ("click_log", "order_log"), files_per_batch), f"{work}/checkpoint",
           lambda b, i: ledger.publish(b, i, lambda rows: stage_all(rows, i)))
     return conversions(*(ledger.read(name, schema) for name, schema in CONVERSION_SCHEMAS.items()))
 

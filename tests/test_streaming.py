@@ -17,6 +17,7 @@ from kestrel.streaming import connector
 from kestrel.streaming import devices as sdevices
 from kestrel.streaming import logs as slogs
 from kestrel.streaming import orders as sorders
+from kestrel.streaming import visits
 from kestrel.streaming.ledger import BatchLedger
 
 from oracle import spark_rows
@@ -284,6 +285,7 @@ def test_window_streams_equal_batch_windows(spark, sf, folder):
     (sorders.order_detail_stream_join, ["order_log", "order_detail_log", "user_info"]),
     (sorders.click_order_attribution, ["click_log", "order_log"]),
     (sorders.ad_conversion_hourly, ["click_log", "order_log"]),
+    (visits.user_visits, ["click_log", "order_log"]),
 ])
 def test_files_in_any_order_lose_nothing(spark, sf, job, tables):
     """One file per log partition, so each batch reaches back to the first record; the table is a folder of parts."""
@@ -343,3 +345,12 @@ def test_same_batch_pairs(spark, sf):
     o = orders.valid_orders(read_table(spark, sf, "order_log")).select(F.col("id").alias("order_id"), "order_status")
     d = orders.valid_details(read_table(spark, sf, "order_detail_log")).select("order_id", "detail_id", "sku_id")
     assert spark_rows(got) == spark_rows(o.join(d, "order_id").select("order_id", "order_status", "detail_id", "sku_id"))
+
+
+def test_compacted_visits_stay_the_same(spark, sf, folder):
+    for name in ["click_log", "order_log"]:
+        split_table(sf, name, folder, 2)
+    work = fresh()
+    before = spark_rows(visits.user_visits(spark, folder, work=work, files_per_batch=1))
+    visits.compact_visits(spark, work)
+    assert before and spark_rows(visits.user_visits(spark, folder, work=work, files_per_batch=1)) == before
