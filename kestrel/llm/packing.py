@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.llm.pretokens import PretokenEncoder, read_vocabulary
+from kestrel.llm.pretokens import read_vocabulary, worker_encoder
 from kestrel.llm.text import read_documents, stored
 from kestrel.operators.ordering import number_rows
 
@@ -121,7 +121,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, size: int = 2048, end_id: i
     end = end_id.to_bytes(4, "little")
 
     def run(batches):
-        encoder = PretokenEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
         for b in batches:
             rows, texts = [], list(b["text"])
             for at in range(0, len(texts), 500):

@@ -2,8 +2,8 @@
 
 Tokens of such a vocabulary never cross the borders of pre-tokens (runs of
 letters, single digits, runs of other characters), so a text's ids are those of
-its pre-tokens in a row.  ``PretokenEncoder`` encodes each pre-token once per
-worker.  Words and texts for which its cut might differ from the tokenizer's
+its pre-tokens in a row.  ``worker_encoder`` encodes each pre-token once per
+worker, over all the tasks that the worker runs.  Words and texts for which its cut might differ from the tokenizer's
 own go through the tokenizer whole.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Container
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -85,3 +86,9 @@ class PretokenEncoder:
         self.learn(set().union(*(u for u in split if u)))
         of = self.known.__getitem__
         return [self.encode(t) if u is None else b"".join(map(of, u)) for t, u in zip(texts, split, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: bytes) -> PretokenEncoder:
+    """This process's encoder: a task finds what earlier tasks of its worker have learned."""
+    return PretokenEncoder(vocabulary)
