@@ -1,9 +1,10 @@
 """Token counts of whole texts, by a two-tier lookup in the scan tasks.
 
-Tier one is a broadcast table of the token lengths of the corpus's frequent
-pre-tokens, whose size is a parameter.  Tier two is each worker's own cache,
-filled by encoding what tier one misses.  Pre-tokens are never shuffled: to find
-the frequent ones, every task sends on only the heaviest of its counts.
+Tier one is a broadcast table of the token lengths of frequent pre-tokens, whose
+size is a parameter.  Tier two is each worker's own cache, filled by encoding what
+tier one misses.  Pre-tokens are never shuffled.  The frequent ones are learned
+from a bounded sample of documents; they decide how fast a text is counted, never
+its count.
 """
 
 from __future__ import annotations
@@ -15,26 +16,31 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.pretokens import PretokenEncoder, read_vocabulary, units_of
+from kestrel.llm.pretokens import PretokenEncoder, read_vocabulary, units_of, worker_encoder
 from kestrel.llm.text import read_documents
 
-COUNTED = 300_000  # pre-tokens a task counts before it forgets the rare half
+SAMPLE_TASKS = 8
 
 
-def frequent_pretokens(docs: DataFrame, rows: int = 20_000, per_task: int = 4_000) -> list[str]:
-    """About the ``rows`` most frequent pre-tokens of all of ``docs``; at most ``per_task`` come from one task."""
+def frequent_pretokens(docs: DataFrame, rows: int = 20_000, sample_docs: int = 4_000) -> list[str]:
+    """About the ``rows`` most frequent pre-tokens in a sample of about ``sample_docs`` documents.
+
+    The sampled texts are counted in SAMPLE_TASKS tasks; each sends its ``rows``
+    heaviest counts to the driver, which adds them up.
+    """
     def run(batches):
         counts: Counter[str] = Counter()
         for b in batches:
             for text in b["text"]:
                 counts.update(units_of(text) or ())
-                if len(counts) > COUNTED:
-                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
-        if top := counts.most_common(per_task):
+        if top := counts.most_common(rows):
             yield pd.DataFrame({"unit": [u for u, _ in top], "n": [n for _, n in top]})
 
-    heaviest = docs.select("text").mapInPandas(run, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
-    return [r["unit"] for r in heaviest.orderBy(F.desc("n"), "unit").limit(rows).collect()]
+    share = min(1.0, sample_docs / max(1, docs.count()))
+    total: Counter[str] = Counter()
+    for r in docs.select("text").sample(share, seed=1).repartition(SAMPLE_TASKS).mapInPandas(run, "unit string, n long").collect():
+        total[r["unit"]] += r["n"]
+    return [u for u, _ in total.most_common(rows)]
 
 
 def count_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -45,7 +51,7 @@ def count_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast({u: len(encoder.known[u]) // 4 for u in frequent})
 
     def run(batches):
-        own, lengths = PretokenEncoder(vocabulary), table.value
+        own, lengths = worker_encoder(vocabulary), table.value
 
         def length(unit: str) -> int:
             n = lengths.get(unit)
