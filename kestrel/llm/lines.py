@@ -7,8 +7,9 @@ case.  A key of at least ``min_chars`` characters found in at least
 The hashed keys are range-partitioned and sorted by document and position, so
 each document's first occurrence of a key streams past first and is marked.  A
 key that very many documents hold is dealt into slices by document; the marked
-rows alone then tell how many documents hold it and which one keeps it.  The decisions come back as a sparse
-bitmap per document, which says which lines go, instead of as text.
+rows alone then tell how many documents hold it and which one keeps it, and the
+answer goes back to every slice.  The decisions come back as a sparse bitmap per
+document, which says which lines go, instead of as text.
 """
 
 from __future__ import annotations
@@ -49,37 +50,51 @@ def line_occurrences(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
 def drop_bitmaps(occurrences: DataFrame, min_docs: int = 3) -> DataFrame:
     """(doc_id, row_hash, dropped): per document that loses lines, a map from pos div 64 to a word of 64 drop bits."""
-    shared = occurrences.where("first").groupBy("key").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= min_docs)
-    gone = occurrences.join(shared, "key").where(F.coalesce(F.col("doc_id") != F.col("keeper"), F.lit(True)))
+    shared = occurrences.groupBy("key").agg(F.count_if("first").alias("docs"), F.max("doc_id").alias("keeper"), F.collect_set("slice").alias("slices")) \
+        .where(F.col("docs") >= min_docs).select("key", "keeper", F.explode("slices").alias("slice"))
+    gone = occurrences.join(shared, ["key", "slice"]).where(F.coalesce(F.col("doc_id") != F.col("keeper"), F.lit(True)))
     words = gone.groupBy("doc_id", "row_hash", F.expr("pos div 64").alias("word")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, pos % 64)")).alias("bits"))
     return words.groupBy("doc_id", "row_hash").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
+def _without_shared_lines(docs: DataFrame, spark: SparkSession, min_chars: int, min_docs: int) -> DataFrame:
+    """(row, kept, n_lines, n_dropped), where ``row`` holds all columns of ``docs``, whatever their names."""
+    occurrences = stored(line_occurrences(docs.select("doc_id", "text"), min_chars), spark, "line-occurrences")
+    bitmaps = drop_bitmaps(occurrences, min_docs)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _row_hash().alias("hash"))
+    joined = rows.join(bitmaps, (F.col("hash") == F.col("row_hash")) & F.col("id").eqNullSafe(F.col("doc_id")), "left")
+    dropped, text = F.col("dropped"), F.col("row.text")
+
+    def stays(_line: Column, pos: Column) -> Column:
+        bits = F.coalesce(F.try_element_at(dropped, F.floor(pos / 64)), F.lit(0).cast("bigint"))
+        return F.getbit(bits, pos % 64) == 0
+
+    kept = F.when(dropped.isNull(), F.coalesce(text, F.lit(""))).otherwise(F.array_join(F.filter(_lines(text), stays), "\n"))
+    n_dropped = F.aggregate(F.map_values(dropped), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    return joined.select("row", kept.alias("kept"), F.size(_lines(text)).cast("bigint").alias("n_lines"),
+                         F.coalesce(n_dropped, F.lit(0)).cast("bigint").alias("n_dropped"))
+
+
 def drop_shared_lines(docs: DataFrame, spark: SparkSession, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (its text without the dropped lines), ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line, which is too short to drop; ``kept``
     is then empty.  Documents without an id count as none towards ``min_docs``
     and lose every shared line.  Repeated rows count as one document and get the
-    same result each.
+    same result each.  Texts are split whole, however long.  Columns of ``docs``
+    that have one of the three names are replaced.
     """
-    occurrences = stored(line_occurrences(docs.select("doc_id", "text"), min_chars), spark, "line-occurrences")
-    bitmaps = drop_bitmaps(occurrences, min_docs).select(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), F.col("dropped").alias("_dropped"))
-    joined = docs.withColumn("_row", _row_hash()).join(
-        bitmaps, (F.col("_row") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    dropped = F.col("_dropped")
+    found = _without_shared_lines(docs, spark, min_chars, min_docs)
+    added = ["kept", "n_lines", "n_dropped"]
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
 
-    def stays(_line: Column, pos: Column) -> Column:
-        bits = F.coalesce(F.try_element_at(dropped, F.floor(pos / 64)), F.lit(0).cast("bigint"))
-        return F.getbit(bits, pos % 64) == 0
 
-    text = F.coalesce("text", F.lit(""))
-    kept = F.when(dropped.isNull(), text).otherwise(F.array_join(F.filter(_lines(F.col("text")), stays), "\n"))
-    n_dropped = F.aggregate(F.map_values(dropped), F.lit(0), lambda n, bits: n + F.bit_count(bits))
-    return joined.select(*[docs[c] for c in docs.columns], kept.alias("kept"),
-                         F.size(_lines(F.col("text"))).cast("bigint").alias("n_lines"),
-                         F.coalesce(n_dropped, F.lit(0)).cast("bigint").alias("n_dropped"))
+def keep_first_lines(docs: DataFrame, spark: SparkSession, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+    """``docs`` with the same columns, whose ``text`` has lost the lines that ``drop_shared_lines`` drops, and ``n_chars``, if there, its new length."""
+    found = _without_shared_lines(docs, spark, min_chars, min_docs)
+    changed = {"text": F.col("kept"), "n_chars": F.char_length("kept")}
+    return found.select(*[changed.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:

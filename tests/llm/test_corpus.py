@@ -10,6 +10,7 @@ os.environ.setdefault("OMP_NUM_THREADS", "1")
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -44,12 +45,12 @@ def ordered(df):
 
 
 def test_lines_stay_in_the_largest_document(docs, empty, spark):
-    got = {(r["doc_id"], r["text"]): r for r in lines.drop_shared_lines(docs.drop("kept"), spark).collect()}
+    got = {(r["doc_id"], r["text"]): r for r in lines.drop_shared_lines(docs, spark).collect()}
     assert got[1, ROWS[0][1]]["kept"] == "alpha beta gamma delta\nend"
     assert got[2, ROWS[1][1]]["kept"] == "other words follow it"
     assert got[3, ROWS[2][1]]["n_dropped"] == 0
     assert (got[4, None]["n_lines"], got[4, None]["kept"]) == (1, "")
-    assert lines.drop_shared_lines(empty.drop("kept"), spark).count() == 0
+    assert lines.drop_shared_lines(empty, spark).count() == 0
 
 
 def test_first_lines_are_marked_once_per_document(docs, spark):
@@ -57,6 +58,44 @@ def test_first_lines_are_marked_once_per_document(docs, spark):
     assert [1, 2, 3] in [r["ids"] for r in found.collect()]
 
 
+def test_line_removal_equals_brute_force(spark):
+    """A line in every document, and rarer ones on both sides of the limit, over all slices."""
+    rng = np.random.default_rng(5)
+    pool = [f"line number {k} of the shared pool" for k in range(60)] + ["short", ""]
+    texts = {i: "\n".join(["This line stands in every document.", *(pool[k] for k in rng.integers(0, 62, 4)), f"a line that only {i} has"]) for i in range(150)}
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[line].add(i)
+    goes = lambda i, line: len(line) >= 20 and len(holders[line]) >= 3 and max(holders[line]) != i
+    want = {i: "\n".join(line for line in text.split("\n") if not goes(i, line)) for i, text in texts.items()}
+    found = lines.drop_shared_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark)
+    assert {r["doc_id"]: r["kept"] for r in found.collect()} == want
+
+
+def test_fingerprints_and_groups_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    words = [f"w{k}" for k in range(300)]
+    texts = {}
+    for i in range(0, 120, 3):  # a text, a copy with its last word changed, and an unrelated one
+        base = [words[k] for k in rng.integers(0, 300, 150)]
+        texts |= {i: " ".join(base), i + 1: " ".join([*base[:-1], "Changed"]), i + 2: " ".join(words[k] for k in rng.integers(0, 300, 20))}
+    prints = {}
+    for i, text in texts.items():
+        parts = text.lower().split()
+        hashes = [xxhash.xxh64_intdigest(" ".join(parts[k:k + 3]), 42) for k in range(len(parts) - 2)]
+        prints[i] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    group = {i: i for i in texts}
+    for _ in texts:  # spread the smallest id until nothing changes
+        after = {i: min(group[j] for j in texts if (prints[i] ^ prints[j]).bit_count() <= 3) for i in texts}
+        if after == group:
+            break
+        group = after
+    found = simhash.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark).collect()
+    assert {r["doc_id"]: (r["fp"] % 2**64, r["component_id"]) for r in found} == {i: (prints[i], group[i]) for i in texts}
+    assert any(group[i + 1] == i for i in range(0, 120, 3))
+
+
 def test_bit_sliced_distances_equal_popcounts():
     rng = np.random.default_rng(1)
     base = int(rng.integers(1 << 62))
@@ -241,7 +280,8 @@ def test_recurrent_gradients_match_differences():
 
 
 def test_pipeline_stages_on_odd_rows(docs, spark, data_root):
-    kept = docs.select("doc_id", "text", "lang", "source", "n_chars")
+    # Names that the stages use for columns of their own.
+    kept = docs.withColumns({name: F.lit(1) for name in ("first_id", "n_dropped", "dropped", "row", "row_hash", "component_id", "segment")})
     for _, stage in corpus_pipeline.STAGES:
         kept = stage(spark, kept, os.path.join(data_root, "sf0.001"))
     ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
