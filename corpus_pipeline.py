@@ -6,7 +6,8 @@ documents that hold benchmark passages go; the rest is packed into sequences.
 
 Every stage takes ``(spark, docs, folder)``, where ``docs`` is what the stage
 before it kept and ``folder`` holds the other tables, and returns the documents
-it keeps in the columns of ``docs``; the last returns the packed pieces.
+it keeps in the columns of ``docs``, whatever other columns these hold; the last
+returns the packed pieces.
 """
 
 from __future__ import annotations
@@ -25,15 +26,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that they share with at least two others."""
-    kept = lines.drop_shared_lines(docs, spark)
-    return kept.withColumn("text", F.col("kept")).withColumn("n_chars", F.char_length("kept").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return lines.keep_first_lines(docs, spark)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once if its row repeats."""
     found = simhash.near_duplicates(docs, spark)
     first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     row = F.xxhash64("doc_id", "text")
     found = decontaminate.find_benchmark_text(docs.select(row.alias("doc_id"), "text"), read_documents(spark, folder, "benchmark"), spark)
     hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hit, row == F.col("hit"), "left_anti")
+    return docs.join(hit, row == hit["hit"], "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
