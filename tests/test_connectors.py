@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from kestrel.plans import catalog, udx, words
+from kestrel.plans import catalog, logs, udx, words
 from kestrel.plans.adclicks import load_clicks
 from kestrel.sources.jdbc import atomic_append, publish_rows, read_jdbc, stage_rows
 from kestrel.sources.message_folder import publish_log, read_message_stream
@@ -43,6 +43,12 @@ def test_rows_staged_twice_are_published_once(spark, sf):
     assert spark_rows(back.select(*rows.columns)) == spark_rows(rows)
 
 
+def test_jdbc_append_opens_a_database_in_a_folder_named_by_address(spark, sf, monkeypatch):
+    root = f"file://{tempfile.mkdtemp(prefix='kestrel-db-')}"
+    monkeypatch.setattr(logs, "new_job_dir", lambda spark, job: f"{root}/{job}")
+    assert spark_rows(logs.jdbc_atomic_append(spark, sf)) == spark_rows(distinct_records(read_table(spark, sf, "click_log")))
+
+
 def test_message_folder_is_read_by_address(spark, sf):
     root = f"file://{tempfile.mkdtemp(prefix='kestrel-log-')}/log"
     rows = distinct_records(read_table(spark, sf, "word_log"))
