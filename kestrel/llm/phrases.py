@@ -15,7 +15,7 @@ they never change a count.
 
 from __future__ import annotations
 
-import itertools
+import functools
 import zlib
 from collections import defaultdict
 
@@ -34,65 +34,90 @@ PLACES = 1 << 24        # entries of the table of frequent phrases
 WORDS_AT_ONCE = 2_000_000  # words that a task counts before it hands on its counts
 ROWS_AT_ONCE = 50_000
 NEVER = 255
-_BREAK = b"\xff"        # ends a piece; no UTF-8 text holds this byte
-_PIECES = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else LOWER[b] for b in range(256))
+_STEP = np.uint64(0x100000001B3)  # between the words of a hashed phrase
+_BREAK = b","           # ends a piece, so no word holds it
+_PIECES = bytes(_BREAK[0] if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else LOWER[b] for b in range(256))
 _COUNTS = "lang string, size int, phrase string, place long, start int, n long"
 _COUNTS_ARROW = pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()), ("place", pa.int64()),
                            ("start", pa.int32()), ("n", pa.int64())])
 
 
-def pieces_of(text: bytes) -> list[bytes]:
-    """Lower-cased words between blanks and tabs, with a break after every piece."""
-    return text.translate(_PIECES).replace(_BREAK, b" \xff ").split() + [_BREAK]
+def pieces_of(text: bytes) -> bytes:
+    """Lower-cased words between blanks, with a break after every piece."""
+    return text.translate(_PIECES).replace(_BREAK, b" , ") + b" , "
+
+
+def number_words(texts: dict[str, list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words of each language's pieces, numbered from 1 on, the language of each, and the texts as numbers; 0 is a break."""
+    words, spoken, codes = [b""], [np.zeros(1, np.int32)], []
+    for i, pieces in enumerate(texts.values()):
+        split = pc.ascii_split_whitespace(pa.array([b", " + b"".join(pieces).strip()], pa.large_binary()).cast(pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        numbers = coded.indices.to_numpy().astype(np.int64)  # the break comes first
+        codes.append(np.where(numbers > 0, numbers + len(words) - 1, 0))
+        words += coded.dictionary.cast(pa.large_binary()).to_pylist()[1:]
+        spoken.append(np.full(len(coded.dictionary) - 1, i, np.int32))
+    return words, np.concatenate(spoken), np.concatenate(codes)
 
 
 def _place(hashed: np.ndarray) -> np.ndarray:
     return ((hashed ^ (hashed >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PLACES.bit_length() + 1)
 
 
-def _count(vocabulary: dict, texts: list[np.ndarray], found: np.ndarray, scan: int, shards: int, max_words: int):
-    """Counts of the phrases that take part in this scan, exact within the given texts.
+def distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some columns of numbers from 0 on, and how often each occurs.
 
-    ``vocabulary`` maps each language to the numbers of its words; 0 is a break.
+    Rows are packed into single numbers, which sort several times faster than
+    positions do.  Where a row is too long for that, its head is numbered first.
     """
-    known = 1 + sum(len(v) - 1 for v in vocabulary.values())
-    words, hashes, spoken = [b""] * known, np.zeros(known, np.uint64), np.zeros(known, np.int32)
-    for i, (lang, numbers) in enumerate(vocabulary.items()):
-        seed = xxhash.xxh32_intdigest(lang)
-        for word, number in numbers.items():
-            if number:
-                words[number], spoken[number] = word, i
-                hashes[number] = xxhash.xxh3_64_intdigest(word, seed)
-    words, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(list(vocabulary), pa.string())
-    codes = np.concatenate(texts)
+    bits = max(1, int(max(c.max() for c in columns)).bit_length())
+    packed = columns[:63 // bits]
+    key = functools.reduce(lambda k, column: k << bits | column, packed)
+
+    def unpack(key):
+        return [key >> bits * i & (1 << bits) - 1 for i in reversed(range(len(packed)))]
+
+    if len(packed) == len(columns):
+        key, counts = np.unique(key, return_counts=True)
+        return unpack(key), counts
+    heads, number = np.unique(key, return_inverse=True)
+    (head, *rest), counts = distinct([number, *columns[len(packed):]])
+    return [*unpack(heads[head]), *rest], counts
+
+
+def _count(texts: dict[str, list[bytes]], found: np.ndarray, scan: int, shards: int, max_words: int):
+    """Counts of the phrases that take part in this scan, exact within the given pieces of each language."""
+    words, spoken, codes = number_words(texts)
+    seeds = [xxhash.xxh32_intdigest(lang) for lang in texts]
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word, seeds[i]) for word, i in zip(words, spoken.tolist())), np.uint64, len(words))
+    words, langs = pa.array(words, pa.binary()).cast(pa.string()), pa.array(list(texts), pa.string())
     inside = codes > 0
     whole, hashed, places = inside, hashes[codes], None
+
+    def place(columns):
+        return _place(functools.reduce(lambda h, column: h * _STEP + hashes[column], columns[1:], hashes[columns[0]]))
+
     for size in range(1, max_words + 1):
         if size == 1:
             start = np.full(len(codes), -1, np.int16)
         else:
             whole = whole[:-1] & inside[size - 1:]
-            hashed = hashed[:-1] * np.uint64(0x100000001B3) + hashes[codes[size - 1:]]
+            hashed = hashed[:-1] * _STEP + hashes[codes[size - 1:]]
             since = found[places]
             start = np.maximum(since[:-1], since[1:]).astype(np.int16)
         places = _place(hashed)
         at = np.flatnonzero(whole & (start < scan) & (scan <= start + shards) & (start != NEVER))
         if not len(at):
             continue
-        key = codes[at]
-        for i in range(1, size):
-            if i > 1:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key << 32 | codes[at + i]
-        _, first, counts = np.unique(key, return_index=True, return_counts=True)
-        first = at[first]
-        for part in (slice(i, i + ROWS_AT_ONCE) for i in range(0, len(first), ROWS_AT_ONCE)):
-            here = first[part]
-            phrase = [words.take(pa.array(codes[here + i])) for i in range(size)]
+        columns, counts = distinct([codes[at + i] for i in range(size)])
+        for part in (slice(i, i + ROWS_AT_ONCE) for i in range(0, len(counts), ROWS_AT_ONCE)):
+            here = [column[part] for column in columns]
+            phrase = [words.take(pa.array(column)) for column in here]
+            begun = np.full(len(here[0]), -1, np.int32) if size == 1 else np.maximum(found[place(here[:-1])], found[place(here[1:])])
             yield pa.record_batch([
-                langs.take(pa.array(spoken[codes[here]])), pa.array(np.full(len(here), size, np.int32)),
+                langs.take(pa.array(spoken[here[0]])), pa.array(np.full(len(here[0]), size, np.int32)),
                 pc.binary_join_element_wise(*phrase, " ") if size > 1 else phrase[0],
-                pa.array(places[here].astype(np.int64)), pa.array(start[here].astype(np.int32)), pa.array(counts[part].astype(np.int64)),
+                pa.array(place(here).astype(np.int64)), pa.array(begun.astype(np.int32)), pa.array(counts[part].astype(np.int64)),
             ], schema=_COUNTS_ARROW)
         if size == 1:  # all words of a language, as a phrase of no words
             n = np.bincount(spoken[codes[at]], minlength=len(langs))
@@ -104,21 +129,17 @@ def _count(vocabulary: dict, texts: list[np.ndarray], found: np.ndarray, scan: i
 def _scan(packed, scan: int, shards: int, max_words: int):
     def count(batches):
         found = np.frombuffer(zlib.decompress(packed.value), np.uint8)
-        vocabulary, texts, held = {}, [], 0
+        texts, held = defaultdict(list), 0
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-                if not vocabulary:
-                    numbers = itertools.count(1)
-                if lang not in vocabulary:
-                    vocabulary[lang] = defaultdict(numbers.__next__, {_BREAK: 0})
-                words = pieces_of(text)
-                texts.append(np.fromiter(map(vocabulary[lang].__getitem__, words), np.int64, len(words)))
-                held += len(words)
+                pieces = pieces_of(text)
+                texts[lang].append(pieces)
+                held += pieces.count(b" ") - pieces.count(_BREAK)  # about its words and breaks
                 if held >= WORDS_AT_ONCE:
-                    yield from _count(vocabulary, texts, found, scan, shards, max_words)
-                    vocabulary, texts, held = {}, [], 0
+                    yield from _count(texts, found, scan, shards, max_words)
+                    texts, held = defaultdict(list), 0
         if texts:
-            yield from _count(vocabulary, texts, found, scan, shards, max_words)
+            yield from _count(texts, found, scan, shards, max_words)
     return count
 
 

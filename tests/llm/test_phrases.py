@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from kestrel.llm import phrases
@@ -48,5 +49,13 @@ def test_phrases_equal_brute_force(spark, monkeypatch, min_count, at_once):
     assert got == brute_force(rows, min_count, 40)
 
 
+@pytest.mark.parametrize("values", [3, 1 << 20, 1 << 31])
+def test_distinct_rows_of_any_width(values):
+    rng = np.random.default_rng(values)
+    rows = rng.integers(0, values, (200, 4))[rng.integers(0, 200, 1000)]
+    columns, counts = phrases.distinct(list(rows.T))
+    assert dict(zip(zip(*(c.tolist() for c in columns)), counts.tolist())) == Counter(map(tuple, rows.tolist()))
+
+
 def test_no_documents_have_no_phrases(spark):
     assert phrases.top_phrases(spark.createDataFrame([], SCHEMA), spark).count() == 0
